@@ -24,6 +24,29 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_INLINE_ENTRIES = 20_000
 
 
+def sql_literal(value) -> str:
+    """Spark SQL literal text for a Python value (string, number, bool, None or list of these)."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return f"{value}L" if not -(2**31) <= value < 2**31 else str(value)
+    if isinstance(value, float):
+        return f"{value!r}D"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, (list, tuple)):
+        return f"array({', '.join(sql_literal(v) for v in value)})"
+    raise TypeError(f"no SQL literal for {type(value).__name__}")
+
+
+def literal_array(values, element_type: str) -> Column:
+    """A literal array built with one parse on the JVM side."""
+    items = ", ".join(f"CAST({sql_literal(v)} AS {element_type})" for v in values)
+    return F.expr(f"array({items})") if values else F.array().cast(f"array<{element_type}>")
+
+
 def _norm(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.lower(F.trim(col))
@@ -96,22 +119,19 @@ class InlineLookup:
     def _bucket_maps(self) -> Column:
         maps = []
         for entries in self.buckets:
-            ks = [F.lit(self.keys[i]) for i in entries]
-            vs = [F.lit(self.values[i]) for i in entries]
-            maps.append(F.map_from_arrays(F.array(*ks), F.array(*vs)))
-        return F.array(*maps)
+            pairs = ", ".join(f"{sql_literal(self.keys[i])}, {sql_literal(self.values[i])}" for i in entries)
+            maps.append(f"map({pairs})")
+        return F.expr(f"array({', '.join(maps)})")
 
     def get(self, key: Column) -> Column:
         """Value for ``key``, null when absent."""
         n = len(self.buckets)
-        if n == 1:
-            return F.try_element_at(self._bucket_maps()[0], key)
         bucket = F.try_element_at(self._bucket_maps(), (F.pmod(F.hash(key), F.lit(n)) + 1).cast("int"))
         return F.try_element_at(bucket, key)
 
     def contains(self, key: Column) -> Column:
         """True when ``key`` is a dictionary key (a hash-set test)."""
-        return key.isin(*[F.lit(k) for k in self.keys])
+        return key.isin(*self.keys)
 
     def __len__(self) -> int:
         return len(self.keys)

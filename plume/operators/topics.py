@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plume.functions import patterns as P
 from plume.functions.expr import let
 from plume.functions.text import hashtags, mentioned_handles
-from plume.operators.dictionaries import InlineLookup, inline_lookup
+from plume.operators.dictionaries import InlineLookup, inline_lookup, literal_array
 
 # Largest rule set matched inline; rule tables hold a few hundred rows.
 MAX_INLINE_RULES = 20_000
@@ -118,11 +118,12 @@ class PhraseRules:
 
     ``lookup`` maps a lower-cased term to the positions of the rules that
     use it; ``ids``, ``starts`` and ``ends`` give each rule's id and the
-    period it is in force (null bounds mean always).
+    period it is in force, in epoch microseconds (null bounds mean always).
     """
 
-    def __init__(self, lookup: InlineLookup, ids: list, starts: list, ends: list, max_words: int):
+    def __init__(self, lookup: InlineLookup, ids: list, starts: list, ends: list, max_words: int, id_type: str):
         self.lookup = lookup
+        self.id_type = id_type
         self.ids = ids
         self.starts = starts
         self.ends = ends
@@ -140,8 +141,8 @@ class PhraseRules:
     ) -> "PhraseRules":
         """Bring a bounded rule table into the plan; raises when it exceeds ``max_rules``."""
         cols = [F.lower(F.col(term_col)).alias("term"), F.col(id_col).alias("id")]
-        cols.append(F.col(start_col).alias("start") if start_col else F.lit(None).cast("timestamp").alias("start"))
-        cols.append(F.col(end_col).alias("end") if end_col else F.lit(None).cast("timestamp").alias("end"))
+        cols.append(F.unix_micros(start_col).alias("start") if start_col else F.lit(None).cast("long").alias("start"))
+        cols.append(F.unix_micros(end_col).alias("end") if end_col else F.lit(None).cast("long").alias("end"))
         table = rules.select(*cols).where(F.col("term").isNotNull() & (F.col("term") != ""))
         rows = table.limit(max_rules + 1).collect()
         if len(rows) > max_rules:
@@ -154,21 +155,32 @@ class PhraseRules:
         pairs = spark.createDataFrame([(t, ix) for t, ix in by_term.items()], "k string, v array<int>")
         lookup = inline_lookup(pairs, "k", "v", max_rules)
         max_words = max([len(t.split()) for t in by_term] or [1])
-        return cls(lookup, [r["id"] for r in rows], [r["start"] for r in rows], [r["end"] for r in rows], max_words)
+        id_type = table.schema["id"].dataType.simpleString()
+        return cls(lookup, [r["id"] for r in rows], [r["start"] for r in rows], [r["end"] for r in rows], max_words, id_type)
 
     def matched_ids(self, text: Column | str, at: Column | None = None) -> Column:
-        """Distinct ids of the rules whose term occurs in ``text`` and that are in force at ``at``."""
-        hits = F.flatten(
-            F.transform(candidate_phrases(text, self.max_words), lambda c: F.coalesce(self.lookup.get(c), F.array().cast("array<int>")))
-        )
-        ids = F.array(*[F.lit(v) for v in self.ids])
-        if at is not None and any(s is not None or e is not None for s, e in zip(self.starts, self.ends)):
-            starts = F.array(*[F.lit(v).cast("timestamp") for v in self.starts])
-            ends = F.array(*[F.lit(v).cast("timestamp") for v in self.ends])
+        """Distinct ids of the rules whose term occurs in ``text`` and that are in force at ``at``.
+
+        Text and time are bound once per row (``let``): referenced inside the
+        lambdas, their defining expressions would otherwise run per element.
+        """
+        timed = at is not None and any(s is not None or e is not None for s, e in zip(self.starts, self.ends))
+        row = F.struct(_col(text).alias("text"), (at if timed else F.lit(None).cast("timestamp")).alias("at"))
+        return let(row, lambda r: self._matched(r["text"], r["at"] if timed else None))
+
+    def _matched(self, text: Column, at: Column | None) -> Column:
+        empty = F.array().cast("array<int>")
+        hits = F.flatten(F.transform(candidate_phrases(text, self.max_words), lambda c: F.coalesce(self.lookup.get(c), empty)))
+        if at is not None:
+            starts = literal_array(self.starts, "bigint")
+            ends = literal_array(self.ends, "bigint")
+            t = F.unix_micros(at)
             hits = F.filter(
                 hits,
-                lambda i: at.isNotNull()
-                & F.coalesce(F.element_at(starts, i + 1) <= at, F.lit(True))
-                & F.coalesce(at < F.element_at(ends, i + 1), F.lit(True)),
+                lambda i: t.isNotNull()
+                & F.coalesce(F.element_at(starts, i + 1) <= t, F.lit(True))
+                & F.coalesce(t < F.element_at(ends, i + 1), F.lit(True)),
             )
-        return F.when(_col(text).isNotNull(), F.array_distinct(F.transform(hits, lambda i: F.element_at(ids, i + 1))))
+        ids = literal_array(self.ids, self.id_type)
+        return F.when(text.isNotNull(), F.array_distinct(F.transform(hits, lambda i: F.element_at(ids, i + 1))))
+
