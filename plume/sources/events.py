@@ -48,11 +48,15 @@ def scan_events(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     return ev.select(*[F.col(c) for c in (keep or [])], "is_event", *fields)
 
 
-def reject_reason(event: Column) -> Column:
-    """The first failed check of a parsed line, or null when it yields a post."""
+def reject_reason(event: Column, line: Column) -> Column:
+    """The first failed check of a parsed line, or null when it yields a post.
+
+    A line the event schema cannot parse is still a JSON object when its
+    ``data`` is not an object; only those lines are checked a second time.
+    """
     data = event["data"]
     return (
-        F.when(event[CORRUPT].isNotNull(), "not_json")
+        F.when(event[CORRUPT].isNotNull() & F.json_object_keys(line).isNull(), "not_json")
         .when(data.isNull(), "no_data")
         .when(~_valid_id(data["id"]), "bad_id")
         .when(~_valid_id(data["author_id"]), "bad_author_id")
@@ -62,7 +66,7 @@ def reject_reason(event: Column) -> Column:
 
 def classify_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parsed non-blank lines with ``reason`` (null for good lines) and the post columns."""
-    ev = parse_events(lines, line_col).withColumn("reason", reject_reason(F.col("event")))
+    ev = parse_events(lines, line_col).withColumn("reason", reject_reason(F.col("event"), F.col(line_col)))
     data = F.col("event.data")
     good = F.col("reason").isNull()
     return ev.select(
