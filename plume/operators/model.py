@@ -29,6 +29,17 @@ DEFAULT_NUM_FEATURES = 20
 DEFAULT_SMOOTHING = 1.0
 
 
+def _cached_lookup(stage: Transformer, spark: SparkSession, pairs: list, ddl: str):
+    """The stage's dictionary as an inline lookup, built once per stage and dictionary."""
+    key = (ddl, tuple(pairs))
+    cached = getattr(stage, "_plume_lookup", None)
+    if cached is None or cached[0] != key:
+        table = spark.createDataFrame(pairs, ddl)
+        cached = (key, inline_lookup(table, "k", "v", max_entries=len(pairs)))
+        stage._plume_lookup = cached
+    return cached[1]
+
+
 class PostTextCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Drops rows without id or text, cleans the text, drops empty results, tokenizes and removes stop words.
 
@@ -67,8 +78,7 @@ class DictionaryLemmatizer(Transformer, HasInputCol, HasOutputCol, DefaultParams
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         pairs = list(zip(self.getOrDefault(self.forms), self.getOrDefault(self.lemmas)))
-        table = dataset.sparkSession.createDataFrame(pairs, "k string, v string")
-        lookup = inline_lookup(table, "k", "v", max_entries=len(pairs))
+        lookup = _cached_lookup(self, dataset.sparkSession, pairs, "k string, v string")
         return dataset.withColumn(self.getOutputCol(), lemmatize(self.getInputCol(), lookup))
 
 
@@ -92,8 +102,7 @@ class SentimentTransformer(Transformer, HasInputCol, HasOutputCol, DefaultParams
         if not self.isSet(self.inputCol):
             raise ValueError("SentimentTransformer needs inputCol")
         pairs = list(zip(self.getOrDefault(self.terms), self.getOrDefault(self.weights)))
-        table = dataset.sparkSession.createDataFrame(pairs, "k string, v double")
-        lookup = inline_lookup(table, "k", "v", max_entries=len(pairs))
+        lookup = _cached_lookup(self, dataset.sparkSession, pairs, "k string, v double")
         pol = self.getOrDefault(self.polarityCol)
         scored = dataset.withColumn(pol, polarity(self.getInputCol(), lookup))
         return scored.withColumn(self.getOutputCol(), sentiment_label(pol))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plume.functions.expr import with_computed
 from plume.functions.text import clean_text, remove_stop_words, tokenize
 from plume.operators.lexicon import Lexicons, with_lemmas, with_polarity
 from plume.schema import SENTIMENT_CLASSES
@@ -30,13 +31,10 @@ def drop_missing(posts: DataFrame, id_col: str = "tweet_id", text_col: str = "tw
 def drop_empty_text(posts: DataFrame, text_col: str = "tweet_text", out: str = "cleansed") -> DataFrame:
     """Add the cleaned text and keep rows where it is not empty.
 
-    The cleaned text is produced by a one-element generator rather than a
-    projection: Catalyst pushes filters through projections by copying the
-    expression, which would run the regex cleaner twice per row, but it
-    cannot push a filter on a generated column below the generator.
+    The cleaned text is computed once per row (``with_computed``), not
+    once for the filter and again for the output.
     """
-    cleaned = posts.select("*", F.explode(F.array(clean_text(text_col))).alias(out))
-    return cleaned.where(F.col(out) != "")
+    return with_computed(posts, out, clean_text(text_col)).where(F.col(out) != "")
 
 
 def label_posts(

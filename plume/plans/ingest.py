@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plume.functions.expr import with_computed
 from plume.functions.time import hour_start
 from plume.operators.posts import latest_profiles, merge_profiles, profile_updates
 from plume.operators.sentiment import label_posts
@@ -12,6 +13,7 @@ from plume.operators.topics import PhraseRules, split_rule_value
 from plume.plans.common import lexicons, table
 from plume.schema import POST_COLUMNS, SENTIMENT_CLASSES
 from plume.session import new_work_path
+from plume.tables import spread
 from plume.sources.csv import read_posts_csv, write_posts_csv
 from plume.sources.events import classify_events, event_posts, rejected_lines, scan_events
 
@@ -19,7 +21,7 @@ PROGRESS_EVERY = 5_000
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "tweet_events")
+    return spread(table(spark, data_dir, "tweet_events"))
 
 
 def ndjson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +96,8 @@ def collect_topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested posts matching a rule in force at their creation time, with the number of rules matched."""
     rules = PhraseRules.from_table(stream_rule_terms(spark, data_dir), start_col="created_at", end_col="deleted_at")
     posts = event_posts(_lines(spark, data_dir))
-    matched = F.size(rules.matched_ids("tweet_text", F.col("tweet_created_at")))
-    return posts.withColumn("matched_rules", matched.cast("int")).where(F.col("matched_rules") > 0)
+    matched = F.size(rules.matched_ids("tweet_text", F.col("tweet_created_at"))).cast("int")
+    return with_computed(posts, "matched_rules", matched).where(F.col("matched_rules") > 0)
 
 
 def _event_rule_ids(spark: SparkSession, data_dir: str) -> DataFrame:

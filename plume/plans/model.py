@@ -21,6 +21,7 @@ from plume.operators.sentiment import drop_missing
 from plume.plans.common import labelled, lexicons, tweets
 from plume.schema import POST_COLUMNS
 from plume.session import new_work_path
+from plume.tables import materialize
 
 
 def _raw_features(spark: SparkSession, data_dir: str, width: int = DEFAULT_NUM_FEATURES) -> DataFrame:
@@ -124,9 +125,11 @@ def train_and_save(spark: SparkSession, data_dir: str, model_path: str) -> DataF
     """Sample, split, fit on train, save the model to ``model_path`` and report both splits.
 
     Returns one row per split: rows (before the empty-text filter),
-    scored_rows and accuracy against the lexicon classes.
+    scored_rows and accuracy against the lexicon classes.  The split sample
+    is written once to the shared work folder, so fitting, counting and
+    scoring read it instead of re-scanning and re-sampling all posts.
     """
-    split = _split_sample(spark, data_dir)
+    split = materialize(_split_sample(spark, data_dir), "split-sample")
     model = fit_sentiment_model(split.where(F.col("split") == "train").select(*POST_COLUMNS), lexicons(spark, data_dir))
     model.write().save(model_path)
     sizes = split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))

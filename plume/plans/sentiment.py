@@ -66,12 +66,15 @@ def _country_of_place(places: DataFrame, max_depth: int = 16) -> DataFrame:
         F.when(F.col("place_type") != "Country", F.col("parent_woeid")).alias("next"),
     )
     for _ in range(max_depth):
-        stepped = state.join(F.broadcast(kinds), state["next"] == kinds["a_woeid"], "left")
+        if state.where(F.col("next").isNotNull()).limit(1).count() == 0:
+            break
+        stepped = state.join(dictionary_side(kinds), state["next"] == kinds["a_woeid"], "left")
         state = stepped.select(
             "woeid",
             F.coalesce("country_woeid", F.when(F.col("a_type") == "Country", F.col("a_woeid"))).alias("country_woeid"),
             F.when(F.col("country_woeid").isNull() & (F.col("a_type") != "Country"), F.col("a_parent")).alias("next"),
         )
+        state = state.cache()
     return state.select("woeid", "country_woeid")
 
 
@@ -91,7 +94,7 @@ def sentiment_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
         places.select(F.col("woeid").alias("country_woeid"), F.col("name").alias("country_name")), "country_woeid", "left"
     )
     located = per_author.join(homes, "author_id", "left").join(
-        F.broadcast(countries), F.col("home_woeid") == countries["woeid"], "left"
+        dictionary_side(countries), F.col("home_woeid") == countries["woeid"], "left"
     )
     return located.groupBy("country_woeid", "country_name").agg(
         F.sum("posts").cast("long").alias("posts"), *[F.sum(k).cast("long").alias(k) for k in SENTIMENT_CLASSES]

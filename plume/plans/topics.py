@@ -7,8 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plume.functions.expr import with_computed
 from plume.functions.text import hashtags, is_retweet
 from plume.functions.time import utc_date
+from plume.operators.lexicon import dictionary_side
 from plume.operators.topics import PhraseRules, active_at, hashtag_posts, top_mentioned, trending_hashtags
 from plume.plans.common import table, tweets
 from plume.plans.ingest import stream_rule_terms
@@ -111,7 +113,7 @@ def topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = latest_trends(table(spark, data_dir, "trend_payloads"))
     phrases = PhraseRules.from_table(rules.withColumn("term", F.col("name")), id_col="name")
     matched = F.size(phrases.matched_ids("tweet_text")).cast("int")
-    return tweets(spark, data_dir).withColumn("matched_rules", matched).where(F.col("matched_rules") > 0)
+    return with_computed(tweets(spark, data_dir), "matched_rules", matched).where(F.col("matched_rules") > 0)
 
 
 def active_rules_at(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_RULES_AT) -> DataFrame:
@@ -154,7 +156,7 @@ def trend_fetch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("name").alias("distinct_trends")
     )
     places = table(spark, data_dir, "places").select("woeid", F.col("name").alias("place_name"))
-    out = fetches.join(names, ["woeid", "day"], "left").join(F.broadcast(places), "woeid", "left")
+    out = fetches.join(names, ["woeid", "day"], "left").join(dictionary_side(places), "woeid", "left")
     return out.select(
         "woeid", "day", "place_name", "fetches", "failed", F.coalesce("distinct_trends", F.lit(0)).alias("distinct_trends")
     )

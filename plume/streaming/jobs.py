@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from plume.functions.expr import with_computed
 from plume.functions.time import hour_start
 from plume.operators.lexicon import Lexicons
 from plume.operators.model import predictions
@@ -76,7 +77,7 @@ def _file_sink(df: DataFrame, paths: StreamPaths, name: str) -> DataStreamWriter
 def topic_filter(posts: DataFrame, rules: PhraseRules, paths: StreamPaths) -> DataStreamWriter:
     """Arriving posts matching a rule in force at their creation time, with matched_rules."""
     matched = F.size(rules.matched_ids("tweet_text", F.col("tweet_created_at"))).cast("int")
-    out = posts.withColumn("matched_rules", matched).where(F.col("matched_rules") > 0)
+    out = with_computed(posts, "matched_rules", matched).where(F.col("matched_rules") > 0)
     return _file_sink(out, paths, "topic_filter")
 
 
