@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plume.functions.sql import register_text_functions
@@ -13,7 +13,6 @@ from plume.operators.model import (
     DEFAULT_NUM_FEATURES,
     class_parameters,
     fit_sentiment_model,
-    model_parts,
     predictions,
 )
 from plume.operators.sampling import sample_by_key, split_by_key
@@ -47,12 +46,13 @@ def _fitted(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFram
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment classes numbered by descending frequency (ties by name)."""
-    model, posts = _fitted(spark, data_dir)
-    indexer, _ = model_parts(model)
-    labels = F.array(*[F.lit(x) for x in indexer.labels])
-    counts = labelled(spark, data_dir, posts).groupBy("sentiment").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.select("sentiment", "rows", (F.array_position(labels, F.col("sentiment")) - 1).cast("double").alias("label"))
+    """Sentiment classes numbered by descending frequency, ties by name, as the model's label index does.
+
+    The window runs over the per-class counts: one row per class present.
+    """
+    counts = labelled(spark, data_dir).groupBy("sentiment").agg(F.count(F.lit(1)).alias("rows"))
+    order = Window.orderBy(F.col("rows").desc(), F.col("sentiment").asc())
+    return counts.select("sentiment", "rows", (F.row_number().over(order) - 1).cast("double").alias("label"))
 
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:

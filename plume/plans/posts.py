@@ -35,7 +35,8 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     """Approximate quantiles of text length in code points (rank error about 1/``accuracy``)."""
     lengths = tweets(spark, data_dir).where(F.col("tweet_text").isNotNull()).select(F.char_length("tweet_text").alias("n"))
     q = lengths.agg(F.percentile_approx("n", QUANTILES, accuracy).alias("q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in QUANTILES]).alias("p"), F.col("q").alias("length"))
+    none = F.array_repeat(F.lit(None).cast("int"), len(QUANTILES))
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in QUANTILES]).alias("p"), F.coalesce("q", none).alias("length"))
     return q.select(F.explode(pairs).alias("x")).select(F.col("x.p").alias("p"), F.col("x.length").cast("int").alias("length"))
 
 
