@@ -43,6 +43,21 @@ def ranked(counts: DataFrame, key: str, measure: str, k: int) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "*")
 
 
+def top_k_per_group(df: DataFrame, group: str, key: str, measure: str, k: int, buckets: int = 64) -> DataFrame:
+    """Top ``k`` rows per ``group`` by ``measure`` descending then ``key`` ascending, with ``rank``.
+
+    Ranked in two rounds so that no task sorts a whole large group: first
+    within (group, hash bucket of key), keeping ``k`` rows per bucket, then
+    within each group over at most ``k * buckets`` survivors.
+    """
+    order = [F.col(measure).desc(), F.col(key).asc()]
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    first = df.withColumn("__b", bucket).withColumn("__r", F.row_number().over(Window.partitionBy(group, "__b").orderBy(*order)))
+    survivors = first.where(F.col("__r") <= k).drop("__b", "__r")
+    final = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
+    return final.where(F.col("rank") <= k)
+
+
 def trending_hashtags(posts: DataFrame, k: int = 50, text_col: str = "tweet_text") -> DataFrame:
     """Hashtags ranked by the number of posts using them: rank, hashtag, posts."""
     counts = hashtag_posts(posts, text_col).groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"))

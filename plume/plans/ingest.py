@@ -48,9 +48,24 @@ def ingest_events_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_events_csv(spark, data_dir, new_work_path(spark, "events-csv"))
 
 
+def _landing_minute(ts: str = "landed_at"):
+    return F.timestamp_micros(F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(60_000_000)))
+
+
 def bounded_ingest(spark: SparkSession, data_dir: str, n: int = 50_000) -> DataFrame:
-    """The first ``n`` posts in arrival order (landed_at, then id, then text, nulls first)."""
-    posts = event_posts(_lines(spark, data_dir), keep=["landed_at"])
+    """The first ``n`` posts in arrival order (landed_at, then id, then text, nulls first).
+
+    Posts are first counted per landing minute; the minute in which the
+    running count reaches ``n`` bounds the rows that can be among the
+    first ``n``, so the final ordering sees about ``n`` rows rather than
+    ``n`` rows from every input partition.
+    """
+    posts = event_posts(_lines(spark, data_dir), keep=["landed_at"]).withColumn("minute", _landing_minute())
+    per_minute = posts.groupBy("minute").agg(F.count(F.lit(1)).alias("c"))
+    running = per_minute.withColumn("total", F.sum("c").over(Window.orderBy(F.col("minute").asc_nulls_first())))
+    cutoff = running.where(F.col("total") >= n).agg(F.min("minute")).first()[0]
+    if cutoff is not None:
+        posts = posts.where(F.col("minute") <= F.lit(cutoff))
     order = [F.col("landed_at").asc_nulls_first(), F.col("tweet_id").asc_nulls_first(), F.col("tweet_text").asc_nulls_first()]
     return posts.orderBy(*order).limit(n).select(*POST_COLUMNS)
 
@@ -63,8 +78,7 @@ def ingest_progress(spark: SparkSession, data_dir: str, every: int = PROGRESS_EV
     of collection however many posts there are.
     """
     posts = event_posts(_lines(spark, data_dir), keep=["landed_at"])
-    minute = F.timestamp_micros(F.unix_micros("landed_at") - F.pmod(F.unix_micros("landed_at"), F.lit(60_000_000)))
-    per_minute = posts.groupBy(minute.alias("landed_minute")).agg(F.count(F.lit(1)).alias("n"))
+    per_minute = posts.groupBy(_landing_minute().alias("landed_minute")).agg(F.count(F.lit(1)).alias("n"))
     running = per_minute.withColumn("total", F.sum("n").over(Window.orderBy("landed_minute")))
     first_mark = (F.floor((F.col("total") - F.col("n")) / every) + 1) * every
     last_mark = F.floor(F.col("total") / every) * every

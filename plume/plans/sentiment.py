@@ -102,14 +102,16 @@ def sentiment_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Most frequent lemmas within each sentiment class."""
-    from pyspark.sql import Window
+    """Most frequent lemmas within each sentiment class.
+
+    Ranked with a two-round top-k, so no task sorts a whole class's
+    vocabulary.
+    """
+    from plume.operators.topics import top_k_per_group
 
     occ = labelled(spark, data_dir).select("sentiment", F.explode("lemmas").alias("lemma"))
     counts = occ.groupBy("sentiment", "lemma").agg(F.count(F.lit(1)).alias("occurrences"))
-    w = Window.partitionBy("sentiment").orderBy(F.col("occurrences").desc(), F.col("lemma").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("sentiment", "rank", "lemma", "occurrences")
+    return top_k_per_group(counts, "sentiment", "lemma", "occurrences", k).select("sentiment", "rank", "lemma", "occurrences")
 
 
 def _known_terms(spark: SparkSession, data_dir: str) -> DataFrame:
