@@ -175,8 +175,6 @@ def merge_author_table(spark: SparkSession, data_dir: str, path: str) -> DataFra
     state = store.read()
     if state is None:
         state = latest_profiles(table(spark, data_dir, "authors"))
-    else:
-        state = state.drop("source")
     merged = merge_profiles(state, profile_updates(_observed_users(spark, data_dir)))
     return store.write(merged)
 

@@ -123,3 +123,12 @@ def test_author_upsert_brute_force(spark, sf01):
             assert (row["username"], row["display_name"], row["updated_at"], row["source"]) == (u[1], u[2], u[0], "event")
         else:
             assert row["source"] == "snapshot" and row["username"] == s["username"] and row["updated_at"] == s["updated_at"]
+
+
+def test_author_merge_is_idempotent(spark, sf001):
+    from plume.session import new_work_path
+
+    path = new_work_path(spark, "t-authors")
+    first = collections.Counter(tuple(r) for r in ingest.merge_author_table(spark, sf001, path).collect())
+    second = collections.Counter(tuple(r) for r in ingest.merge_author_table(spark, sf001, path).collect())
+    assert first == second
