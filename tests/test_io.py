@@ -143,10 +143,12 @@ def _python_ingest(rows):
     return out
 
 
-def test_ingest_matches_python_json(spark, sf01):
-    raw = [(r["landed_at"], r["line"]) for r in read_table(spark, sf01, "tweet_events").collect()]
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_ingest_matches_python_json(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    raw = [(r["landed_at"], r["line"]) for r in read_table(spark, data, "tweet_events").collect()]
     got = collections.Counter(
-        (r["author_id"], r["tweet_id"], r["tweet_text"]) for r in ingest.ingest_events_to_csv(spark, sf01).collect()
+        (r["author_id"], r["tweet_id"], r["tweet_text"]) for r in ingest.ingest_events_to_csv(spark, data).collect()
     )
     assert got == _python_ingest(raw)
 

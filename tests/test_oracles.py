@@ -28,3 +28,8 @@ def con(sf01):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, sf01, con, job, sql):
     assert_same(job(spark, sf01), con, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_duckdb_on_odd_rows(spark, odd, job, sql):
+    assert_same(job(spark, odd), duck(odd), sql)
