@@ -20,7 +20,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plume.functions.text import DEFAULT_MAX_MATCHES, default_stop_words, remove_stop_words, tokenize
+from plume.functions.text import default_stop_words, remove_stop_words, tokenize
 from plume.operators.dictionaries import inline_lookup
 from plume.operators.lexicon import Lexicons, lemmatize, polarity
 from plume.operators.sentiment import drop_empty_text, drop_missing, sentiment_label

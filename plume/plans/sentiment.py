@@ -15,6 +15,7 @@ from plume.operators.lexicon import dictionary_side, lexicon_matches
 from plume.operators.posts import latest_profiles
 from plume.operators.sampling import sample_by_key
 from plume.operators.sentiment import class_tally, sentiment_counts
+from plume.operators.topics import ranked, top_k_per_group
 from plume.plans.common import labelled, lexicons, table, tweets
 from plume.schema import SENTIMENT_CLASSES
 
@@ -107,8 +108,6 @@ def top_terms_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     Ranked with a two-round top-k, so no task sorts a whole class's
     vocabulary.
     """
-    from plume.operators.topics import top_k_per_group
-
     occ = labelled(spark, data_dir).select("sentiment", F.explode("lemmas").alias("lemma"))
     counts = occ.groupBy("sentiment", "lemma").agg(F.count(F.lit(1)).alias("occurrences"))
     return top_k_per_group(counts, "sentiment", "lemma", "occurrences", k).select("sentiment", "rank", "lemma", "occurrences")
@@ -147,8 +146,6 @@ def unknown_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     Each post contributes one row per distinct lemma with its count in
     the post, so posts and occurrences come from one aggregation.
     """
-    from plume.operators.topics import ranked
-
     distinct = labelled(spark, data_dir).select(F.col("lemmas"), F.explode(F.array_distinct("lemmas")).alias("lemma"))
     counted = distinct.select("lemma", F.size(F.filter("lemmas", lambda x: x == F.col("lemma"))).alias("n"))
     unknown = counted.join(_known_terms(spark, data_dir), "lemma", "left").where(F.col("known").isNull())

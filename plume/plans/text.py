@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plume.functions import text as T
 from plume.functions.time import hour_of_day as utc_hour
 from plume.operators.lexicon import lemmatize as lemmatize_tokens
 from plume.operators.lexicon import polarity as polarity_of
+from plume.operators.lexicon import with_lemmas, with_polarity
 from plume.operators.sentiment import drop_empty_text as keep_non_empty
 from plume.operators.sentiment import drop_missing as keep_complete
 from plume.operators.sentiment import sentiment_label as label_of
@@ -75,8 +75,6 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicons(spark, data_dir)
     if lex.forms_inline is None:
-        from plume.operators.lexicon import with_lemmas
-
         return with_lemmas(_stops_removed(spark, data_dir), "stops_removed", "lemmas", lex).select("tweet_id", "lemmas")
     return _stops_removed(spark, data_dir).select("tweet_id", lemmatize_tokens("stops_removed", lex.forms_inline).alias("lemmas"))
 
@@ -89,8 +87,6 @@ def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
 def _polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicons(spark, data_dir)
     if lex.weights_inline is None:
-        from plume.operators.lexicon import with_polarity
-
         return with_polarity(_lemmas(spark, data_dir), "lemmas", "polarity", lex).select("tweet_id", "polarity")
     return _lemmas(spark, data_dir).select("tweet_id", polarity_of("lemmas", lex.weights_inline).alias("polarity"))
 
