@@ -9,10 +9,11 @@ overwrites its own earlier attempt and nothing is written twice.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,6 +29,8 @@ from plume.streaming.runner import StreamPaths
 
 BATCH = "batch"
 
+log = logging.getLogger(__name__)
+
 
 def write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch to ``path/batch=<id>``, replacing an earlier attempt of the same batch."""
@@ -46,14 +49,46 @@ def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return df.join(newest, F.col(BATCH) == F.col("m")).drop(BATCH, "m")
 
 
-def ingest_events(lines: DataFrame, paths: StreamPaths) -> DataStreamWriter:
-    """Landed lines to a durable post table (``posts``) and a quarantine table (``quarantine``)."""
+class IngestProgress:
+    """Running count of ingested posts, reported each time it passes a multiple of ``every``.
+
+    Counts come from metrics observed while each micro-batch is written,
+    so reporting costs no extra pass over the data.
+    """
+
+    def __init__(self, every: int = 5_000, start: int = 0):
+        self.every = every
+        self.total = start
+        self.reports: list[int] = []
+
+    def add(self, rows: int) -> None:
+        before, self.total = self.total, self.total + rows
+        for mark in range((before // self.every + 1) * self.every, self.total + 1, self.every):
+            self.reports.append(mark)
+            log.info("ingested %d posts", mark)
+
+
+def ingest_events(lines: DataFrame, paths: StreamPaths, progress: IngestProgress | None = None, limit: int | None = None) -> DataStreamWriter:
+    """Landed lines to a durable post table (``posts``) and a quarantine table (``quarantine``).
+
+    With ``limit``, posts beyond the first ``limit`` (in arrival order:
+    landed_at, id, text) are not written; the caller stops the query once
+    ``progress.total`` reaches the limit.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_events(batch).persist()
         try:
-            posts = classified.where(F.col("reason").isNull()).select(*POST_COLUMNS)
+            posts = classified.where(F.col("reason").isNull())
+            if limit is not None and progress is not None:
+                room = max(limit - progress.total, 0)
+                order = [F.col("landed_at").asc_nulls_first(), F.col("tweet_id").asc_nulls_first(), F.col("tweet_text").asc_nulls_first()]
+                posts = posts.orderBy(*order).limit(room)
+            observed = Observation(f"ingest-{batch_id}")
+            posts = posts.select(*POST_COLUMNS).observe(observed, F.count(F.lit(1)).alias("rows"))
             write_batch_folder(posts, paths.table("posts"), batch_id)
+            if progress is not None:
+                progress.add(observed.get["rows"])
             rejects = classified.where(F.col("reason").isNotNull()).select("landed_at", "line", "reason")
             write_batch_folder(rejects, paths.table("quarantine"), batch_id)
         finally:

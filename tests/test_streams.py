@@ -66,3 +66,17 @@ def test_scored_stream_tally_decodes_names(spark, sf001):
     assert tally["positive"] + tally["neutral"] + tally["negative"] == sink.count()
     held_out = read_table(spark, sf001, "tweets")
     assert sink.count() <= held_out.count()
+
+
+def test_bounded_stream_stops_at_n(spark, sf001):
+    paths = StreamPaths.fresh(spark, "t-bounded")
+    out = streams.bounded_event_stream(spark, sf001, paths, n=100)
+    assert out.count() == 100
+    assert bag(out) == bag(ingest.bounded_ingest(spark, sf001, n=100))
+
+
+def test_ingest_progress_marks():
+    progress = jobs.IngestProgress(every=5)
+    for rows in [3, 4, 0, 9]:
+        progress.add(rows)
+    assert progress.reports == [5, 10, 15] and progress.total == 16
