@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plume.functions.expr import with_computed
 from plume.functions.time import hour_start
+from plume.operators.dictionaries import inline_lookup
 from plume.operators.posts import latest_profiles, merge_profiles, profile_updates
 from plume.operators.sentiment import label_posts
 from plume.operators.topics import PhraseRules, split_rule_value
@@ -150,6 +151,31 @@ def sentiment_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentiment_by_rule_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon sentiment of ingested posts per language code of the stream rules they matched.
+
+    Posts carry no language of their own; the 'lang:' part of the rules
+    that delivered them is the only language signal.  A post counts once
+    per distinct language among its matched rules; rules without a
+    language, or unknown to the rule table, form the null group.  Each
+    post's languages are looked up in-row in the (size-checked) rule table.
+    """
+    rules = stream_rule_terms(spark, data_dir).select("rule_id", "lang")
+    lookup = inline_lookup(rules, "rule_id", "lang")
+    if lookup is None:
+        raise ValueError("rule table too large to embed; join it instead")
+    posts = _event_rule_ids(spark, data_dir).drop("event")
+    labelled = label_posts(posts, lexicons(spark, data_dir))
+    ids = F.transform("rule_ids", lambda r: r.try_cast("long"))
+    langs = F.array_distinct(F.transform(ids, lambda i: F.when(i.isNotNull(), lookup.get(i))))
+    per_lang = labelled.select(F.explode(langs).alias("lang"), "sentiment", "polarity")
+    return per_lang.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("posts"),
+        *[F.count_if(F.col("sentiment") == k).cast("long").alias(k) for k in SENTIMENT_CLASSES],
+        F.avg("polarity").alias("mean_polarity"),
+    )
+
+
 def _observed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = classify_events(_lines(spark, data_dir)).where(F.col("reason").isNull())
     users = ev.select("landed_at", F.explode_outer("event.includes.users").alias("u"))

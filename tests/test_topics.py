@@ -132,3 +132,24 @@ def test_author_merge_is_idempotent(spark, sf001):
     first = collections.Counter(tuple(r) for r in ingest.merge_author_table(spark, sf001, path).collect())
     second = collections.Counter(tuple(r) for r in ingest.merge_author_table(spark, sf001, path).collect())
     assert first == second
+
+
+def test_sentiment_by_rule_language(spark, sf01):
+    from plume.operators.lexicon import Lexicons
+    from plume.operators.sentiment import label_posts
+
+    lang_of = {r["rule_id"]: (r["value"].strip().split("lang:")[-1] if "lang:" in r["value"] else None) for r in read_table(spark, sf01, "stream_rules").collect()}
+    kept = ingest.classify_events(read_table(spark, sf01, "tweet_events")).where(F.col("reason").isNull())
+    posts_df = kept.select("author_id", "tweet_created_at", "tweet_id", "tweet_text", F.col("event.matching_rules").alias("m"))
+    lex = Lexicons.build(read_table(spark, sf01, "lemma_bases"), read_table(spark, sf01, "lemma_exceptions"), read_table(spark, sf01, "polarity_lexicon"))
+    want = collections.Counter()
+    for r in label_posts(posts_df, lex).select("m", "sentiment").collect():
+        ids = {int(x["id"]) for x in (r["m"] or []) if x["id"] is not None and x["id"].isdigit()}
+        for lang in {lang_of.get(i) for i in ids}:
+            want[(lang, r["sentiment"])] += 1
+    got = collections.Counter()
+    for r in ingest.sentiment_by_rule_language(spark, sf01).collect():
+        for k in ("positive", "neutral", "negative"):
+            if r[k]:
+                got[(r["lang"], k)] += r[k]
+    assert got == want
