@@ -103,7 +103,7 @@ def with_lemmas(df: DataFrame, tokens: str, out: str, lex: Lexicons) -> DataFram
     """Add ``out``: the lemmatized ``tokens``."""
     if lex.forms_inline is not None:
         return df.withColumn(out, lemmatize(tokens, lex.forms_inline))
-    return _map_tokens_by_join(df, tokens, out, lex.forms, "form", "lemma", keep_unmatched=True)
+    return map_tokens_by_join(df, tokens, out, lex.forms, "form", "lemma", keep_unmatched=True)
 
 
 def with_polarity(df: DataFrame, lemmas: str, out: str, lex: Lexicons) -> DataFrame:
@@ -111,12 +111,12 @@ def with_polarity(df: DataFrame, lemmas: str, out: str, lex: Lexicons) -> DataFr
     if lex.weights_inline is not None:
         return df.withColumn(out, polarity(lemmas, lex.weights_inline))
     weights_col = "__plume_weights"
-    mapped = _map_tokens_by_join(df, lemmas, weights_col, lex.weights, "term", "weight", keep_unmatched=False)
+    mapped = map_tokens_by_join(df, lemmas, weights_col, lex.weights, "term", "weight", keep_unmatched=False)
     scored = _mean_of_known(F.col(weights_col))
     return mapped.withColumn(out, scored).drop(weights_col)
 
 
-def _map_tokens_by_join(
+def map_tokens_by_join(
     df: DataFrame, tokens: str, out: str, table: DataFrame, key: str, value: str, keep_unmatched: bool
 ) -> DataFrame:
     """Map every element of an array column through a dictionary table by a join.

@@ -29,6 +29,14 @@ DEFAULT_NUM_FEATURES = 20
 DEFAULT_SMOOTHING = 1.0
 
 
+LEMMA_DDL = "k string, v string"
+WEIGHT_DDL = "k string, v double"
+
+
+def _seed_lookup(stage: Transformer, pairs: list, ddl: str, lookup) -> None:
+    stage._plume_lookup = ((ddl, tuple(pairs)), lookup)
+
+
 def _cached_lookup(stage: Transformer, spark: SparkSession, pairs: list, ddl: str):
     """The stage's dictionary as an inline lookup, built once per stage and dictionary."""
     key = (ddl, tuple(pairs))
@@ -78,7 +86,7 @@ class DictionaryLemmatizer(Transformer, HasInputCol, HasOutputCol, DefaultParams
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         pairs = list(zip(self.getOrDefault(self.forms), self.getOrDefault(self.lemmas)))
-        lookup = _cached_lookup(self, dataset.sparkSession, pairs, "k string, v string")
+        lookup = _cached_lookup(self, dataset.sparkSession, pairs, LEMMA_DDL)
         return dataset.withColumn(self.getOutputCol(), lemmatize(self.getInputCol(), lookup))
 
 
@@ -102,23 +110,31 @@ class SentimentTransformer(Transformer, HasInputCol, HasOutputCol, DefaultParams
         if not self.isSet(self.inputCol):
             raise ValueError("SentimentTransformer needs inputCol")
         pairs = list(zip(self.getOrDefault(self.terms), self.getOrDefault(self.weights)))
-        lookup = _cached_lookup(self, dataset.sparkSession, pairs, "k string, v double")
+        lookup = _cached_lookup(self, dataset.sparkSession, pairs, WEIGHT_DDL)
         pol = self.getOrDefault(self.polarityCol)
         scored = dataset.withColumn(pol, polarity(self.getInputCol(), lookup))
         return scored.withColumn(self.getOutputCol(), sentiment_label(pol))
 
 
 def text_stages(lex: Lexicons, stop_words: list[str] | None = None, num_features: int = DEFAULT_NUM_FEATURES) -> list:
-    """Stages from raw posts to ``raw_features`` and the lexicon ``sentiment``."""
-    forms = lex.forms.orderBy("form").collect()
-    weights = lex.weights.orderBy("term").collect()
+    """Stages from raw posts to ``raw_features`` and the lexicon ``sentiment``.
+
+    The dictionaries travel in the stages' parameters, so a saved model is
+    self-contained; lookups already built for ``lex`` are reused.
+    """
+    if lex.inline:
+        forms = list(zip(lex.forms_inline.keys, lex.forms_inline.values))
+        weights = list(zip(lex.weights_inline.keys, [float(w) for w in lex.weights_inline.values]))
+    else:
+        forms = [(r["form"], r["lemma"]) for r in lex.forms.orderBy("form").collect()]
+        weights = [(r["term"], float(r["weight"])) for r in lex.weights.orderBy("term").collect()]
     cleaner = PostTextCleaner(stopWords=stop_words) if stop_words is not None else PostTextCleaner()
-    return [
-        cleaner,
-        DictionaryLemmatizer(forms=[r["form"] for r in forms], lemmas=[r["lemma"] for r in forms]),
-        HashingTF(inputCol="lemmas", outputCol="raw_features", numFeatures=num_features),
-        SentimentTransformer(inputCol="lemmas", terms=[r["term"] for r in weights], weights=[float(r["weight"]) for r in weights]),
-    ]
+    lemmatizer = DictionaryLemmatizer(forms=[f for f, _ in forms], lemmas=[v for _, v in forms])
+    scorer = SentimentTransformer(inputCol="lemmas", terms=[t for t, _ in weights], weights=[w for _, w in weights])
+    if lex.inline:
+        _seed_lookup(lemmatizer, forms, LEMMA_DDL, lex.forms_inline)
+        _seed_lookup(scorer, weights, WEIGHT_DDL, lex.weights_inline)
+    return [cleaner, lemmatizer, HashingTF(inputCol="lemmas", outputCol="raw_features", numFeatures=num_features), scorer]
 
 
 def fit_sentiment_model(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plume.functions.text import hashtags
 from plume.functions.time import hour_of_day, hour_start
-from plume.operators.lexicon import dictionary_side, lexicon_matches
+from plume.operators.lexicon import dictionary_side, lexicon_matches, map_tokens_by_join
 from plume.operators.posts import latest_profiles
 from plume.operators.sampling import sample_by_key
 from plume.operators.sentiment import class_tally, sentiment_counts
@@ -125,7 +125,8 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     if lex.weights_inline is not None:
         matched = lexicon_matches("lemmas", lex.weights_inline) > 0
     else:
-        matched = F.col("polarity") != 0
+        rows = map_tokens_by_join(rows, "lemmas", "weights", lex.weights, "term", "weight", keep_unmatched=False)
+        matched = F.exists("weights", lambda w: w.isNotNull())
     posts = rows.agg(F.count(F.lit(1)).alias("posts"), F.count_if(matched).cast("long").alias("matched_posts"))
     lemmas = rows.select(F.explode("lemmas").alias("lemma")).distinct().join(_known_terms(spark, data_dir), "lemma", "left")
     vocab = lemmas.agg(
