@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plume.functions import patterns as P
-from plume.functions.expr import let
+from plume.functions.expr import let, with_computed
 from plume.functions.text import hashtags, mentioned_handles
 from plume.operators.dictionaries import InlineLookup, inline_lookup, literal_array
 
@@ -199,3 +199,52 @@ class PhraseRules:
         ids = literal_array(self.ids, self.id_type)
         return F.when(text.isNotNull(), F.array_distinct(F.transform(hits, lambda i: F.element_at(ids, i + 1))))
 
+
+
+def rule_table(rules: DataFrame, term_col: str = "term", id_col: str = "rule_id", start_col: str | None = None, end_col: str | None = None) -> DataFrame:
+    """Rules as (term, id, start, end) with lower-cased, non-empty terms; bounds in epoch microseconds."""
+    return rules.select(
+        F.lower(F.col(term_col)).alias("term"),
+        F.col(id_col).alias("id"),
+        (F.unix_micros(start_col) if start_col else F.lit(None).cast("long")).alias("start"),
+        (F.unix_micros(end_col) if end_col else F.lit(None).cast("long")).alias("end"),
+    ).where(F.col("term").isNotNull() & (F.col("term") != ""))
+
+
+def with_matched_rules(
+    posts: DataFrame,
+    rules: DataFrame,
+    text_col: str = "tweet_text",
+    at_col: str | None = None,
+    out: str = "matched_rules",
+    max_inline_rules: int = MAX_INLINE_RULES,
+    **rule_cols,
+) -> DataFrame:
+    """Keep posts whose text contains a rule term (in force at ``at_col``), adding ``out``: distinct rules matched.
+
+    A rule table within ``max_inline_rules`` is matched inside each row
+    (no shuffle; also used on streams).  A larger one is matched by
+    joining every post's candidate phrases to the rule terms and counting
+    distinct rules per post, which needs a row key and two shuffles but no
+    bound on the rules.
+    """
+    table = rule_table(rules, **rule_cols)
+    timed = at_col is not None and bool(rule_cols.get("start_col") or rule_cols.get("end_col"))
+    at = F.col(at_col) if timed else None
+    if table.limit(max_inline_rules + 1).count() <= max_inline_rules:
+        phrases = PhraseRules.from_table(rules, max_rules=max_inline_rules, **rule_cols)
+        matched = F.size(phrases.matched_ids(text_col, at)).cast("int")
+        return with_computed(posts, out, matched).where(F.col(out) > 0)
+    words = F.regexp_extract_all("term", F.lit(f"[^{P.UNICODE_WS_CLASS}]+"), 0)
+    max_words = table.agg(F.max(F.size(words))).first()[0] or 1
+    keyed = posts.withColumn("__row", F.monotonically_increasing_id())
+    at_micros = F.unix_micros(at_col) if timed else F.lit(None).cast("long")
+    cands = keyed.where(F.col(text_col).isNotNull()).select(
+        "__row", at_micros.alias("__at"), F.explode(F.array_distinct(candidate_phrases(text_col, max_words))).alias("term")
+    )
+    hits = cands.join(table, "term")
+    if timed:
+        t = F.col("__at")
+        hits = hits.where(t.isNotNull() & F.coalesce(F.col("start") <= t, F.lit(True)) & F.coalesce(t < F.col("end"), F.lit(True)))
+    counts = hits.groupBy("__row").agg(F.count_distinct("id").cast("int").alias(out))
+    return keyed.join(counts, "__row").drop("__row")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plume.functions.expr import with_computed
 from plume.functions.time import hour_start
 from plume.operators.dictionaries import inline_lookup
 from plume.operators.posts import latest_profiles, merge_profiles, profile_updates
 from plume.operators.sentiment import label_posts
-from plume.operators.topics import PhraseRules, split_rule_value
+from plume.operators.topics import split_rule_value, with_matched_rules
 from plume.plans.common import lexicons, table
 from plume.schema import POST_COLUMNS, SENTIMENT_CLASSES
 from plume.session import new_work_path
@@ -110,10 +109,9 @@ def stream_rule_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested posts matching a rule in force at their creation time, with the number of rules matched."""
-    rules = PhraseRules.from_table(stream_rule_terms(spark, data_dir), start_col="created_at", end_col="deleted_at")
+    rules = stream_rule_terms(spark, data_dir)
     posts = event_posts(_lines(spark, data_dir))
-    matched = F.size(rules.matched_ids("tweet_text", F.col("tweet_created_at"))).cast("int")
-    return with_computed(posts, "matched_rules", matched).where(F.col("matched_rules") > 0)
+    return with_matched_rules(posts, rules, at_col="tweet_created_at", start_col="created_at", end_col="deleted_at")
 
 
 def _event_rule_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plume.functions.expr import with_computed
 from plume.functions.text import hashtags, is_retweet
 from plume.functions.time import utc_date
 from plume.operators.lexicon import dictionary_side
-from plume.operators.topics import PhraseRules, active_at, hashtag_posts, top_mentioned, trending_hashtags
+from plume.operators.topics import active_at, hashtag_posts, top_mentioned, trending_hashtags, with_matched_rules
 from plume.plans.common import table, tweets
 from plume.plans.ingest import stream_rule_terms
 from plume.sources.trends import latest_trends, trend_rows
@@ -110,10 +109,8 @@ def refresh_topic_rules(spark: SparkSession, data_dir: str, woeid: int = 1, n: i
 
 def topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts matching a term of the newest rule set, with the number of distinct terms matched."""
-    rules = latest_trends(table(spark, data_dir, "trend_payloads"))
-    phrases = PhraseRules.from_table(rules.withColumn("term", F.col("name")), id_col="name")
-    matched = F.size(phrases.matched_ids("tweet_text")).cast("int")
-    return with_computed(tweets(spark, data_dir), "matched_rules", matched).where(F.col("matched_rules") > 0)
+    rules = latest_trends(table(spark, data_dir, "trend_payloads")).withColumn("term", F.col("name"))
+    return with_matched_rules(tweets(spark, data_dir), rules, id_col="name")
 
 
 def active_rules_at(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_RULES_AT) -> DataFrame:

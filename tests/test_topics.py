@@ -153,3 +153,15 @@ def test_sentiment_by_rule_language(spark, sf01):
             if r[k]:
                 got[(r["lang"], k)] += r[k]
     assert got == want
+
+
+def test_join_path_equals_inline_rule_matching(spark, sf001):
+    from plume.operators.topics import with_matched_rules
+    from plume.plans.ingest import stream_rule_terms
+
+    posts = event_posts(read_table(spark, sf001, "tweet_events"))
+    rules = stream_rule_terms(spark, sf001)
+    cols = dict(at_col="tweet_created_at", start_col="created_at", end_col="deleted_at")
+    inline = with_matched_rules(posts, rules, **cols)
+    joined = with_matched_rules(posts, rules, max_inline_rules=10, **cols)
+    assert collections.Counter(tuple(r) for r in inline.collect()) == collections.Counter(tuple(r) for r in joined.collect())
