@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plume.functions.time import hour_start
 from plume.operators.dictionaries import inline_lookup
+from plume.operators.lexicon import dictionary_side
 from plume.operators.posts import latest_profiles, merge_profiles, profile_updates
 from plume.operators.sentiment import label_posts
 from plume.operators.topics import split_rule_value, with_matched_rules
@@ -160,13 +161,16 @@ def sentiment_by_rule_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules = stream_rule_terms(spark, data_dir).select("rule_id", "lang")
     lookup = inline_lookup(rules, "rule_id", "lang")
-    if lookup is None:
-        raise ValueError("rule table too large to embed; join it instead")
     posts = _event_rule_ids(spark, data_dir).drop("event")
     labelled = label_posts(posts, lexicons(spark, data_dir))
     ids = F.transform("rule_ids", lambda r: r.try_cast("long"))
-    langs = F.array_distinct(F.transform(ids, lambda i: F.when(i.isNotNull(), lookup.get(i))))
-    per_lang = labelled.select(F.explode(langs).alias("lang"), "sentiment", "polarity")
+    if lookup is not None:
+        langs = F.array_distinct(F.transform(ids, lambda i: F.when(i.isNotNull(), lookup.get(i))))
+        per_lang = labelled.select(F.explode(langs).alias("lang"), "sentiment", "polarity")
+    else:
+        keyed = labelled.select(F.monotonically_increasing_id().alias("row"), F.explode(ids).alias("rid"), "sentiment", "polarity")
+        joined = keyed.join(dictionary_side(rules), F.col("rid") == F.col("rule_id"), "left")
+        per_lang = joined.dropDuplicates(["row", "lang"]).select("lang", "sentiment", "polarity")
     return per_lang.groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"),
         *[F.count_if(F.col("sentiment") == k).cast("long").alias(k) for k in SENTIMENT_CLASSES],

@@ -22,7 +22,7 @@ from plume.functions.time import hour_start
 from plume.operators.lexicon import Lexicons
 from plume.operators.model import predictions
 from plume.operators.sentiment import label_posts, sentiment_counts
-from plume.operators.topics import PhraseRules, hashtag_posts, ranked
+from plume.operators.topics import MAX_INLINE_RULES, PhraseRules, hashtag_posts, ranked, rule_table, with_matched_rules
 from plume.schema import POST_COLUMNS
 from plume.sources.events import classify_events
 from plume.streaming.runner import StreamPaths
@@ -109,11 +109,25 @@ def _file_sink(df: DataFrame, paths: StreamPaths, name: str) -> DataStreamWriter
     )
 
 
-def topic_filter(posts: DataFrame, rules: PhraseRules, paths: StreamPaths) -> DataStreamWriter:
-    """Arriving posts matching a rule in force at their creation time, with matched_rules."""
-    matched = F.size(rules.matched_ids("tweet_text", F.col("tweet_created_at"))).cast("int")
-    out = with_computed(posts, "matched_rules", matched).where(F.col("matched_rules") > 0)
-    return _file_sink(out, paths, "topic_filter")
+def topic_filter(posts: DataFrame, rules: DataFrame, paths: StreamPaths) -> DataStreamWriter:
+    """Arriving posts matching a rule in force at their creation time, with matched_rules.
+
+    ``rules`` holds term, rule_id, created_at and deleted_at.  A rule table
+    within the inline bound is matched in-row (a stateless stream into a
+    file sink); a larger one is joined to each micro-batch in
+    ``foreachBatch``, writing each batch to its own folder.
+    """
+    cols = {"start_col": "created_at", "end_col": "deleted_at"}
+    if rule_table(rules, **cols).limit(MAX_INLINE_RULES + 1).count() <= MAX_INLINE_RULES:
+        phrases = PhraseRules.from_table(rules, **cols)
+        matched = F.size(phrases.matched_ids("tweet_text", F.col("tweet_created_at"))).cast("int")
+        out = with_computed(posts, "matched_rules", matched).where(F.col("matched_rules") > 0)
+        return _file_sink(out, paths, "topic_filter")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(with_matched_rules(batch, rules, at_col="tweet_created_at", **cols), paths.table(), batch_id)
+
+    return posts.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint).queryName("topic_filter")
 
 
 def dedupe(posts: DataFrame, paths: StreamPaths) -> DataStreamWriter:
