@@ -5,7 +5,8 @@ Spark combines counts map-side before the shuffle, so one very popular
 tag costs no more than a small one.  Rule matching is done inside each
 row: a post's candidate phrases are looked up in a hash-bucketed inline
 dictionary of rule terms, with no join and no shuffle, so the same code
-serves batch and streaming.
+serves batch and streaming.  Rule tables beyond the inline bound are
+matched by joining the candidate phrases to the terms instead.
 """
 
 from __future__ import annotations
@@ -128,6 +129,16 @@ def _joined_span(parts: Column, span: int):
     return lambda i: F.array_join(F.slice(parts, i, span), "")
 
 
+def rule_table(rules: DataFrame, term_col: str = "term", id_col: str = "rule_id", start_col: str | None = None, end_col: str | None = None) -> DataFrame:
+    """Rules as (term, id, start, end) with lower-cased, non-empty terms; bounds in epoch microseconds."""
+    return rules.select(
+        F.lower(F.col(term_col)).alias("term"),
+        F.col(id_col).alias("id"),
+        (F.unix_micros(start_col) if start_col else F.lit(None).cast("long")).alias("start"),
+        (F.unix_micros(end_col) if end_col else F.lit(None).cast("long")).alias("end"),
+    ).where(F.col("term").isNotNull() & (F.col("term") != ""))
+
+
 class PhraseRules:
     """Rule terms prepared for in-row matching.
 
@@ -155,10 +166,7 @@ class PhraseRules:
         max_rules: int = MAX_INLINE_RULES,
     ) -> "PhraseRules":
         """Bring a bounded rule table into the plan; raises when it exceeds ``max_rules``."""
-        cols = [F.lower(F.col(term_col)).alias("term"), F.col(id_col).alias("id")]
-        cols.append(F.unix_micros(start_col).alias("start") if start_col else F.lit(None).cast("long").alias("start"))
-        cols.append(F.unix_micros(end_col).alias("end") if end_col else F.lit(None).cast("long").alias("end"))
-        table = rules.select(*cols).where(F.col("term").isNotNull() & (F.col("term") != ""))
+        table = rule_table(rules, term_col, id_col, start_col, end_col)
         rows = table.limit(max_rules + 1).collect()
         if len(rows) > max_rules:
             raise ValueError(f"more than {max_rules} rules; match them with a join instead")
@@ -200,17 +208,6 @@ class PhraseRules:
         return F.when(text.isNotNull(), F.array_distinct(F.transform(hits, lambda i: F.element_at(ids, i + 1))))
 
 
-
-def rule_table(rules: DataFrame, term_col: str = "term", id_col: str = "rule_id", start_col: str | None = None, end_col: str | None = None) -> DataFrame:
-    """Rules as (term, id, start, end) with lower-cased, non-empty terms; bounds in epoch microseconds."""
-    return rules.select(
-        F.lower(F.col(term_col)).alias("term"),
-        F.col(id_col).alias("id"),
-        (F.unix_micros(start_col) if start_col else F.lit(None).cast("long")).alias("start"),
-        (F.unix_micros(end_col) if end_col else F.lit(None).cast("long")).alias("end"),
-    ).where(F.col("term").isNotNull() & (F.col("term") != ""))
-
-
 def with_matched_rules(
     posts: DataFrame,
     rules: DataFrame,
