@@ -14,10 +14,10 @@ from plume.operators.topics import split_rule_value, with_matched_rules
 from plume.plans.common import lexicons, table
 from plume.schema import POST_COLUMNS, SENTIMENT_CLASSES
 from plume.session import new_work_path
-from plume.tables import spread
 from plume.sources.csv import read_posts_csv, write_posts_csv
 from plume.sources.events import classify_events, event_posts, rejected_lines, scan_events
 from plume.sources.tables import VersionedTable
+from plume.tables import spread
 
 PROGRESS_EVERY = 5_000
 
@@ -65,9 +65,9 @@ def bounded_ingest(spark: SparkSession, data_dir: str, n: int = 50_000) -> DataF
     posts = event_posts(_lines(spark, data_dir), keep=["landed_at"]).withColumn("minute", _landing_minute())
     per_minute = posts.groupBy("minute").agg(F.count(F.lit(1)).alias("c"))
     running = per_minute.withColumn("total", F.sum("c").over(Window.orderBy(F.col("minute").asc_nulls_first())))
-    cutoff = running.where(F.col("total") >= n).agg(F.min("minute")).first()[0]
+    cutoff = running.where(F.col("total") >= n).agg(F.min(F.unix_micros("minute"))).first()[0]
     if cutoff is not None:
-        posts = posts.where(F.col("minute") <= F.lit(cutoff))
+        posts = posts.where(F.col("minute").isNull() | (F.unix_micros("minute") <= F.lit(cutoff)))
     order = [F.col("landed_at").asc_nulls_first(), F.col("tweet_id").asc_nulls_first(), F.col("tweet_text").asc_nulls_first()]
     return posts.orderBy(*order).limit(n).select(*POST_COLUMNS)
 
@@ -157,7 +157,8 @@ def sentiment_by_rule_language(spark: SparkSession, data_dir: str) -> DataFrame:
     that delivered them is the only language signal.  A post counts once
     per distinct language among its matched rules; rules without a
     language, or unknown to the rule table, form the null group.  Each
-    post's languages are looked up in-row in the (size-checked) rule table.
+    post's languages are looked up in-row in the rule table when it is
+    within the inline bound, and by a join otherwise.
     """
     rules = stream_rule_terms(spark, data_dir).select("rule_id", "lang")
     lookup = inline_lookup(rules, "rule_id", "lang")
