@@ -21,13 +21,21 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def lexicons(spark: SparkSession, data_dir: str) -> Lexicons:
-    """Verb forms and term weights resolved from the dictionary tables."""
-    return Lexicons.build(
-        table(spark, data_dir, "lemma_bases"),
-        table(spark, data_dir, "lemma_exceptions"),
-        table(spark, data_dir, "polarity_lexicon"),
-    )
+def lexicons(spark: SparkSession, data_dir: str, refresh: bool = False) -> Lexicons:
+    """Verb forms and term weights resolved from the dictionary tables of ``data_dir``.
+
+    The dictionaries are reference data, so the resolved form is kept on
+    the session and reused by later jobs over the same folder; a new
+    session resolves them again, and ``refresh`` forces it.
+    """
+    cache = spark.__dict__.setdefault("_plume_lexicons", {})
+    if refresh or data_dir not in cache:
+        cache[data_dir] = Lexicons.build(
+            table(spark, data_dir, "lemma_bases"),
+            table(spark, data_dir, "lemma_exceptions"),
+            table(spark, data_dir, "polarity_lexicon"),
+        )
+    return cache[data_dir]
 
 
 def labelled(spark: SparkSession, data_dir: str, posts: DataFrame | None = None) -> DataFrame:
