@@ -172,3 +172,15 @@ def trending_topics(posts: DataFrame, paths: StreamPaths, k: int = 50) -> DataSt
 def score_posts(posts: DataFrame, model: PipelineModel, paths: StreamPaths, name: str = "scored_posts") -> DataStreamWriter:
     """Arriving raw posts scored by a fitted sentiment model into a Parquet sink table."""
     return _file_sink(predictions(model, posts, keep=["tweet_id", "hour"]), paths, name)
+
+
+def score_posts_to_memory(posts: DataFrame, model: PipelineModel, name: str, every: str | None = "5 seconds") -> DataStreamWriter:
+    """Scored posts appended to the in-memory table ``name``, one trigger every ``every``.
+
+    The table lives in the driver's memory and grows with every batch, so
+    this sink suits interactive monitoring of small streams; use
+    ``score_posts`` (a Parquet sink) for anything large.  ``every=None``
+    leaves the trigger to the caller.
+    """
+    writer = predictions(model, posts, keep=["tweet_id", "hour"]).writeStream.outputMode("append").format("memory").queryName(name)
+    return writer.trigger(processingTime=every) if every else writer

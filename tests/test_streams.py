@@ -80,3 +80,20 @@ def test_ingest_progress_marks():
     for rows in [3, 4, 0, 9]:
         progress.add(rows)
     assert progress.reports == [5, 10, 15] and progress.total == 16
+
+
+def test_memory_sink_tally(spark, sf001):
+    from pyspark.ml import PipelineModel
+
+    from plume.streaming.sources import hourly_csv_stream
+
+    root = new_work_path(spark, "t-memory")
+    streams.score_held_out_stream(spark, sf001, root)
+    model = PipelineModel.load(root + "/model")
+    stream = hourly_csv_stream(spark, root + "/held-out-by-hour", files_per_trigger=1)
+    run_available(jobs.score_posts_to_memory(stream, model, "scored_in_memory", every=None))
+    memory = spark.table("scored_in_memory")
+    files = spark.read.parquet(root + "/stream/output")
+    assert bag(memory, ["tweet_id", "prediction"]) == bag(files, ["tweet_id", "prediction"])
+    tally = class_tally(memory, "predicted_sentiment").first()
+    assert sum(tally) == memory.count()
