@@ -16,7 +16,7 @@ from plume.schema import POST_COLUMNS, SENTIMENT_CLASSES
 from plume.session import new_work_path
 from plume.sources.csv import read_posts_csv, write_posts_csv
 from plume.sources.events import classify_events, event_posts, rejected_lines, scan_events
-from plume.sources.tables import VersionedTable
+from plume.sources.versioned import VersionedTable
 from plume.tables import spread
 
 PROGRESS_EVERY = 5_000
