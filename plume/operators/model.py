@@ -120,20 +120,21 @@ def text_stages(lex: Lexicons, stop_words: list[str] | None = None, num_features
     """Stages from raw posts to ``raw_features`` and the lexicon ``sentiment``.
 
     The dictionaries travel in the stages' parameters, so a saved model is
-    self-contained; lookups already built for ``lex`` are reused.
+    self-contained; that needs them within the inline bound, which the
+    lookups already built for ``lex`` guarantee (and are reused).
     """
-    if lex.inline:
-        forms = list(zip(lex.forms_inline.keys, lex.forms_inline.values))
-        weights = list(zip(lex.weights_inline.keys, [float(w) for w in lex.weights_inline.values]))
-    else:
-        forms = [(r["form"], r["lemma"]) for r in lex.forms.orderBy("form").collect()]
-        weights = [(r["term"], float(r["weight"])) for r in lex.weights.orderBy("term").collect()]
+    if not lex.inline:
+        raise ValueError(
+            "dictionaries beyond the inline bound cannot travel inside a saved model; "
+            "label with operators.sentiment.label_posts, which joins them"
+        )
+    forms = list(zip(lex.forms_inline.keys, lex.forms_inline.values))
+    weights = list(zip(lex.weights_inline.keys, [float(w) for w in lex.weights_inline.values]))
     cleaner = PostTextCleaner(stopWords=stop_words) if stop_words is not None else PostTextCleaner()
     lemmatizer = DictionaryLemmatizer(forms=[f for f, _ in forms], lemmas=[v for _, v in forms])
     scorer = SentimentTransformer(inputCol="lemmas", terms=[t for t, _ in weights], weights=[w for _, w in weights])
-    if lex.inline:
-        _seed_lookup(lemmatizer, forms, LEMMA_DDL, lex.forms_inline)
-        _seed_lookup(scorer, weights, WEIGHT_DDL, lex.weights_inline)
+    _seed_lookup(lemmatizer, forms, LEMMA_DDL, lex.forms_inline)
+    _seed_lookup(scorer, weights, WEIGHT_DDL, lex.weights_inline)
     return [cleaner, lemmatizer, HashingTF(inputCol="lemmas", outputCol="raw_features", numFeatures=num_features), scorer]
 
 
