@@ -17,13 +17,14 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, Str
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.functions.text import default_stop_words, remove_stop_words, tokenize
 from plume.operators.dictionaries import inline_lookup
 from plume.operators.lexicon import Lexicons, lemmatize, polarity
 from plume.operators.sentiment import drop_empty_text, drop_missing, sentiment_label
+from plume.tables import materialize
 
 DEFAULT_NUM_FEATURES = 20
 DEFAULT_SMOOTHING = 1.0
@@ -138,6 +139,20 @@ def text_stages(lex: Lexicons, stop_words: list[str] | None = None, num_features
     return [cleaner, lemmatizer, HashingTF(inputCol="lemmas", outputCol="raw_features", numFeatures=num_features), scorer]
 
 
+def _fit_estimators(prepared: DataFrame, smoothing: float) -> tuple[PipelineModel, IndexToString]:
+    """IDF, label index and Naive Bayes fitted on a prepared table, plus the class-name decoder."""
+    estimators = Pipeline(
+        stages=[
+            IDF(inputCol="raw_features", outputCol="features", minDocFreq=0),
+            StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="frequencyDesc"),
+            NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol="features", labelCol="label"),
+        ]
+    ).fit(prepared)
+    indexer: StringIndexerModel = estimators.stages[1]
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_sentiment", labels=indexer.labels)
+    return estimators, decoder
+
+
 def fit_sentiment_model(
     train_posts: DataFrame,
     lex: Lexicons,
@@ -155,20 +170,46 @@ def fit_sentiment_model(
     prepared = PipelineModel(stages=stages).transform(train_posts).select("raw_features", "sentiment")
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        estimators = Pipeline(
-            stages=[
-                IDF(inputCol="raw_features", outputCol="features", minDocFreq=0),
-                StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="frequencyDesc"),
-                NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol="features", labelCol="label"),
-            ]
-        ).fit(prepared)
+        estimators, decoder = _fit_estimators(prepared, smoothing)
     finally:
         prepared.unpersist()
-    indexer: StringIndexerModel = estimators.stages[1]
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_sentiment", labels=indexer.labels)
     return PipelineModel(stages=stages + list(estimators.stages) + [decoder])
 
 
+def fit_and_score(
+    posts: DataFrame,
+    lex: Lexicons,
+    keep: list[str],
+    train: Column | None = None,
+    stop_words: list[str] | None = None,
+    num_features: int = DEFAULT_NUM_FEATURES,
+    smoothing: float = DEFAULT_SMOOTHING,
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the ``train`` rows of ``posts`` (all when ``None``) and score every usable row, with one text pass.
+
+    The text stages run once; their output (the ``keep`` columns, hashed
+    term counts and the lexicon class) is written to the shared work
+    folder, and fitting and scoring read that compact table.  Returns the
+    full model (as ``fit_sentiment_model`` would) and the scored rows:
+    ``keep`` columns, sentiment, probability (array by label), prediction
+    and predicted_sentiment.
+    """
+    stages = text_stages(lex, stop_words, num_features)
+    prepared = PipelineModel(stages=stages).transform(posts).select(*keep, "raw_features", "sentiment")
+    prepared = materialize(prepared, "prepared-posts")
+    fit_rows = prepared if train is None else prepared.where(train)
+    estimators, decoder = _fit_estimators(fit_rows.select("raw_features", "sentiment"), smoothing)
+    tail = [estimators.stages[0], estimators.stages[2], decoder]
+    scored = PipelineModel(stages=tail).transform(prepared).select(
+        *keep,
+        "sentiment",
+        vector_to_array("probability").alias("probability"),
+        "prediction",
+        "predicted_sentiment",
+    )
+    return PipelineModel(stages=stages + list(estimators.stages) + [decoder]), scored
+
+
 def model_parts(model: PipelineModel) -> tuple[StringIndexerModel, NaiveBayesModel]:
     """The fitted label index and classifier of a sentiment model."""
     indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))

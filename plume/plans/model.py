@@ -12,6 +12,7 @@ from plume.functions.sql import register_text_functions
 from plume.operators.model import (
     DEFAULT_NUM_FEATURES,
     class_parameters,
+    fit_and_score,
     fit_sentiment_model,
     predictions,
 )
@@ -45,6 +46,11 @@ def _fitted(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFram
     return fit_sentiment_model(posts, lexicons(spark, data_dir)), posts
 
 
+def _fit_and_score(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The model fitted on all usable posts and those posts scored by it, from one text pass."""
+    return fit_and_score(tweets(spark, data_dir), lexicons(spark, data_dir), keep=["tweet_id"])
+
+
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment classes numbered by descending frequency, ties by name, as the model's label index does.
 
@@ -63,18 +69,14 @@ def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities, index and name predicted for every usable post."""
-    model, posts = _fitted(spark, data_dir)
-    return predictions(model, posts)
-
-
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, posts = _fitted(spark, data_dir)
-    return model.transform(posts).select("sentiment", "predicted_sentiment")
+    _, scored = _fit_and_score(spark, data_dir)
+    return scored.select("tweet_id", "probability", "prediction", "predicted_sentiment")
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of posts whose predicted class equals their lexicon class."""
-    return _scored(spark, data_dir).agg(
+    _, scored = _fit_and_score(spark, data_dir)
+    return scored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("predicted_sentiment") == F.col("sentiment")).cast("long").alias("correct"),
     ).withColumn("accuracy", F.try_divide(F.col("correct"), F.col("rows")).cast("double"))
@@ -82,7 +84,8 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts counted by lexicon class and predicted class."""
-    return _scored(spark, data_dir).groupBy("sentiment", "predicted_sentiment").agg(F.count(F.lit(1)).alias("rows"))
+    _, scored = _fit_and_score(spark, data_dir)
+    return scored.groupBy("sentiment", "predicted_sentiment").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +130,16 @@ def train_and_save(spark: SparkSession, data_dir: str, model_path: str) -> DataF
     Returns one row per split: rows (before the empty-text filter),
     scored_rows and accuracy against the lexicon classes.  The split sample
     is written once to the shared work folder, so fitting, counting and
-    scoring read it instead of re-scanning and re-sampling all posts.
+    scoring read it instead of re-scanning and re-sampling all posts, and
+    the text stages run once over it (``fit_and_score``).
     """
     split = materialize(_split_sample(spark, data_dir), "split-sample")
-    model = fit_sentiment_model(split.where(F.col("split") == "train").select(*POST_COLUMNS), lexicons(spark, data_dir))
+    model, scored = fit_and_score(
+        split.select("split", *POST_COLUMNS), lexicons(spark, data_dir), keep=["split"], train=F.col("split") == "train"
+    )
     model.write().save(model_path)
     sizes = split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
-    scored = model.transform(split).groupBy("split").agg(
+    scored = scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("scored_rows"),
         F.count_if(F.col("predicted_sentiment") == F.col("sentiment")).alias("correct"),
     )
