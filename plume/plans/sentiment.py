@@ -127,17 +127,17 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         rows = map_tokens_by_join(rows, "lemmas", "weights", lex.weights, "term", "weight", keep_unmatched=False)
         matched = F.exists("weights", lambda w: w.isNotNull())
-    posts = rows.agg(F.count(F.lit(1)).alias("posts"), F.count_if(matched).cast("long").alias("matched_posts"))
     lemmas = rows.select(F.explode("lemmas").alias("lemma")).distinct().join(_known_terms(spark, data_dir), "lemma", "left")
     vocab = lemmas.agg(
         F.count(F.lit(1)).alias("distinct_lemmas"), F.count_if(F.col("known").isNotNull()).cast("long").alias("distinct_matched")
-    )
-    return posts.crossJoin(vocab).select(
+    ).first()
+    posts = rows.agg(F.count(F.lit(1)).alias("posts"), F.count_if(matched).cast("long").alias("matched_posts"))
+    return posts.select(
         "posts",
         "matched_posts",
         F.try_divide("matched_posts", "posts").cast("double").alias("matched_share"),
-        "distinct_lemmas",
-        "distinct_matched",
+        F.lit(vocab["distinct_lemmas"]).cast("long").alias("distinct_lemmas"),
+        F.lit(vocab["distinct_matched"]).cast("long").alias("distinct_matched"),
     )
 
 
@@ -172,6 +172,6 @@ def sampled_sentiment_shares(spark: SparkSession, data_dir: str, fraction: float
 def approx_distinct_lemmas(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated vocabulary size (HyperLogLog++, about 1% error) and the exact post count."""
     rows = labelled(spark, data_dir)
-    lemmas = rows.select(F.explode("lemmas").alias("lemma")).agg(F.approx_count_distinct("lemma", rsd).cast("double").alias("lemmas_estimate"))
-    return lemmas.crossJoin(rows.agg(F.count(F.lit(1)).alias("posts")))
+    estimate = rows.select(F.explode("lemmas").alias("lemma")).agg(F.approx_count_distinct("lemma", rsd)).first()[0]
+    return rows.agg(F.lit(float(estimate)).alias("lemmas_estimate"), F.count(F.lit(1)).alias("posts"))
 

@@ -65,9 +65,9 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str, support: float = 0.0
     shares.
     """
     posts = tweets(spark, data_dir)
-    n = posts.agg(F.count(F.lit(1)).alias("n"))
+    n = posts.count()
     counts = hashtag_posts(posts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts_estimate"))
-    return counts.crossJoin(n).where(F.col("posts_estimate") >= F.col("n") * support).select("hashtag", "posts_estimate")
+    return counts.where(F.col("posts_estimate") >= F.lit(n * support)).select("hashtag", "posts_estimate")
 
 
 def top_mentioned_users(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
