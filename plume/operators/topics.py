@@ -18,6 +18,7 @@ from plume.functions import patterns as P
 from plume.functions.expr import let, with_computed
 from plume.functions.text import hashtags, mentioned_handles
 from plume.operators.dictionaries import InlineLookup, inline_lookup, literal_array
+from plume.tables import materialize
 
 # Largest rule set matched inline; rule tables hold a few hundred rows.
 MAX_INLINE_RULES = 20_000
@@ -223,7 +224,8 @@ def with_matched_rules(
     (no shuffle; also used on streams).  A larger one is matched by
     joining every post's candidate phrases to the rule terms and counting
     distinct rules per post, which needs a row key and two shuffles but no
-    bound on the rules.
+    bound on the rules.  The keyed posts are written once, so both uses of
+    the key see the same rows even if a task is recomputed.
     """
     table = rule_table(rules, **rule_cols)
     timed = at_col is not None and bool(rule_cols.get("start_col") or rule_cols.get("end_col"))
@@ -234,7 +236,7 @@ def with_matched_rules(
         return with_computed(posts, out, matched).where(F.col(out) > 0)
     words = F.regexp_extract_all("term", F.lit(f"[^{P.UNICODE_WS_CLASS}]+"), 0)
     max_words = table.agg(F.max(F.size(words))).first()[0] or 1
-    keyed = posts.withColumn("__row", F.monotonically_increasing_id())
+    keyed = materialize(posts.withColumn("__row", F.monotonically_increasing_id()), "keyed-posts")
     at_micros = F.unix_micros(at_col) if timed else F.lit(None).cast("long")
     cands = keyed.where(F.col(text_col).isNotNull()).select(
         "__row", at_micros.alias("__at"), F.explode(F.array_distinct(candidate_phrases(text_col, max_words))).alias("term")
