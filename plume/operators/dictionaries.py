@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plume.functions import patterns as P
+
 # Largest dictionary embedded as a map literal.  Beyond this the join path
 # is used, so the plan size stays bounded whatever the dictionary holds.
 DEFAULT_MAX_INLINE_ENTRIES = 20_000
@@ -48,8 +50,10 @@ def literal_array(values, element_type: str) -> Column:
 
 
 def _norm(c: Column | str) -> Column:
+    """Lower-cased, with leading and trailing white space (any Unicode space) removed."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col))
+    ws = P.UNICODE_WS_CLASS
+    return F.lower(F.regexp_replace(col, f"^[{ws}]+|[{ws}]+$", ""))
 
 
 def verb_forms(lemma_bases: DataFrame, lemma_exceptions: DataFrame, pos: str = "v") -> DataFrame:
