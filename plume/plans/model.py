@@ -183,3 +183,28 @@ def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         "SELECT tweet_id, clean_text(tweet_text) AS cleansed, "
         "lemmatize(remove_stop_words(tokenize(clean_text(tweet_text)))) AS lemmas FROM plume_posts"
     )
+
+
+# Reference results in DuckDB SQL over the same tables, for tests.
+SAMPLE_POSTS_SQL = """
+SELECT * FROM tweets
+WHERE tweet_id IS NOT NULL
+  AND ('0x' || substr(md5('3:' || CAST(tweet_id AS VARCHAR)), 1, 8))::BIGINT < 0.1 * 4294967296
+"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT *, CASE WHEN ('0x' || substr(md5('42:' || CAST(tweet_id AS VARCHAR)), 1, 8))::BIGINT < 0.7 * 4294967296
+               THEN 'train' ELSE 'test' END AS split
+FROM tweets WHERE tweet_id IS NOT NULL AND tweet_text IS NOT NULL
+"""
+
+SPLIT_SHAPES_SQL = """
+WITH s AS (
+  SELECT CASE WHEN ('0x' || substr(md5('42:' || CAST(tweet_id AS VARCHAR)), 1, 8))::BIGINT < 0.7 * 4294967296
+              THEN 'train' ELSE 'test' END AS split
+  FROM tweets
+  WHERE tweet_id IS NOT NULL AND tweet_text IS NOT NULL
+    AND ('0x' || substr(md5('3:' || CAST(tweet_id AS VARCHAR)), 1, 8))::BIGINT < 0.1 * 4294967296)
+SELECT p.split, CAST(count(s.split) AS BIGINT) AS rows, 4 AS columns
+FROM (VALUES ('train'), ('test')) p(split) LEFT JOIN s ON s.split = p.split GROUP BY p.split
+"""

@@ -177,3 +177,27 @@ FROM stream_rules
 WHERE created_at <= TIMESTAMPTZ '2026-03-05 12:00:00+00'
   AND (deleted_at IS NULL OR TIMESTAMPTZ '2026-03-05 12:00:00+00' < deleted_at)
 """
+
+TOPIC_RULES_SQL = """
+WITH ok AS (SELECT DISTINCT fetched_at, woeid, payload FROM trend_payloads WHERE status = 200),
+     n AS (SELECT *, CAST(coalesce(json_array_length(payload, '$[0].trends'), 0) AS BIGINT) AS k FROM ok)
+SELECT fetched_at, woeid, CAST(i + 1 AS INTEGER) AS rank,
+       json_extract_string(payload, '$[0].trends[' || i || '].name') AS name,
+       json_extract_string(payload, '$[0].trends[' || i || '].name') || ' lang:en' AS value
+FROM n, range(k) r(i)
+"""
+
+REFRESH_TOPIC_RULES_SQL = """
+WITH latest AS (SELECT payload FROM trend_payloads WHERE woeid = 1 AND status = 200 ORDER BY fetched_at DESC LIMIT 1),
+     n AS (SELECT payload, CAST(coalesce(json_array_length(payload, '$[0].trends'), 0) AS BIGINT) AS k FROM latest)
+SELECT CAST(i + 1 AS INTEGER) AS rank,
+       json_extract_string(payload, '$[0].trends[' || i || '].name') AS name,
+       json_extract_string(payload, '$[0].trends[' || i || '].name') || ' lang:en' AS value
+FROM n, range(least(k, 24)) r(i)
+"""
+
+TREND_RANK_HISTORY_SQL = """
+SELECT woeid, name, count(DISTINCT fetched_at) AS appearances, CAST(min(rank) AS INTEGER) AS best_rank,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM (""" + TOPIC_RULES_SQL + """) GROUP BY woeid, name
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from plume.plans import posts, text, topics
+from plume.plans import model, posts, text, topics
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -17,6 +17,12 @@ CASES = [
     (posts.latest_author_profile, posts.LATEST_AUTHOR_PROFILE_SQL),
     (topics.trending_topics, topics.TRENDING_TOPICS_SQL),
     (topics.active_rules_at, topics.ACTIVE_RULES_AT_SQL),
+    (model.sample_posts, model.SAMPLE_POSTS_SQL),
+    (model.train_test_split, model.TRAIN_TEST_SPLIT_SQL),
+    (model.split_shapes, model.SPLIT_SHAPES_SQL),
+    (topics.topic_rules, topics.TOPIC_RULES_SQL),
+    (topics.refresh_topic_rules, topics.REFRESH_TOPIC_RULES_SQL),
+    (topics.trend_rank_history, topics.TREND_RANK_HISTORY_SQL),
 ]
 
 
