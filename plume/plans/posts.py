@@ -59,3 +59,13 @@ SELECT author_id, username, display_name, created_at, description, location, hom
   SELECT *, row_number() OVER (PARTITION BY author_id
       ORDER BY updated_at DESC, followers_count DESC, username ASC) AS rn FROM authors) WHERE rn = 1
 """
+
+AUTHOR_TEXT_SIGNALS_SQL = """
+SELECT author_id, count(*) AS posts,
+       CAST(count(*) FILTER (WHERE starts_with(tweet_text, 'RT ')) AS BIGINT) AS retweets,
+       avg(len(regexp_extract_all(tweet_text, '@[\\pL\\pN_]+'))) AS mean_mentions,
+       avg(len(regexp_extract_all(tweet_text, 'https?://[!$-_a-z]+'))) AS mean_links,
+       avg(CASE WHEN length(tweet_text) = 0 THEN NULL
+                ELSE length(regexp_replace(tweet_text, '[^A-Z]', '', 'g')) / length(tweet_text) END) AS mean_uppercase
+FROM tweets WHERE tweet_text IS NOT NULL GROUP BY author_id
+"""

@@ -201,3 +201,33 @@ SELECT woeid, name, count(DISTINCT fetched_at) AS appearances, CAST(min(rank) AS
        min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
 FROM (""" + TOPIC_RULES_SQL + """) GROUP BY woeid, name
 """
+
+TOP_MENTIONED_USERS_SQL = """
+WITH m AS (
+  SELECT DISTINCT rowid AS r, lower(substr(unnest(regexp_extract_all(tweet_text, '@[\\pL\\pN_]+')), 2)) AS handle
+  FROM (SELECT row_number() OVER () AS rowid, tweet_text FROM tweets)
+), counts AS (SELECT handle, count(*) AS posts FROM m GROUP BY handle)
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, handle) AS INTEGER) AS rank, handle, posts
+FROM counts ORDER BY posts DESC, handle LIMIT 100
+"""
+
+TOPIC_COOCCURRENCE_SQL = """
+WITH t AS (
+  SELECT DISTINCT rowid AS r, lower(unnest(regexp_extract_all(tweet_text, '#[\\pL\\pN_]+'))) AS tag
+  FROM (SELECT row_number() OVER () AS rowid, tweet_text FROM tweets)
+)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM t a JOIN t b ON a.r = b.r AND a.tag < b.tag
+GROUP BY a.tag, b.tag
+"""
+
+TREND_FETCH_DAILY_SQL = """
+WITH p AS (SELECT DISTINCT fetched_at, woeid, status, payload FROM trend_payloads),
+     f AS (SELECT woeid, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT fetched_at) AS fetches,
+                  count(DISTINCT CASE WHEN status <> 200 THEN fetched_at END) AS failed
+           FROM p GROUP BY ALL),
+     t AS (SELECT woeid, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT name) AS distinct_trends
+           FROM (""" + TOPIC_RULES_SQL + """) GROUP BY ALL)
+SELECT f.woeid, f.day, pl.name AS place_name, f.fetches, f.failed, coalesce(t.distinct_trends, 0) AS distinct_trends
+FROM f LEFT JOIN t ON f.woeid = t.woeid AND f.day = t.day LEFT JOIN places pl ON pl.woeid = f.woeid
+"""

@@ -23,6 +23,10 @@ CASES = [
     (topics.topic_rules, topics.TOPIC_RULES_SQL),
     (topics.refresh_topic_rules, topics.REFRESH_TOPIC_RULES_SQL),
     (topics.trend_rank_history, topics.TREND_RANK_HISTORY_SQL),
+    (topics.top_mentioned_users, topics.TOP_MENTIONED_USERS_SQL),
+    (topics.topic_cooccurrence, topics.TOPIC_COOCCURRENCE_SQL),
+    (topics.trend_fetch_daily, topics.TREND_FETCH_DAILY_SQL),
+    (posts.author_text_signals, posts.AUTHOR_TEXT_SIGNALS_SQL),
 ]
 
 
