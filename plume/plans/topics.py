@@ -231,3 +231,14 @@ WITH p AS (SELECT DISTINCT fetched_at, woeid, status, payload FROM trend_payload
 SELECT f.woeid, f.day, pl.name AS place_name, f.fetches, f.failed, coalesce(t.distinct_trends, 0) AS distinct_trends
 FROM f LEFT JOIN t ON f.woeid = t.woeid AND f.day = t.day LEFT JOIN places pl ON pl.woeid = f.woeid
 """
+
+RETWEET_SHARE_BY_TOPIC_SQL = """
+WITH tags AS (
+  SELECT DISTINCT rowid AS r, starts_with(tweet_text, 'RT ') AS rt,
+         lower(unnest(regexp_extract_all(tweet_text, '#[\\pL\\pN_]+'))) AS hashtag
+  FROM (SELECT row_number() OVER () AS rowid, tweet_text FROM tweets)
+), counts AS (SELECT hashtag, count(*) AS posts, count(*) FILTER (WHERE rt) AS retweets FROM tags GROUP BY hashtag),
+top AS (SELECT *, row_number() OVER (ORDER BY posts DESC, hashtag) AS rank FROM counts)
+SELECT CAST(rank AS INTEGER) AS rank, hashtag, posts, CAST(retweets AS BIGINT) AS retweets, retweets / posts AS retweet_share
+FROM top WHERE rank <= 50
+"""

@@ -27,6 +27,7 @@ CASES = [
     (topics.topic_cooccurrence, topics.TOPIC_COOCCURRENCE_SQL),
     (topics.trend_fetch_daily, topics.TREND_FETCH_DAILY_SQL),
     (posts.author_text_signals, posts.AUTHOR_TEXT_SIGNALS_SQL),
+    (topics.retweet_share_by_topic, topics.RETWEET_SHARE_BY_TOPIC_SQL),
 ]
 
 
