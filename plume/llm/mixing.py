@@ -51,13 +51,16 @@ def _order(id_col: str, seed: int) -> Column:
 def mixing_plan(
     sized: DataFrame, weights: DataFrame, share: float, max_epochs: float, seed: int
 ) -> DataFrame:
-    """Per source its target and which documents it repeats: ``source, source_size, target, whole, last``.
+    """Per source its target and which documents it repeats.
+
+    Returns ``source, source_size, target, whole, last, extra``.
 
     ``sized`` has ``doc_id, source, size``.  Every document of a source is
     taken ``whole`` times, and once more if it comes no later than ``last``
-    in the source's seeded order.  ``last`` is where the source's running
-    size comes nearest to its target.  Running sizes are summed within cells
-    of bounded size and over cells, so a source of any size is spread out.
+    in the source's seeded order, up to which the running size fits the
+    target, or if it is ``extra``, the later one that best fills the gap.
+    Running sizes are summed within cells of bounded size and over cells, so
+    a source of any size is spread out.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     budget = share * (totals.agg(F.sum("source_size")).first()[0] or 0)
@@ -82,9 +85,21 @@ def mixing_plan(
     running = placed.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
         cells, F.col("source").eqNullSafe(F.col("named")) & (F.col("cell") == F.col("at"))
     )
-    again = running.where(F.col("before") + F.col("within") + F.col("size") / 2 < F.col("rest"))
-    last = again.groupBy(F.col("source").alias("named")).agg(F.max("place").alias("last"))
-    return plan.join(last, F.col("source").eqNullSafe(F.col("named")), "left").select("source", "source_size", "target", "whole", "last")
+    running = running.select("source", "size", "place", "rest", (F.col("before") + F.col("within") + F.col("size")).alias("sum"))
+    running = materialize(running, "mixing-order")
+    fits = F.col("sum") <= F.col("rest")
+    taken = running.groupBy(F.col("source").alias("named")).agg(
+        F.max(F.when(fits, F.col("place"))).alias("last"), F.coalesce(F.max(F.when(fits, F.col("sum"))), F.lit(0)).alias("taken")
+    )
+    taken = materialize(taken, "mixing-takes")
+    left = running.where(~fits).join(taken, F.col("source").eqNullSafe(F.col("named"))).withColumn("gap", F.col("rest") - F.col("taken"))
+    nearest = left.where(F.abs(F.col("gap") - F.col("size")) < F.col("gap")).groupBy(F.col("source").alias("nearest_to"))
+    nearest = nearest.agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "place"))["place"].alias("extra"))
+    return (
+        plan.join(taken, F.col("source").eqNullSafe(F.col("named")), "left")
+        .join(nearest, F.col("source").eqNullSafe(F.col("nearest_to")), "left")
+        .select("source", "source_size", "target", "whole", "last", "extra")
+    )
 
 
 def mix_sources(
@@ -103,7 +118,8 @@ def mix_sources(
     all sizes, divided by ``repeating_weights``; no source is taken more than
     ``max_epochs`` times, and what that leaves over goes to the others by
     weight.  Sources are repeated whole, and the fraction that remains is a
-    seeded choice of whole documents within half a document of the target.
+    seeded choice of whole documents that comes as near to the target as one
+    more or less allows.
 
     Null texts have size 0.  A null source is a source of its own.  Rows
     that repeat an id are taken equally often.  Columns that already have
@@ -115,11 +131,12 @@ def mix_sources(
     plan = mixing_plan(sized, repeating_weights(sized, weights), share, max_epochs, seed)
     plan = materialize(plan.withColumnsRenamed({c: f"__{c}" for c in plan.columns}), "mixing-plan")
     kept = documents.drop("size", "source_size", "target", "copies")
-    again = F.coalesce(_order(id_col, seed) <= F.col("__last"), F.lit(False)).cast("int")
+    place = _order(id_col, seed)
+    again = F.coalesce(place <= F.col("__last"), F.lit(False)) | F.coalesce(place == F.col("__extra"), F.lit(False))
     return kept.join(plan, F.col(source_col).eqNullSafe(F.col("__source"))).select(
         *(kept[c] for c in kept.columns),
         size.alias("size"),
         F.col("__source_size").alias("source_size"),
         F.col("__target").alias("target"),
-        (F.col("__whole") + again).alias("copies"),
+        (F.col("__whole") + again.cast("int")).alias("copies"),
     )

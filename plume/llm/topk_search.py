@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,7 +36,7 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 
 def _blocks(matrix: np.ndarray) -> np.ndarray:
     """An order of the rows that puts similar ones next to each other, so that blocks have low maxima."""
-    seeds = matrix[:: max(1, len(matrix) // 64)][:64]
+    seeds = matrix[np.random.default_rng(0).integers(len(matrix), size=64)]
     return np.argsort((matrix @ seeds.T).argmax(axis=1), kind="stable")
 
 

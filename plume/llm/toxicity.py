@@ -144,15 +144,17 @@ def fit(texts: list[str], toxic: list[bool], steps: int = 60, seed: int = 5) ->
             model.bias += speed * float(np.clip(wrong.sum() / size, -1, 1))
             model.moves += speed * np.clip((known - moved) / size, -1, 1)
             model.moves -= model.moves[0, 0]
-    counts = np.log(1e-3 + np.array([expected_toxic(model, d) for d in documents]))
+    known = {word: model.word_score(word) for word in set().union(*documents)}
+    counts = np.log(1e-3 + np.array([expected_toxic(model, [known[w] for w in d]) for d in documents]))
     _calibrate(model, counts, np.array(toxic, float))
     return model
 
 
-def expected_toxic(model: Chain, found: list[bytes]) -> float:
-    place, rows = chains(np.array([len(found)]))
+def expected_toxic(model: Chain, word_scores: list[float]) -> float:
+    """The expected number of toxic words of one document."""
+    place, rows = chains(np.array([len(word_scores)]))
     scores, there = np.zeros(rows * CHAIN), np.zeros(rows * CHAIN, bool)
-    scores[place], there[place] = [model.word_score(w) for w in found], True
+    scores[place], there[place] = word_scores, True
     return float(model.marginals(scores.reshape(-1, CHAIN), there.reshape(-1, CHAIN))[0].sum()) if rows else 0.0
 
 

@@ -129,14 +129,18 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
 
 
 def calibrated(histogram: list[tuple[int, bool, int]]) -> float:
-    """The score from which on URLs are accepted, given counts of accepted and blocked ones by hundredths."""
-    steps = sorted({s for s, _, _ in histogram})
+    """The score from which on URLs are accepted, given counts of accepted and blocked ones by hundredths.
+
+    Of equally good scores it is the one nearest to 0, where both models are equally sure.
+    """
     allowed = sum(n for _, a, n in histogram if a)
     blocked = sum(n for _, a, n in histogram if not a)
-
-    def errors(at: int) -> float:
-        missed = sum(n for s, a, n in histogram if a and s < at)
-        let_in = sum(n for s, a, n in histogram if not a and s >= at)
-        return missed / allowed + let_in / blocked
-
-    return (min(steps, key=lambda s: (errors(s), abs(s))) - 0.5) / 100
+    change = {step: 0.0 for step, _, _ in histogram}
+    for step, accepted, n in histogram:
+        change[step] += n / allowed if accepted else -n / blocked
+    lowest = min(change)
+    errors, best = 1.0, (1.0, abs(lowest), lowest)
+    for step in range(lowest, max(change) + 1):
+        errors += change.get(step, 0.0)  # this step's URLs are now blocked
+        best = min(best, (round(errors, 9), abs(step + 1), step + 1))
+    return (best[2] - 0.5) / 100
