@@ -145,21 +145,21 @@ def fit(texts: list[str], toxic: list[bool], steps: int = 60, seed: int = 5) ->
             model.moves += speed * np.clip((known - moved) / size, -1, 1)
             model.moves -= model.moves[0, 0]
     known = {word: model.word_score(word) for word in set().union(*documents)}
-    counts = np.log(1e-3 + np.array([expected_toxic(model, [known[w] for w in d]) for d in documents]))
+    counts = np.log(1e-3 + np.array([toxic_amount(model, [known[w] for w in d]) for d in documents]))
     _calibrate(model, counts, np.array(toxic, float))
     return model
 
 
-def expected_toxic(model: Chain, word_scores: list[float]) -> float:
-    """The expected number of toxic words of one document."""
+def toxic_amount(model: Chain, word_scores: list[float]) -> float:
+    """How much toxic language a document holds: its words' chances, squared so that faint ones don't add up in long texts."""
     place, rows = chains(np.array([len(word_scores)]))
     scores, there = np.zeros(rows * CHAIN), np.zeros(rows * CHAIN, bool)
     scores[place], there[place] = word_scores, True
-    return float(model.marginals(scores.reshape(-1, CHAIN), there.reshape(-1, CHAIN))[0].sum()) if rows else 0.0
+    return float((model.marginals(scores.reshape(-1, CHAIN), there.reshape(-1, CHAIN))[0] ** 2).sum()) if rows else 0.0
 
 
 def _calibrate(model: Chain, counts: np.ndarray, truth: np.ndarray) -> None:
-    """Fit the logistic curve from a document's log expected number of toxic words to its label, never falling."""
+    """Fit the logistic curve from a document's log amount of toxic language to its label, never falling."""
     if not len(truth) or truth.min() == truth.max():
         model.slope, model.offset = 0.0, (2.0 if len(truth) and truth[0] else -2.0)
         return
@@ -192,8 +192,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 def score_toxicity(documents: DataFrame, model: Chain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, score, spans`` for every whole text.
 
-    ``score`` is between 0 and 1 and rises with the expected number of toxic
-    words.  ``spans`` lists ``start, end, text`` of the runs of words that
+    ``score`` is between 0 and 1 and rises with the number of words that are
+    likely toxic.  ``spans`` lists ``start, end, text`` of the runs of words that
     are more likely toxic than not, in characters from 0.  Null and empty
     texts get the score of a text without toxic words and no spans.  Repeated
     rows score alike, other columns are ignored and no rows give none.
@@ -233,8 +233,8 @@ def score_toxicity(documents: DataFrame, model: Chain, id_col: str = "doc_id", t
         scores[place], there[place] = np.concatenate(own), True
         chance = model.marginals(scores.reshape(-1, CHAIN), there.reshape(-1, CHAIN))[0].ravel()[place] if rows else np.zeros(0)
         row = np.repeat(np.arange(len(found)), lengths)
-        expected = np.bincount(row, chance, len(found))
-        score = 1 / (1 + np.exp(-np.clip(model.slope * np.log(1e-3 + expected) + model.offset, -30, 30)))
+        amount = np.bincount(row, chance**2, len(found))
+        score = 1 / (1 + np.exp(-np.clip(model.slope * np.log(1e-3 + amount) + model.offset, -30, 30)))
         first, marked = np.cumsum(lengths) - lengths, {}
         for k in np.flatnonzero(chance > 0.5).tolist():
             marked.setdefault(int(row[k]), set()).add(k - int(first[row[k]]))
