@@ -145,7 +145,7 @@ def fit(texts: list[str], toxic: list[bool], steps: int = 60, seed: int = 5) ->
             model.moves += speed * np.clip((known - moved) / size, -1, 1)
             model.moves -= model.moves[0, 0]
     known = {word: model.word_score(word) for word in set().union(*documents)}
-    counts = np.log(1e-3 + np.array([toxic_amount(model, [known[w] for w in d]) for d in documents]))
+    counts = np.log1p(np.array([toxic_amount(model, [known[w] for w in d]) for d in documents]))
     _calibrate(model, counts, np.array(toxic, float))
     return model
 
@@ -234,7 +234,7 @@ def score_toxicity(documents: DataFrame, model: Chain, id_col: str = "doc_id", t
         chance = model.marginals(scores.reshape(-1, CHAIN), there.reshape(-1, CHAIN))[0].ravel()[place] if rows else np.zeros(0)
         row = np.repeat(np.arange(len(found)), lengths)
         amount = np.bincount(row, chance**2, len(found))
-        score = 1 / (1 + np.exp(-np.clip(model.slope * np.log(1e-3 + amount) + model.offset, -30, 30)))
+        score = 1 / (1 + np.exp(-np.clip(model.slope * np.log1p(amount) + model.offset, -30, 30)))
         first, marked = np.cumsum(lengths) - lengths, {}
         for k in np.flatnonzero(chance > 0.5).tolist():
             marked.setdefault(int(row[k]), set()).add(k - int(first[row[k]]))
