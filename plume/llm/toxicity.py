@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that the model is fitted on at most, per label, and the longest text taken for that.
-SAMPLE_TOXIC, SAMPLE_CLEAN, SAMPLE_CHARS = 2000, 6000, 50_000
+SAMPLE_TOXIC, SAMPLE_CLEAN, SAMPLE_CHARS = 800, 2400, 30_000
 #: Hashed weights, words of one chain, and word scores kept by a worker.
 WEIGHTS, CHAIN, KNOWN_WORDS = 1 << 18, 64, 1_000_000
 #: Tokens scored at a time.
