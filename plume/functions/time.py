@@ -38,8 +38,8 @@ def utc_date(ts: Column | str) -> Column:
 
 # ISO-8601 date and time with 'T' or a space, optional seconds and
 # fraction, optional zone ('Z' or an offset).
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def parse_iso_utc(text: Column | str) -> Column:

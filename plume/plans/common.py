@@ -21,21 +21,27 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def lexicons(spark: SparkSession, data_dir: str, refresh: bool = False) -> Lexicons:
+DICTIONARIES = ["lemma_bases", "lemma_exceptions", "polarity_lexicon"]
+
+
+def _version(dictionary: DataFrame) -> frozenset:
+    """The files a table consists of now, with their sizes and times."""
+    files = dictionary.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return frozenset(tuple(f) for f in files.distinct().collect())
+
+
+def lexicons(spark: SparkSession, data_dir: str) -> Lexicons:
     """Verb forms and term weights resolved from the dictionary tables of ``data_dir``.
 
-    The dictionaries are reference data, so the resolved form is kept on
-    the session and reused by later jobs over the same folder; a new
-    session resolves them again, and ``refresh`` forces it.
+    The resolved form is kept on the session and reused by later jobs over
+    the same folder for as long as the tables' files stay the same.
     """
     cache = spark.__dict__.setdefault("_plume_lexicons", {})
-    if refresh or data_dir not in cache:
-        cache[data_dir] = Lexicons.build(
-            table(spark, data_dir, "lemma_bases"),
-            table(spark, data_dir, "lemma_exceptions"),
-            table(spark, data_dir, "polarity_lexicon"),
-        )
-    return cache[data_dir]
+    tables = [table(spark, data_dir, name) for name in DICTIONARIES]
+    version = [_version(t) for t in tables]
+    if data_dir not in cache or cache[data_dir][0] != version:
+        cache[data_dir] = version, Lexicons.build(*tables)
+    return cache[data_dir][1]
 
 
 def labelled(spark: SparkSession, data_dir: str, posts: DataFrame | None = None) -> DataFrame:

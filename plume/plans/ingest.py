@@ -73,7 +73,7 @@ def bounded_ingest(spark: SparkSession, data_dir: str, n: int = 50_000) -> DataF
 
 
 def ingest_progress(spark: SparkSession, data_dir: str, every: int = PROGRESS_EVERY) -> DataFrame:
-    """When the running post count passed each multiple of ``every``: rows_ingested, landed_minute.
+    """The running post count at each multiple of ``every`` and at the end: rows_ingested, landed_minute.
 
     Posts are counted per landing minute first; the running total is then
     taken over those minute counts, which number at most one per minute
@@ -86,7 +86,9 @@ def ingest_progress(spark: SparkSession, data_dir: str, every: int = PROGRESS_EV
     last_mark = F.floor(F.col("total") / every) * every
     crossed = running.where(last_mark >= first_mark)
     marks = F.sequence(first_mark.cast("long"), last_mark.cast("long"), F.lit(every).cast("long"))
-    return crossed.select(F.explode(marks).alias("rows_ingested"), "landed_minute")
+    now = running.agg(F.max("total").alias("rows_ingested"), F.max("landed_minute").alias("landed_minute"))
+    unmarked = now.where(F.col("rows_ingested") % every != 0)
+    return crossed.select(F.explode(marks).alias("rows_ingested"), "landed_minute").union(unmarked)
 
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +184,7 @@ def sentiment_by_rule_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def _observed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = classify_events(_lines(spark, data_dir)).where(F.col("reason").isNull())
     users = ev.select("landed_at", F.explode_outer("event.includes.users").alias("u"))
-    valid = F.col("u.id").rlike("^[0-9]+$") & F.col("u.id").try_cast("long").isNotNull()
+    valid = F.col("u.id").rlike(r"^[0-9]+\z") & F.col("u.id").try_cast("long").isNotNull()
     return users.where(valid).select(
         F.col("u.id").cast("long").alias("author_id"),
         F.col("u.username").alias("username"),

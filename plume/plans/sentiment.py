@@ -53,12 +53,14 @@ def sentiment_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_counts(labelled(spark, data_dir), "author_id")
 
 
-def _country_of_place(places: DataFrame, max_depth: int = 16) -> DataFrame:
+def _country_of_place(places: DataFrame) -> DataFrame:
     """(woeid, country_woeid): the place itself when a country, else its nearest country ancestor.
 
     Walks up ``parent_woeid`` one level per step on the place table, which
-    is small and does not grow with the posts.
+    is small and does not grow with the posts, until no place has further
+    to go.  Places that contain each other are an error.
     """
+    levels = places.count()
     p = places.select("woeid", "parent_woeid", "place_type")
     kinds = p.select(F.col("woeid").alias("a_woeid"), F.col("parent_woeid").alias("a_parent"), F.col("place_type").alias("a_type"))
     state = p.select(
@@ -66,9 +68,10 @@ def _country_of_place(places: DataFrame, max_depth: int = 16) -> DataFrame:
         F.when(F.col("place_type") == "Country", F.col("woeid")).alias("country_woeid"),
         F.when(F.col("place_type") != "Country", F.col("parent_woeid")).alias("next"),
     )
-    for _ in range(max_depth):
-        if state.where(F.col("next").isNotNull()).limit(1).count() == 0:
-            break
+    while not state.where(F.col("next").isNotNull()).isEmpty():
+        if levels < 0:
+            raise ValueError("places contain each other: parent_woeid has a cycle")
+        levels -= 1
         stepped = state.join(dictionary_side(kinds), state["next"] == kinds["a_woeid"], "left")
         state = stepped.select(
             "woeid",

@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plume.functions import patterns as P
+from plume.functions.expr import let, with_computed
 from plume.functions.text import trim_unicode_right
 from plume.functions.time import parse_iso_utc
 from plume.schema import EVENT_SCHEMA
 
-CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = EVENT_SCHEMA + f", {CORRUPT} string"
-
 REASONS = ["not_json", "no_data", "bad_id", "bad_author_id", "bad_created_at"]
 
 
@@ -31,14 +29,20 @@ def is_blank(line: Column | str) -> Column:
 
 def _valid_id(s: Column) -> Column:
     """Decimal digits that fit a signed 64-bit integer."""
-    return s.isNotNull() & s.rlike("^[0-9]+$") & s.try_cast("long").isNotNull()
+    return s.isNotNull() & s.rlike(r"^[0-9]+\z") & s.try_cast("long").isNotNull()
 
 
 def parse_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse non-blank lines; adds ``event`` (the parsed struct) and ``is_event``."""
-    parsed = F.from_json(F.col(line_col), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    out = lines.where(~is_blank(line_col)).withColumn("event", parsed)
-    return out.withColumn("is_event", F.col(f"event.{CORRUPT}").isNull() & F.col("event.data").isNotNull())
+    """Parse non-blank lines once; adds ``event`` (null unless the line is one JSON object) and ``is_event``.
+
+    The line is read as the only element of an array, so that text after
+    the object or a second object makes the whole line invalid.
+    """
+    one = F.concat(F.lit("["), F.col(line_col), F.lit("]"))
+    found = F.from_json(one, f"array<struct<{EVENT_SCHEMA}>>", {"allowSingleQuotes": "false"})
+    event = let(found, lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0))))
+    out = with_computed(lines.where(~is_blank(line_col)), "event", event)
+    return out.withColumn("is_event", F.col("event.data").isNotNull())
 
 
 def scan_events(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -48,15 +52,11 @@ def scan_events(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     return ev.select(*[F.col(c) for c in (keep or [])], "is_event", *fields)
 
 
-def reject_reason(event: Column, line: Column) -> Column:
-    """The first failed check of a parsed line, or null when it yields a post.
-
-    A line the event schema cannot parse is still a JSON object when its
-    ``data`` is not an object; only those lines are checked a second time.
-    """
+def reject_reason(event: Column) -> Column:
+    """The first failed check of a parsed line, or null when it yields a post."""
     data = event["data"]
     return (
-        F.when(event[CORRUPT].isNotNull() & F.json_object_keys(line).isNull(), "not_json")
+        F.when(event.isNull(), "not_json")
         .when(data.isNull(), "no_data")
         .when(~_valid_id(data["id"]), "bad_id")
         .when(~_valid_id(data["author_id"]), "bad_author_id")
@@ -66,7 +66,7 @@ def reject_reason(event: Column, line: Column) -> Column:
 
 def classify_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parsed non-blank lines with ``reason`` (null for good lines) and the post columns."""
-    ev = parse_events(lines, line_col).withColumn("reason", reject_reason(F.col("event"), F.col(line_col)))
+    ev = parse_events(lines, line_col).withColumn("reason", reject_reason(F.col("event")))
     data = F.col("event.data")
     good = F.col("reason").isNull()
     return ev.select(

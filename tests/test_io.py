@@ -14,7 +14,7 @@ from plume.plans.streams import csv_write_by_hour, write_posts_by_hour
 from plume.schema import POST_SCHEMA
 from plume.session import new_work_path
 from plume.sources.csv import read_posts_csv, write_posts_csv
-from plume.sources.events import event_posts, rejected_lines, scan_events
+from plume.sources.events import classify_events, event_posts, rejected_lines, scan_events
 from plume.tables import read_table
 
 T0 = dt.datetime(2026, 3, 2, 1, 2, 3, 456789)
@@ -163,3 +163,32 @@ def test_bounded_ingest_takes_first_n(spark, sf01):
     assert ingest.bounded_ingest(spark, sf01, n=100).count() == 100
     everything = ingest.bounded_ingest(spark, sf01).count()
     assert everything == ingest.ingest_events_to_csv(spark, sf01).count()
+
+
+def test_lines_must_be_one_json_object(spark):
+    """Lines made up for the test: each almost a valid event."""
+    data = '"data": {"author_id": "1", "created_at": "2026-03-02T10:00:00.000Z", "id": "7", "text": "hi"}'
+    cases = {
+        f"{{{data}}}": None,
+        f'{{{data}, "matching_rules": "odd", "includes": 3}}': None,
+        f"{{{data}}} trailing": "not_json",
+        f"{{{data}}} {{{data}}}": "not_json",
+        f"{{{data}}}, {{{data}}}": "not_json",
+        f"{{{data}}}".replace('"', "'"): "not_json",
+        f"[{{{data}}}]": "not_json",
+        '{"data": 5}': "no_data",
+        f"{{{data}}}".replace('"7"', '"7\\n"'): "bad_id",
+        f"{{{data}}}".replace("000Z", "000Z\\n"): "bad_created_at",
+    }
+    table = spark.createDataFrame([(line,) for line in cases], "line string")
+    classified = classify_events(table)
+    assert {r["line"]: r["reason"] for r in classified.collect()} == cases
+    assert {r["line"]: r["is_event"] for r in classified.collect()} == {k: v not in ("not_json", "no_data") for k, v in cases.items()}
+    assert classified._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_progress_ends_with_the_current_total(spark, sf001):
+    total = event_posts(spark.read.parquet(f"{sf001}/tweet_events.parquet")).count()
+    assert [r.rows_ingested for r in ingest.ingest_progress(spark, sf001).collect()] == [total]
+    marks = sorted(r.rows_ingested for r in ingest.ingest_progress(spark, sf001, every=100).collect())
+    assert marks == sorted({*range(100, total + 1, 100), total})
