@@ -56,7 +56,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, unique to this call, under the shared folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "plume-work", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_dir(spark), "plume-work", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -59,7 +59,7 @@ def test_write_by_hour_refuses_existing_target(spark, sf001):
     write_posts_by_hour(posts, path)
     with pytest.raises(Exception):
         write_posts_by_hour(posts, path)
-    hours = {d for d in os.listdir(path) if d.startswith("hour=")}
+    hours = {d for d in os.listdir(path.removeprefix("file:")) if d.startswith("hour=")}
     assert hours <= {f"hour={h}" for h in range(24)} | {"hour=__HIVE_DEFAULT_PARTITION__"}
 
 
