@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from plume.functions import patterns as P
 from plume.functions.text import DEFAULT_MAX_MATCHES, default_stop_words
-from plume.operators.dictionaries import InlineLookup
+from plume.operators.dictionaries import InlineLookup, inline_lookup
 
 
 def sql_string(value: str) -> str:
@@ -38,7 +38,8 @@ def lookup_sql(lookup: InlineLookup, key: str) -> str:
 def register_text_functions(spark: SparkSession, lex=None, max_matches: int = DEFAULT_MAX_MATCHES) -> list[str]:
     """Register strip_markup, clean_text, tokenize, remove_stop_words and, given lexicons, lemmatize.
 
-    Returns the registered names.
+    ``lemmatize`` holds the whole dictionary of verb forms, since a function
+    cannot join.  Returns the registered names.
     """
     strip = f"array_join(split(s, {_raw(P.NOISE)}, {max_matches + 1}), '')"
     ws = P.ASCII_WS_CLASS
@@ -50,11 +51,12 @@ def register_text_functions(spark: SparkSession, lex=None, max_matches: int = DE
         "tokenize": ("s STRING", "ARRAY<STRING>", f"regexp_extract_all(lower(s), {_raw(f'[^{ws}]+')}, 0)"),
         "remove_stop_words": ("a ARRAY<STRING>", "ARRAY<STRING>", f"filter(a, t -> NOT lower(t) IN ({stops}))"),
     }
-    if lex is not None and lex.forms_inline is not None:
+    if lex is not None:
+        forms = lex.forms_inline or inline_lookup(lex.forms, "form", "lemma", max_entries=lex.forms.count())
         bodies["lemmatize"] = (
             "a ARRAY<STRING>",
             "ARRAY<STRING>",
-            f"transform(a, t -> coalesce({lookup_sql(lex.forms_inline, 't')}, t))",
+            f"transform(a, t -> coalesce({lookup_sql(forms, 't')}, t))",
         )
     for name, (params, returns, body) in bodies.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")

@@ -103,17 +103,26 @@ def with_lemmas(df: DataFrame, tokens: str, out: str, lex: Lexicons) -> DataFram
     """Add ``out``: the lemmatized ``tokens``."""
     if lex.forms_inline is not None:
         return df.withColumn(out, lemmatize(tokens, lex.forms_inline))
-    return map_tokens_by_join(df, tokens, out, lex.forms, "form", "lemma", keep_unmatched=True)
+    return lemmatize_by_join(df, tokens, out, lex.forms)
 
 
 def with_polarity(df: DataFrame, lemmas: str, out: str, lex: Lexicons) -> DataFrame:
     """Add ``out``: the lexicon polarity of ``lemmas``."""
     if lex.weights_inline is not None:
         return df.withColumn(out, polarity(lemmas, lex.weights_inline))
+    return polarity_by_join(df, lemmas, out, lex.weights)
+
+
+def lemmatize_by_join(df: DataFrame, tokens: str, out: str, forms: DataFrame) -> DataFrame:
+    """``with_lemmas`` for a table of forms of any size."""
+    return map_tokens_by_join(df, tokens, out, forms, "form", "lemma", keep_unmatched=True)
+
+
+def polarity_by_join(df: DataFrame, lemmas: str, out: str, weights: DataFrame) -> DataFrame:
+    """``with_polarity`` for a table of weights of any size."""
     weights_col = "__plume_weights"
-    mapped = map_tokens_by_join(df, lemmas, weights_col, lex.weights, "term", "weight", keep_unmatched=False)
-    scored = _mean_of_known(F.col(weights_col))
-    return mapped.withColumn(out, scored).drop(weights_col)
+    mapped = map_tokens_by_join(df, lemmas, weights_col, weights, "term", "weight", keep_unmatched=False)
+    return mapped.withColumn(out, _mean_of_known(F.col(weights_col))).drop(weights_col)
 
 
 def map_tokens_by_join(

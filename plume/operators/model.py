@@ -10,21 +10,23 @@ estimator passes.
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.functions.text import default_stop_words, remove_stop_words, tokenize
 from plume.operators.dictionaries import inline_lookup
-from plume.operators.lexicon import Lexicons, lemmatize, polarity
+from plume.operators.lexicon import Lexicons, lemmatize, lemmatize_by_join, polarity, polarity_by_join
 from plume.operators.sentiment import drop_empty_text, drop_missing, sentiment_label
-from plume.tables import materialize
+from plume.tables import materialize, write_table
 
 DEFAULT_NUM_FEATURES = 20
 DEFAULT_SMOOTHING = 1.0
@@ -49,6 +51,42 @@ def _cached_lookup(stage: Transformer, spark: SparkSession, pairs: list, ddl: st
     return cached[1]
 
 
+class _TableWriter(DefaultParamsWriter):
+    """Saves a stage together with its dictionary table."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.isSet(self.instance.table):
+            source = self.sparkSession.read.parquet(self.instance.getOrDefault(self.instance.table))
+            source.write.parquet(os.path.join(path, "table"))
+
+
+class _TableReader(DefaultParamsReader):
+    """Loads a stage, which then reads the table saved with it."""
+
+    def load(self, path: str) -> "DictionaryStage":
+        stage = super().load(path)
+        if stage.isSet(stage.table):
+            stage._set(table=os.path.join(path, "table"))
+        return stage
+
+
+class DictionaryStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A stage that looks tokens up in a dictionary: a short one in its parameters, or any other in a table."""
+
+    table = Param(Params._dummy(), "table", "folder of a dictionary table", typeConverter=TypeConverters.toString)
+
+    def write(self) -> _TableWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> _TableReader:
+        return _TableReader(cls)
+
+    def _table(self, spark: SparkSession) -> DataFrame | None:
+        return spark.read.parquet(self.getOrDefault(self.table)) if self.isSet(self.table) else None
+
+
 class PostTextCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Drops rows without id or text, cleans the text, drops empty results, tokenizes and removes stop words.
 
@@ -73,27 +111,31 @@ class PostTextCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         return tokens.withColumn("stops_removed", remove_stop_words("tokens", self.getOrDefault(self.stopWords)))
 
 
-class DictionaryLemmatizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Maps each token through a form-to-lemma dictionary kept in the stage's parameters."""
+class DictionaryLemmatizer(DictionaryStage):
+    """Maps each token through a dictionary: ``forms`` and ``lemmas``, or a ``table`` with columns form and lemma."""
 
     forms = Param(Params._dummy(), "forms", "inflected forms", typeConverter=TypeConverters.toListString)
     lemmas = Param(Params._dummy(), "lemmas", "base form of each form", typeConverter=TypeConverters.toListString)
 
     @keyword_only
-    def __init__(self, inputCol: str = "stops_removed", outputCol: str = "lemmas", forms=None, lemmas=None):
+    def __init__(self, inputCol: str = "stops_removed", outputCol: str = "lemmas", forms=None, lemmas=None, table=None):
         super().__init__()
         self._setDefault(inputCol="stops_removed", outputCol="lemmas", forms=[], lemmas=[])
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        table = self._table(dataset.sparkSession)
+        if table is not None:
+            return lemmatize_by_join(dataset, self.getInputCol(), self.getOutputCol(), table)
         pairs = list(zip(self.getOrDefault(self.forms), self.getOrDefault(self.lemmas)))
         lookup = _cached_lookup(self, dataset.sparkSession, pairs, LEMMA_DDL)
         return dataset.withColumn(self.getOutputCol(), lemmatize(self.getInputCol(), lookup))
 
 
-class SentimentTransformer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Scores lemmas with a lexicon kept in the stage's parameters; adds polarity and the sentiment class.
+class SentimentTransformer(DictionaryStage):
+    """Scores lemmas with a lexicon; adds polarity and the sentiment class.
 
+    The lexicon is ``terms`` and ``weights``, or a ``table`` with columns term and weight.
     Raises ``ValueError`` when no input column is set.
     """
 
@@ -102,7 +144,7 @@ class SentimentTransformer(Transformer, HasInputCol, HasOutputCol, DefaultParams
     weights = Param(Params._dummy(), "weights", "weight of each term", typeConverter=TypeConverters.toListFloat)
 
     @keyword_only
-    def __init__(self, inputCol=None, outputCol: str = "sentiment", polarityCol: str = "polarity", terms=None, weights=None):
+    def __init__(self, inputCol=None, outputCol: str = "sentiment", polarityCol: str = "polarity", terms=None, weights=None, table=None):
         super().__init__()
         self._setDefault(outputCol="sentiment", polarityCol="polarity", terms=[], weights=[])
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
@@ -110,32 +152,36 @@ class SentimentTransformer(Transformer, HasInputCol, HasOutputCol, DefaultParams
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self.isSet(self.inputCol):
             raise ValueError("SentimentTransformer needs inputCol")
-        pairs = list(zip(self.getOrDefault(self.terms), self.getOrDefault(self.weights)))
-        lookup = _cached_lookup(self, dataset.sparkSession, pairs, WEIGHT_DDL)
-        pol = self.getOrDefault(self.polarityCol)
-        scored = dataset.withColumn(pol, polarity(self.getInputCol(), lookup))
+        pol, table = self.getOrDefault(self.polarityCol), self._table(dataset.sparkSession)
+        if table is not None:
+            scored = polarity_by_join(dataset, self.getInputCol(), pol, table)
+        else:
+            pairs = list(zip(self.getOrDefault(self.terms), self.getOrDefault(self.weights)))
+            lookup = _cached_lookup(self, dataset.sparkSession, pairs, WEIGHT_DDL)
+            scored = dataset.withColumn(pol, polarity(self.getInputCol(), lookup))
         return scored.withColumn(self.getOutputCol(), sentiment_label(pol))
 
 
 def text_stages(lex: Lexicons, stop_words: list[str] | None = None, num_features: int = DEFAULT_NUM_FEATURES) -> list:
     """Stages from raw posts to ``raw_features`` and the lexicon ``sentiment``.
 
-    The dictionaries travel in the stages' parameters, so a saved model is
-    self-contained; that needs them within the inline bound, which the
-    lookups already built for ``lex`` guarantee (and are reused).
+    A saved model is self-contained: short dictionaries travel in the
+    stages' parameters (and the lookups built for ``lex`` are reused), larger
+    ones in tables that are saved with the stages and joined.
     """
-    if not lex.inline:
-        raise ValueError(
-            "dictionaries beyond the inline bound cannot travel inside a saved model; "
-            "label with operators.sentiment.label_posts, which joins them"
-        )
-    forms = list(zip(lex.forms_inline.keys, lex.forms_inline.values))
-    weights = list(zip(lex.weights_inline.keys, [float(w) for w in lex.weights_inline.values]))
     cleaner = PostTextCleaner(stopWords=stop_words) if stop_words is not None else PostTextCleaner()
-    lemmatizer = DictionaryLemmatizer(forms=[f for f, _ in forms], lemmas=[v for _, v in forms])
-    scorer = SentimentTransformer(inputCol="lemmas", terms=[t for t, _ in weights], weights=[w for _, w in weights])
-    _seed_lookup(lemmatizer, forms, LEMMA_DDL, lex.forms_inline)
-    _seed_lookup(scorer, weights, WEIGHT_DDL, lex.weights_inline)
+    if lex.forms_inline is not None:
+        forms = list(zip(lex.forms_inline.keys, lex.forms_inline.values))
+        lemmatizer = DictionaryLemmatizer(forms=[f for f, _ in forms], lemmas=[v for _, v in forms])
+        _seed_lookup(lemmatizer, forms, LEMMA_DDL, lex.forms_inline)
+    else:
+        lemmatizer = DictionaryLemmatizer(table=write_table(lex.forms, "verb-forms"))
+    if lex.weights_inline is not None:
+        weights = list(zip(lex.weights_inline.keys, [float(w) for w in lex.weights_inline.values]))
+        scorer = SentimentTransformer(inputCol="lemmas", terms=[t for t, _ in weights], weights=[w for _, w in weights])
+        _seed_lookup(scorer, weights, WEIGHT_DDL, lex.weights_inline)
+    else:
+        scorer = SentimentTransformer(inputCol="lemmas", table=write_table(lex.weights, "term-weights"))
     return [cleaner, lemmatizer, HashingTF(inputCol="lemmas", outputCol="raw_features", numFeatures=num_features), scorer]
 
 
@@ -210,6 +256,11 @@ def fit_and_score(
     return PipelineModel(stages=stages + list(estimators.stages) + [decoder]), scored
 
 
+def joins_dictionaries(model: PipelineModel) -> bool:
+    """Whether a stage joins a dictionary table, which a stream can only do within a micro-batch."""
+    return any(isinstance(s, DictionaryStage) and s.isSet(s.table) for s in model.stages)
+
+
 def model_parts(model: PipelineModel) -> tuple[StringIndexerModel, NaiveBayesModel]:
     """The fitted label index and classifier of a sentiment model."""
     indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +25,8 @@ from plume.schema import POST_COLUMNS
 from plume.session import new_work_path
 from plume.tables import materialize
 
+log = logging.getLogger(__name__)
+
 
 def _raw_features(spark: SparkSession, data_dir: str, width: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     tf = HashingTF(inputCol="lemmas", outputCol="raw_features", numFeatures=width)
@@ -108,7 +112,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_by_key(drop_missing(tweets(spark, data_dir)))
 
 
-def _split_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete posts of the 10% sample, each marked 'train' or 'test'."""
     return split_by_key(drop_missing(sample_by_key(tweets(spark, data_dir))))
 
 
@@ -118,22 +123,30 @@ def _both_splits(spark: SparkSession) -> DataFrame:
 
 def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the sampled train and test parts."""
-    counts = _split_sample(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    counts = split_sample(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     return _both_splits(spark).join(counts, "split", "left").select(
         "split", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.lit(len(POST_COLUMNS)).alias("columns")
     )
 
 
 def train_and_save(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
-    """Sample, split, fit on train, save the model to ``model_path`` and report both splits.
+    """Sample and split the posts, then ``train_on_split``.
+
+    The split sample is written once to the shared work folder, so fitting,
+    counting and scoring read it instead of sampling all posts again.
+    """
+    return train_on_split(spark, data_dir, materialize(split_sample(spark, data_dir), "split-sample"), model_path)
+
+
+def train_on_split(spark: SparkSession, data_dir: str, split: DataFrame, model_path: str) -> DataFrame:
+    """Fit on the 'train' posts of ``split``, save the model to ``model_path`` and report both parts.
 
-    Returns one row per split: rows (before the empty-text filter),
-    scored_rows and accuracy against the lexicon classes.  The split sample
-    is written once to the shared work folder, so fitting, counting and
-    scoring read it instead of re-scanning and re-sampling all posts, and
-    the text stages run once over it (``fit_and_score``).
+    Returns one row per part: rows (before the empty-text filter),
+    scored_rows and accuracy against the lexicon classes; the number of
+    columns, the same for both, is logged.  The text stages run once
+    (``fit_and_score``).
     """
-    split = materialize(_split_sample(spark, data_dir), "split-sample")
+    log.info("training and test posts have %d columns", len(POST_COLUMNS))
     model, scored = fit_and_score(
         split.select("split", *POST_COLUMNS), lexicons(spark, data_dir), keep=["split"], train=F.col("split") == "train"
     )

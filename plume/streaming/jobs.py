@@ -20,12 +20,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from plume.functions.expr import with_computed
 from plume.functions.time import hour_start
 from plume.operators.lexicon import Lexicons
-from plume.operators.model import predictions
+from plume.operators.model import joins_dictionaries, predictions
 from plume.operators.sentiment import label_posts, sentiment_counts
 from plume.operators.topics import MAX_INLINE_RULES, PhraseRules, hashtag_posts, ranked, rule_table, with_matched_rules
 from plume.schema import POST_COLUMNS
 from plume.sources.events import classify_events
-from plume.streaming.runner import StreamPaths
+from plume.streaming.runner import StreamPaths, run_available
 
 BATCH = "batch"
 
@@ -45,8 +45,8 @@ def read_batch_folders(spark: SparkSession, path: str, schema: str) -> DataFrame
 def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of the newest batch folder: the current state of a complete-mode result."""
     df = spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
-    newest = df.agg(F.max(BATCH).alias("m"))
-    return df.join(newest, F.col(BATCH) == F.col("m")).drop(BATCH, "m")
+    newest = df.agg(F.max(BATCH)).first()[0]
+    return df.where(F.col(BATCH) == newest).drop(BATCH)
 
 
 class IngestProgress:
@@ -68,31 +68,49 @@ class IngestProgress:
             log.info("ingested %d posts", mark)
 
 
+class LimitReached(Exception):
+    """Ends an ingest whose limit left no room for all posts of a micro-batch."""
+
+
 def ingest_events(lines: DataFrame, paths: StreamPaths, progress: IngestProgress | None = None, limit: int | None = None) -> DataStreamWriter:
     """Landed lines to a durable post table (``posts``) and a quarantine table (``quarantine``).
 
-    With ``limit``, posts beyond the first ``limit`` (in arrival order:
-    landed_at, id, text) are not written; the caller stops the query once
-    ``progress.total`` reaches the limit.
+    With ``limit``, the post table never holds more than ``limit`` posts,
+    restarts included.  Of the micro-batch that reaches it only the first
+    posts in arrival order (landed_at, id, text) are written.  The batch then
+    fails with ``LimitReached`` and stays uncommitted, so a later run with a
+    higher limit reads its lines again and replaces what it wrote.
     """
 
+    def stored_before(spark: SparkSession, batch_id: int) -> int:
+        if batch_id == 0:
+            return 0
+        stored = spark.read.schema(f"tweet_id long, {BATCH} long").parquet(paths.table("posts"))
+        return stored.where(F.col(BATCH) < batch_id).count()
+
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_events(batch).persist()
         try:
             posts = classified.where(F.col("reason").isNull())
-            if limit is not None and progress is not None:
-                room = max(limit - progress.total, 0)
+            full = False
+            if limit is not None:
+                room = max(limit - stored_before(batch.sparkSession, batch_id), 0)
+                full = posts.count() > room
                 order = [F.col("landed_at").asc_nulls_first(), F.col("tweet_id").asc_nulls_first(), F.col("tweet_text").asc_nulls_first()]
-                posts = posts.orderBy(*order).limit(room)
+                posts = posts.orderBy(*order).limit(room) if full else posts
             observed = Observation(f"ingest-{batch_id}")
             posts = posts.select(*POST_COLUMNS).observe(observed, F.count(F.lit(1)).alias("rows"))
             write_batch_folder(posts, paths.table("posts"), batch_id)
+            rows = observed.get["rows"]
+            log.info("ingest batch %d: %d posts", batch_id, rows)
             if progress is not None:
-                progress.add(observed.get["rows"])
+                progress.add(rows)
             rejects = classified.where(F.col("reason").isNotNull()).select("landed_at", "line", "reason")
             write_batch_folder(rejects, paths.table("quarantine"), batch_id)
         finally:
             classified.unpersist()
+        if full:
+            raise LimitReached(f"{limit} posts are stored")
 
     return lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint).queryName(
         "ingest_events"
@@ -148,16 +166,36 @@ def _complete_snapshots(result: DataFrame, paths: StreamPaths, name: str, finish
     )
 
 
+def _labelled(posts: DataFrame, lex: Lexicons, paths: StreamPaths) -> DataFrame:
+    """A stream of posts with their time, polarity and sentiment.
+
+    Dictionaries too large for the plan are joined to each micro-batch.
+    The posts that are there now are labelled into a table that way first,
+    and the stream reads that table; a restart labels what has come since.
+    """
+    columns = ["tweet_created_at", "polarity", "sentiment"]
+    if lex.inline:
+        return label_posts(posts, lex)
+    stage = StreamPaths(os.path.join(paths.root, "labelling"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(label_posts(batch, lex).select(*columns), stage.table(), batch_id)
+
+    run_available(posts.writeStream.foreachBatch(write).option("checkpointLocation", stage.checkpoint).queryName("labelling"))
+    schema = f"tweet_created_at timestamp, polarity double, sentiment string, {BATCH} long"
+    return posts.sparkSession.readStream.schema(schema).parquet(stage.table()).drop(BATCH)
+
+
 def hourly_sentiment(posts: DataFrame, lex: Lexicons, paths: StreamPaths) -> DataStreamWriter:
     """Running sentiment counts per creation hour, late posts included (state per hour)."""
-    labelled = label_posts(posts, lex).where(F.col("tweet_created_at").isNotNull())
+    labelled = _labelled(posts, lex, paths).where(F.col("tweet_created_at").isNotNull())
     counts = sentiment_counts(labelled.withColumn("window_start", hour_start("tweet_created_at")), "window_start")
     return _complete_snapshots(counts, paths, "hourly_sentiment")
 
 
 def watermarked_counts(posts: DataFrame, lex: Lexicons, paths: StreamPaths, lateness: str = "2 hours") -> DataStreamWriter:
     """Hourly sentiment counts emitted once per hour after ``lateness``; later posts are dropped."""
-    labelled = label_posts(posts, lex).withWatermark("tweet_created_at", lateness)
+    labelled = _labelled(posts, lex, paths).withWatermark("tweet_created_at", lateness)
     counts = sentiment_counts(labelled, F.window("tweet_created_at", "1 hour"))
     out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*").drop("window")
     return _file_sink(out, paths, "watermarked_counts")
@@ -170,8 +208,18 @@ def trending_topics(posts: DataFrame, paths: StreamPaths, k: int = 50) -> DataSt
 
 
 def score_posts(posts: DataFrame, model: PipelineModel, paths: StreamPaths, name: str = "scored_posts") -> DataStreamWriter:
-    """Arriving raw posts scored by a fitted sentiment model into a Parquet sink table."""
-    return _file_sink(predictions(model, posts, keep=["tweet_id", "hour"]), paths, name)
+    """Arriving raw posts scored by a fitted sentiment model into a Parquet table.
+
+    A model that joins its dictionaries scores each micro-batch by itself.
+    """
+    keep = ["tweet_id", "hour"]
+    if not joins_dictionaries(model):
+        return _file_sink(predictions(model, posts, keep), paths, name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(predictions(model, batch, keep), paths.table(), batch_id)
+
+    return posts.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint).queryName(name)
 
 
 def score_posts_to_memory(posts: DataFrame, model: PipelineModel, name: str, every: str | None = "5 seconds") -> DataStreamWriter:

@@ -27,6 +27,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def write_table(df: DataFrame, name: str) -> str:
+    """Write ``df`` as Parquet to a new folder under the shared work folder and return its path."""
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared work folder and read it back.
 
@@ -34,6 +41,4 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     executor costs a re-read of its files rather than a recomputation of
     everything upstream.
     """
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_table(df, name))

@@ -75,6 +75,41 @@ def test_bounded_stream_stops_at_n(spark, sf001):
     assert bag(out) == bag(ingest.bounded_ingest(spark, sf001, n=100))
 
 
+def test_limit_holds_across_runs_and_can_be_raised(spark, sf001):
+    folder = new_work_path(spark, "t-landed")
+    read_table(spark, sf001, "tweet_events").repartition(6).write.parquet(folder + "/tweet_events.parquet")
+    paths = StreamPaths.fresh(spark, "t-bounded-again")
+    for n in [30, 30, 45]:
+        assert streams.bounded_event_stream(spark, folder, paths, n=n).count() == n
+    everything = bag(streams.bounded_event_stream(spark, folder, paths, n=10**9))
+    assert everything == bag(ingest.ingest_events_to_csv(spark, sf001))
+
+
+def test_streams_continue_with_new_files(spark, sf001):
+    configure_streaming(spark)
+    lex = lexicons(spark, sf001)
+    source, hourly, trending, deduped = (new_work_path(spark, f"t-{name}") for name in ["growing", "hourly", "trending", "deduped"])
+    stored = read_table(spark, sf001, "tweets")
+    for part in range(2):
+        stored.where(F.pmod(F.xxhash64("tweet_text"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(source)
+        run_available(jobs.hourly_sentiment(post_stream(spark, source), lex, StreamPaths(hourly)))
+        run_available(jobs.trending_topics(post_stream(spark, source), StreamPaths(trending)))
+        run_available(jobs.dedupe(post_stream(spark, source), StreamPaths(deduped)))
+    counts = "window_start timestamp, posts bigint, positive bigint, neutral bigint, negative bigint"
+    assert bag(jobs.read_latest_batch(spark, hourly + "/output", counts)) == bag(
+        sentiment.hourly_sentiment_series(spark, sf001), ["window_start", "posts", "positive", "neutral", "negative"]
+    )
+    ranking = jobs.read_latest_batch(spark, trending + "/output", "rank int, hashtag string, posts bigint")
+    assert bag(ranking) == bag(topics.trending_topics(spark, sf001))
+    assert bag(spark.read.parquet(deduped + "/output"), ["tweet_id"]) == bag(posts.dedupe_posts(spark, sf001), ["tweet_id"])
+
+
+def test_scoring_stream_resumes(spark, sf001):
+    root = new_work_path(spark, "t-score-again")
+    first = bag(streams.score_held_out_stream(spark, sf001, root), ["tweet_id", "prediction"])
+    assert bag(streams.score_held_out_stream(spark, sf001, root), ["tweet_id", "prediction"]) == first
+
+
 def test_ingest_progress_marks():
     progress = jobs.IngestProgress(every=5)
     for rows in [3, 4, 0, 9]:
