@@ -105,6 +105,7 @@ def repeated_lines(
     found = found.withColumn("size", F.col("end") - F.col("start")).withColumn("at", F.struct(*ROW, "start"))
     found = materialize(found, "placed-runs")
     origin = found.groupBy(*interval).agg(F.min("at").alias("origin"), F.count("*").alias("n")).where("n > 1")
+    origin = materialize(origin, "first-runs")  # read apart, so that the join can split a run found in very many documents
     copies = found.join(origin, interval).where(F.col("at") > F.col("origin"))
     gone = copies.select(*ROW, F.explode(F.sequence("start", F.col("end") - 1)).alias("line")).distinct()
     return gone.groupBy(*ROW).agg(F.collect_list("line").alias("lines"))
