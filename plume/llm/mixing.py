@@ -9,7 +9,7 @@ from plume.llm.text import WORD
 from plume.tables import materialize
 
 #: Documents of a source whose order one task works out.
-CELL_DOCUMENTS = 20_000
+CELL_DOCUMENTS = 2_000
 
 
 def repeating_weights(documents: DataFrame, weights: list[float], source_col: str = "source") -> DataFrame:
