@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plume.functions.time import hour_start
@@ -17,6 +17,7 @@ from plume.session import new_work_path
 from plume.sources.csv import read_posts_csv, write_posts_csv
 from plume.sources.events import classify_events, event_posts, rejected_lines, scan_events
 from plume.sources.versioned import VersionedTable
+from plume.streaming.jobs import IngestProgress
 from plume.tables import spread
 
 PROGRESS_EVERY = 5_000
@@ -39,9 +40,14 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def export_events_csv(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write the posts of the good lines as headered CSV at ``path`` and read them back."""
-    posts = event_posts(_lines(spark, data_dir))
+    """Write the posts of the good lines as headered CSV at ``path`` and read them back.
+
+    The running count is logged for every 5,000 posts once they are written.
+    """
+    written = Observation("exported-posts")
+    posts = event_posts(_lines(spark, data_dir)).observe(written, F.count(F.lit(1)).alias("rows"))
     write_posts_csv(posts, path)
+    IngestProgress(PROGRESS_EVERY).add(written.get["rows"])
     return read_posts_csv(spark, path)
 
 

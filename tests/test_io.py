@@ -192,3 +192,10 @@ def test_progress_ends_with_the_current_total(spark, sf001):
     assert [r.rows_ingested for r in ingest.ingest_progress(spark, sf001).collect()] == [total]
     marks = sorted(r.rows_ingested for r in ingest.ingest_progress(spark, sf001, every=100).collect())
     assert marks == sorted({*range(100, total + 1, 100), total})
+
+
+def test_export_reports_the_running_count(spark, sf001, caplog, monkeypatch):
+    monkeypatch.setattr(ingest, "PROGRESS_EVERY", 50)
+    with caplog.at_level("INFO"):
+        posts = ingest.ingest_events_to_csv(spark, sf001).count()
+    assert [r.args[0] for r in caplog.records if r.msg == "ingested %d posts"] == list(range(50, posts + 1, 50))
