@@ -17,6 +17,9 @@ from plume.sources.trends import latest_trends, trend_rows
 
 DEFAULT_RULES_AT = datetime(2026, 3, 5, 12, 0, 0, tzinfo=timezone.utc)
 
+#: Hashtags that a frequent-items sketch keeps counts of, and those it reports.
+SKETCH_TRACKED, SKETCH_REPORTED = 100_000, 10_000
+
 
 def trending_topics(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` hashtags used by the most posts: rank, hashtag, posts."""
@@ -57,17 +60,17 @@ def approx_distinct_authors_by_topic(spark: SparkSession, data_dir: str, rsd: fl
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str, support: float = 0.0075) -> DataFrame:
-    """Heavy-hitter hashtags: those used by at least ``support`` of all posts, with their post counts.
+    """Heavy-hitter hashtags: those used by about ``support`` of all posts or more, with estimated post counts.
 
-    Counts are aggregated per partition before the shuffle, so each task
-    holds one entry per distinct tag it saw and spills when that exceeds
-    memory; the threshold sits between the must-report and must-not-report
-    shares.
+    A frequent-items sketch of fixed size counts them, whatever the number
+    of distinct hashtags.  An estimate is off by at most a few hundred
+    thousandths of all hashtag uses.
     """
     posts = tweets(spark, data_dir)
     n = posts.count()
-    counts = hashtag_posts(posts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts_estimate"))
-    return counts.where(F.col("posts_estimate") >= F.lit(n * support)).select("hashtag", "posts_estimate")
+    top = hashtag_posts(posts).agg(F.expr(f"approx_top_k(hashtag, {SKETCH_REPORTED}, {SKETCH_TRACKED})").alias("top"))
+    found = top.select(F.inline("top").alias("hashtag", "posts_estimate"))
+    return found.where(F.col("posts_estimate") >= F.lit(n * support))
 
 
 def top_mentioned_users(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
