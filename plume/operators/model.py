@@ -11,9 +11,12 @@ estimator passes.
 from __future__ import annotations
 
 import os
+from collections import Counter
+from functools import reduce
 
+import numpy as np
 from pyspark import StorageLevel, keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -256,6 +259,98 @@ def fit_and_score(
     return PipelineModel(stages=stages + list(estimators.stages) + [decoder]), scored
 
 
+def prepared_posts(posts: DataFrame, lex: Lexicons, keep: list[str], num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """Every usable post's ``keep`` columns, hashed term counts and lexicon class, written once for several fits."""
+    prepared = PipelineModel(stages=text_stages(lex, num_features=num_features)).transform(posts)
+    return materialize(prepared.select(*keep, "raw_features", "sentiment"), "prepared-posts")
+
+
+def compare_classifiers(prepared: DataFrame, train: Column, by: str, classifiers: dict[str, Estimator]) -> DataFrame:
+    """Fit each classifier on the ``train`` rows and score all rows: model, ``by``, rows, accuracy, log_loss.
+
+    All share the document frequencies and the label index of the
+    ``train`` rows.  A class that those lack has probability 0; the log
+    loss takes at least 1e-15.
+    """
+    fit_rows = prepared.where(train)
+    shared = Pipeline(
+        stages=[
+            IDF(inputCol="raw_features", outputCol="features", minDocFreq=0),
+            StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="frequencyDesc", handleInvalid="keep"),
+        ]
+    ).fit(fit_rows)
+    labels = F.array(*[F.lit(name) for name in shared.stages[1].labels])
+    # Class metadata would count the place that the index keeps for unseen classes.
+    rows = materialize(shared.transform(prepared).withColumn("label", F.col("label") + F.lit(0.0)), "class-features")
+    reports = []
+    for name, classifier in classifiers.items():
+        scored = classifier.fit(rows.where(train)).transform(rows)
+        place = F.array_position(labels, F.col("sentiment")).cast("int")
+        given = F.when(place > 0, F.get(vector_to_array("probability"), place - 1)).otherwise(0.0)
+        report = scored.groupBy(by).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+            F.avg(-F.log(F.greatest(given, F.lit(1e-15)))).alias("log_loss"),
+        )
+        reports.append(report.select(F.lit(name).alias("model"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def daily_class_statistics(prepared: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """Per day and class: rows, and for each bucket the summed term counts (tf) and rows that hold it (df)."""
+    counts = vector_to_array("raw_features")
+    rows = prepared.select("day", "sentiment", counts.alias("tf"))
+    buckets = [F.get("tf", F.lit(j)) for j in range(num_features)]
+    return rows.groupBy("day", "sentiment").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array(*[F.sum(b) for b in buckets]).alias("tf"),
+        F.array(*[F.count_if(b > 0).cast("double") for b in buckets]).alias("df"),
+    )
+
+
+def models_of_earlier_days(statistics: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> DataFrame:
+    """For each day after the first, the Naive Bayes model fitted on all days before it.
+
+    The model's parameters follow from sums over its rows, so running
+    totals of the daily ones give every day's model without fitting any
+    anew.  Returns day, train_rows and classes by label, each with its
+    name, log prior and a weight per bucket for plain term counts.
+    """
+    by_day: dict = {}
+    for r in statistics.collect():
+        by_day.setdefault(r["day"], []).append(r)
+    rows, tf, df, models = Counter(), {}, 0.0, []
+    for day in sorted(by_day):
+        if rows:
+            n = sum(rows.values())
+            idf = np.log((n + 1.0) / (df + 1.0))
+            classes = []
+            for name in sorted(rows, key=lambda c: (-rows[c], c)):
+                mass = tf[name] * idf
+                theta = np.log(mass + smoothing) - np.log(mass.sum() + smoothing * len(mass))
+                prior = np.log(rows[name] + smoothing) - np.log(n + smoothing * len(rows))
+                classes.append((name, float(prior), (theta * idf).tolist()))
+            models.append((day, n, classes))
+        for r in by_day[day]:
+            name = r["sentiment"]
+            rows[name] += r["rows"]
+            tf[name] = tf.get(name, 0.0) + np.array(r["tf"])
+            df = df + np.array(r["df"])
+    schema = "day date, train_rows long, classes array<struct<name: string, prior: double, weights: array<double>>>"
+    return statistics.sparkSession.createDataFrame(models, schema)
+
+
+def most_probable_class(counts: Column, classes: Column) -> Column:
+    """The name of the class with the highest score for an array of term counts; ties go to the smaller label."""
+
+    def score(c: Column, label: Column) -> Column:
+        products = F.zip_with(counts, c["weights"], lambda n, w: n * w)
+        total = F.aggregate(products, c["prior"], lambda a, b: a + b)
+        return F.struct((-total).alias("loss"), label.alias("label"), c["name"].alias("name"))
+
+    return F.array_min(F.transform(classes, score))["name"]
+
+
 def joins_dictionaries(model: PipelineModel) -> bool:
     """Whether a stage joins a dictionary table, which a stream can only do within a micro-batch."""
     return any(isinstance(s, DictionaryStage) and s.isSet(s.table) for s in model.stages)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plume.functions.time import hour_start
 from plume.operators.dictionaries import inline_lookup
 from plume.operators.lexicon import dictionary_side
-from plume.operators.posts import latest_profiles, merge_profiles, profile_updates
+from plume.operators.posts import dedupe_posts, latest_profiles, merge_profiles, profile_updates
 from plume.operators.sentiment import label_posts
 from plume.operators.topics import split_rule_value, with_matched_rules
 from plume.plans.common import lexicons, table
@@ -18,7 +18,7 @@ from plume.sources.csv import read_posts_csv, write_posts_csv
 from plume.sources.events import classify_events, event_posts, rejected_lines, scan_events
 from plume.sources.versioned import VersionedTable
 from plume.streaming.jobs import IngestProgress
-from plume.tables import spread
+from plume.tables import materialize, spread
 
 PROGRESS_EVERY = 5_000
 
@@ -63,19 +63,27 @@ def _landing_minute(ts: str = "landed_at"):
 def bounded_ingest(spark: SparkSession, data_dir: str, n: int = 50_000) -> DataFrame:
     """The first ``n`` posts in arrival order (landed_at, then id, then text, nulls first).
 
-    Posts are first counted per landing minute; the minute in which the
-    running count reaches ``n`` bounds the rows that can be among the
-    first ``n``, so the final ordering sees about ``n`` rows rather than
-    ``n`` rows from every input partition.
+    Lines are parsed a stretch of landing minutes at a time until ``n``
+    posts are written, and later lines never are.  The first stretch would
+    do if every line were a post; any further one at least doubles what has
+    been read.  The running count is logged for every 5,000 posts.
     """
-    posts = event_posts(_lines(spark, data_dir), keep=["landed_at"]).withColumn("minute", _landing_minute())
-    per_minute = posts.groupBy("minute").agg(F.count(F.lit(1)).alias("c"))
-    running = per_minute.withColumn("total", F.sum("c").over(Window.orderBy(F.col("minute").asc_nulls_first())))
-    cutoff = running.where(F.col("total") >= n).agg(F.min(F.unix_micros("minute"))).first()[0]
-    if cutoff is not None:
-        posts = posts.where(F.col("minute").isNull() | (F.unix_micros("minute") <= F.lit(cutoff)))
+    minute = F.coalesce(F.unix_micros(_landing_minute()), F.lit(-(2**63)))
+    lines = _lines(spark, data_dir).withColumn("minute", minute)
+    per_minute = lines.groupBy("minute").agg(F.count(F.lit(1)).alias("c"))
+    totals = materialize(per_minute.select("minute", F.sum("c").over(Window.orderBy("minute")).alias("total")), "landing-minutes")
     order = [F.col("landed_at").asc_nulls_first(), F.col("tweet_id").asc_nulls_first(), F.col("tweet_text").asc_nulls_first()]
-    return posts.orderBy(*order).limit(n).select(*POST_COLUMNS)
+    progress, out, parts, read = IngestProgress(PROGRESS_EVERY), new_work_path(spark, "bounded-ingest"), [], 0
+    while True:
+        room = n - progress.total
+        last = totals.where(F.col("total") >= read + max(room, read)).orderBy("total").first()
+        stretch = lines if last is None else lines.where(F.col("minute") <= last["minute"])
+        parts.append(f"{out}/part-{len(parts)}")
+        event_posts(stretch, keep=["landed_at"]).orderBy(*order).limit(room).select(*POST_COLUMNS).write.parquet(parts[-1])
+        progress.add(spark.read.parquet(parts[-1]).count())
+        if last is None or progress.total >= n:
+            return spark.read.parquet(*parts)
+        read, lines = last["total"], lines.where(F.col("minute") > last["minute"])
 
 
 def ingest_progress(spark: SparkSession, data_dir: str, every: int = PROGRESS_EVERY) -> DataFrame:
@@ -203,18 +211,38 @@ def merge_author_table(spark: SparkSession, data_dir: str, path: str) -> DataFra
     """Merge observed handles into the author table stored at ``path`` and return the merged table.
 
     The table is created from the latest profile snapshots when ``path``
-    holds none.  Each merge writes a new numbered version beside the old
-    ones and readers take the newest, so a merge that fails leaves the
-    table as it was.  Merging the same events again yields the same rows.
+    holds none.  Readers see a merge once it is complete, so one that fails
+    leaves the table as it was.  Merging the same events again yields the
+    same rows.
     """
     store = VersionedTable(spark, path)
     state = store.read()
     if state is None:
         state = latest_profiles(table(spark, data_dir, "authors"))
     merged = merge_profiles(state, profile_updates(_observed_users(spark, data_dir)))
-    return store.write(merged)
+    return store.replace(merged)
 
 
 def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author profiles with the newest handles seen in stream events merged in."""
     return merge_author_table(spark, data_dir, new_work_path(spark, "authors"))
+
+
+def merge_post_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Add the landed posts whose id is new to the post table stored at ``path`` and return the table.
+
+    The table starts from the stored posts when ``path`` holds none.  A post
+    that is there never changes, so a merge writes the new ones alone;
+    merging the same lines again adds none.
+    """
+    store = VersionedTable(spark, path)
+    stored = store.read()
+    if stored is None:
+        stored = store.replace(dedupe_posts(table(spark, data_dir, "tweets")).withColumn("source", F.lit("stored")))
+    landed = dedupe_posts(event_posts(_lines(spark, data_dir))).withColumn("source", F.lit("landed"))
+    return store.append(landed.join(stored.select("tweet_id"), "tweet_id", "left_anti"))
+
+
+def merge_collected_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored posts and every newly landed one, each post id once, with its source."""
+    return merge_post_table(spark, data_dir, new_work_path(spark, "posts"))

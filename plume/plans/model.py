@@ -5,18 +5,26 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plume.functions.sql import register_text_functions
+from plume.functions.time import utc_date
 from plume.operators.model import (
     DEFAULT_NUM_FEATURES,
+    DEFAULT_SMOOTHING,
     class_parameters,
+    compare_classifiers,
+    daily_class_statistics,
     fit_and_score,
     fit_sentiment_model,
+    models_of_earlier_days,
+    most_probable_class,
     predictions,
+    prepared_posts,
 )
 from plume.operators.sampling import sample_by_key, split_by_key
 from plume.operators.sentiment import drop_missing
@@ -40,7 +48,7 @@ def hashing_tf(spark: SparkSession, data_dir: str, width: int = DEFAULT_NUM_FEAT
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF features with document frequencies fitted over all usable posts."""
-    raw = _raw_features(spark, data_dir)
+    raw = materialize(_raw_features(spark, data_dir).select("tweet_id", "raw_features"), "term-counts")
     model = IDF(inputCol="raw_features", outputCol="features", minDocFreq=0).fit(raw)
     return model.transform(raw).select("tweet_id", vector_to_array("features").alias("features"))
 
@@ -170,6 +178,44 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_save(spark, data_dir, new_work_path(spark, "sentiment-model"))
 
 
+def compare_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes beside logistic regression on the same features, labels and 70/30 split."""
+    posts = prepared_posts(train_test_split(spark, data_dir), lexicons(spark, data_dir), keep=["split"])
+    classifiers = {
+        "naive_bayes": NaiveBayes(smoothing=DEFAULT_SMOOTHING, modelType="multinomial"),
+        "logistic_regression": LogisticRegression(
+            family="multinomial", regParam=0.01, elasticNetParam=0.0, standardization=False, maxIter=300, tol=1e-9
+        ),
+    }
+    found = compare_classifiers(posts, F.col("split") == "train", "split", classifiers)
+    every = _both_splits(spark).select(F.explode(F.array(*[F.lit(m) for m in classifiers])).alias("model"), "split")
+    return every.join(found, ["model", "split"], "left").select(
+        "model", "split", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "accuracy", "log_loss"
+    )
+
+
+def backtest_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's posts scored by the model of all earlier days, beside always guessing their commonest class.
+
+    The models are one short row per day, so they are broadcast.
+    """
+    posts = tweets(spark, data_dir).where(F.col("tweet_created_at").isNotNull()).withColumn("day", utc_date("tweet_created_at"))
+    rows = prepared_posts(posts, lexicons(spark, data_dir), keep=["day"])
+    models = models_of_earlier_days(daily_class_statistics(rows))
+    scored = rows.join(F.broadcast(models), "day").select(
+        "day",
+        "train_rows",
+        "sentiment",
+        most_probable_class(vector_to_array("raw_features"), F.col("classes")).alias("predicted"),
+        F.get("classes", F.lit(0))["name"].alias("majority"),
+    )
+    return scored.groupBy("day", "train_rows").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("predicted") == F.col("sentiment")).cast("double")).alias("accuracy"),
+        F.avg((F.col("majority") == F.col("sentiment")).cast("double")).alias("majority_accuracy"),
+    )
+
+
 def bucket_collisions(spark: SparkSession, data_dir: str, width: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """Distinct corpus lemmas grouped by their hashed feature bucket."""
     vocab = labelled(spark, data_dir).select(F.explode("lemmas").alias("lemma")).distinct()

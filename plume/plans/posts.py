@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plume.operators.posts import author_signals, dedupe_posts as dedupe, duplicate_deliveries, latest_profiles
+from plume.operators.posts import (
+    author_signals,
+    dedupe_posts as dedupe,
+    duplicate_deliveries,
+    influence,
+    latest_profiles,
+    retweet_edges,
+)
 from plume.plans.common import table, tweets
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
@@ -31,6 +38,11 @@ def author_text_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return author_signals(tweets(spark, data_dir))
 
 
+def retweet_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors by how widely they are retweeted; retweets by influential authors weigh more."""
+    return influence(retweet_edges(tweets(spark, data_dir), table(spark, data_dir, "authors")))
+
+
 def approx_text_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of text length in code points (rank error about 1/``accuracy``)."""
     lengths = tweets(spark, data_dir).where(F.col("tweet_text").isNotNull()).select(F.char_length("tweet_text").alias("n"))

@@ -18,6 +18,7 @@ from plume.operators.sentiment import class_tally, sentiment_counts
 from plume.operators.topics import ranked, top_k_per_group
 from plume.plans.common import labelled, lexicons, table, tweets
 from plume.schema import SENTIMENT_CLASSES
+from plume.tables import materialize
 
 
 def label_posts_by_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +131,12 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         rows = map_tokens_by_join(rows, "lemmas", "weights", lex.weights, "term", "weight", keep_unmatched=False)
         matched = F.exists("weights", lambda w: w.isNotNull())
+    rows = materialize(rows.select("lemmas", matched.alias("matched")), "matched-posts")
     lemmas = rows.select(F.explode("lemmas").alias("lemma")).distinct().join(_known_terms(spark, data_dir), "lemma", "left")
     vocab = lemmas.agg(
         F.count(F.lit(1)).alias("distinct_lemmas"), F.count_if(F.col("known").isNotNull()).cast("long").alias("distinct_matched")
     ).first()
-    posts = rows.agg(F.count(F.lit(1)).alias("posts"), F.count_if(matched).cast("long").alias("matched_posts"))
+    posts = rows.agg(F.count(F.lit(1)).alias("posts"), F.count_if("matched").cast("long").alias("matched_posts"))
     return posts.select(
         "posts",
         "matched_posts",
@@ -174,7 +176,7 @@ def sampled_sentiment_shares(spark: SparkSession, data_dir: str, fraction: float
 
 def approx_distinct_lemmas(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated vocabulary size (HyperLogLog++, about 1% error) and the exact post count."""
-    rows = labelled(spark, data_dir)
+    rows = materialize(labelled(spark, data_dir).select("lemmas"), "lemmas")
     estimate = rows.select(F.explode("lemmas").alias("lemma")).agg(F.approx_count_distinct("lemma", rsd)).first()[0]
     return rows.agg(F.lit(float(estimate)).alias("lemmas_estimate"), F.count(F.lit(1)).alias("posts"))
 

@@ -14,8 +14,10 @@ from plume.operators.topics import active_at, hashtag_posts, top_mentioned, tren
 from plume.plans.common import table, tweets
 from plume.plans.ingest import stream_rule_terms
 from plume.sources.trends import latest_trends, trend_rows
+from plume.tables import materialize
 
 DEFAULT_RULES_AT = datetime(2026, 3, 5, 12, 0, 0, tzinfo=timezone.utc)
+DEFAULT_INSTALL_AT = datetime(2026, 3, 9, tzinfo=timezone.utc)
 
 #: Hashtags that a frequent-items sketch keeps counts of, and those it reports.
 SKETCH_TRACKED, SKETCH_REPORTED = 100_000, 10_000
@@ -110,6 +112,37 @@ def refresh_topic_rules(spark: SparkSession, data_dir: str, woeid: int = 1, n: i
     return latest_trends(table(spark, data_dir, "trend_payloads"), woeid, n).select("rank", "name", "value")
 
 
+def install_topic_rules(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_INSTALL_AT) -> DataFrame:
+    """Replace the rules in force at ``t`` by the newest trends and write the whole history as a new rule table.
+
+    Rules in force end at ``t``, others stay, and the first trends fetched
+    by then are added under new ids.  ``change`` says which: ended, kept or
+    added.  An empty trend list leaves no rule in force.
+    """
+    rules = table(spark, data_dir, "stream_rules")
+    at = F.lit(t)
+    ends = F.coalesce(active_at("created_at", "deleted_at", at), F.lit(False))
+    old = rules.select(
+        "rule_id",
+        "value",
+        "tag",
+        "created_at",
+        F.when(ends, at).otherwise(F.col("deleted_at")).alias("deleted_at"),
+        F.when(ends, "ended").otherwise("kept").alias("change"),
+    )
+    last_id = rules.agg(F.max("rule_id")).first()[0] or 0
+    trends = latest_trends(table(spark, data_dir, "trend_payloads").where(F.col("fetched_at") <= at))
+    added = trends.select(
+        (F.lit(last_id) + F.col("rank")).cast("long").alias("rule_id"),
+        "value",
+        F.lit(None).cast("string").alias("tag"),
+        at.alias("created_at"),
+        F.lit(None).cast("timestamp").alias("deleted_at"),
+        F.lit("added").alias("change"),
+    )
+    return materialize(old.union(added), "stream-rules")
+
+
 def topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts matching a term of the newest rule set, with the number of distinct terms matched."""
     rules = latest_trends(table(spark, data_dir, "trend_payloads")).withColumn("term", F.col("name"))
