@@ -209,21 +209,21 @@ class PhraseRules:
         return F.when(text.isNotNull(), F.array_distinct(F.transform(hits, lambda i: F.element_at(ids, i + 1))))
 
 
-def with_matched_rules(
+def with_rule_ids(
     posts: DataFrame,
     rules: DataFrame,
     text_col: str = "tweet_text",
     at_col: str | None = None,
-    out: str = "matched_rules",
+    out: str = "rule_ids",
     max_inline_rules: int = MAX_INLINE_RULES,
     **rule_cols,
 ) -> DataFrame:
-    """Keep posts whose text contains a rule term (in force at ``at_col``), adding ``out``: distinct rules matched.
+    """Keep posts whose text contains a rule term (in force at ``at_col``), adding ``out``: the distinct ids matched.
 
     A rule table within ``max_inline_rules`` is matched inside each row
     (no shuffle; also used on streams).  A larger one is matched by
-    joining every post's candidate phrases to the rule terms and counting
-    distinct rules per post, which needs a row key and two shuffles but no
+    joining every post's candidate phrases to the rule terms and gathering
+    the rules of each post, which needs a row key and two shuffles but no
     bound on the rules.  The keyed posts are written once, so both uses of
     the key see the same rows even if a task is recomputed.
     """
@@ -232,8 +232,7 @@ def with_matched_rules(
     at = F.col(at_col) if timed else None
     if table.limit(max_inline_rules + 1).count() <= max_inline_rules:
         phrases = PhraseRules.from_table(rules, max_rules=max_inline_rules, **rule_cols)
-        matched = F.size(phrases.matched_ids(text_col, at)).cast("int")
-        return with_computed(posts, out, matched).where(F.col(out) > 0)
+        return with_computed(posts, out, phrases.matched_ids(text_col, at)).where(F.size(out) > 0)
     words = F.regexp_extract_all("term", F.lit(f"[^{P.UNICODE_WS_CLASS}]+"), 0)
     max_words = table.agg(F.max(F.size(words))).first()[0] or 1
     keyed = materialize(posts.withColumn("__row", F.monotonically_increasing_id()), "keyed-posts")
@@ -245,5 +244,9 @@ def with_matched_rules(
     if timed:
         t = F.col("__at")
         hits = hits.where(t.isNotNull() & F.coalesce(F.col("start") <= t, F.lit(True)) & F.coalesce(t < F.col("end"), F.lit(True)))
-    counts = hits.groupBy("__row").agg(F.count_distinct("id").cast("int").alias(out))
-    return keyed.join(counts, "__row").drop("__row")
+    return keyed.join(hits.groupBy("__row").agg(F.collect_set("id").alias(out)), "__row").drop("__row")
+
+
+def with_matched_rules(posts: DataFrame, rules: DataFrame, out: str = "matched_rules", **options) -> DataFrame:
+    """``with_rule_ids`` with the number of distinct rules in place of their ids."""
+    return with_rule_ids(posts, rules, out=out, **options).withColumn(out, F.size(out).cast("int"))

@@ -22,9 +22,9 @@ from plume.functions.time import hour_start
 from plume.operators.lexicon import Lexicons
 from plume.operators.model import joins_dictionaries, predictions
 from plume.operators.sentiment import label_posts, sentiment_counts
-from plume.operators.topics import MAX_INLINE_RULES, PhraseRules, hashtag_posts, ranked, rule_table, with_matched_rules
-from plume.schema import POST_COLUMNS
-from plume.sources.events import classify_events
+from plume.operators.topics import MAX_INLINE_RULES, PhraseRules, hashtag_posts, ranked, rule_table, with_matched_rules, with_rule_ids
+from plume.schema import POST_COLUMNS, SENTIMENT_CLASSES
+from plume.sources.events import classify_events, event_posts
 from plume.streaming.runner import StreamPaths, run_available
 
 BATCH = "batch"
@@ -222,6 +222,29 @@ def score_posts(posts: DataFrame, model: PipelineModel, paths: StreamPaths, name
     return posts.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint).queryName(name)
 
 
+def topic_sentiment(lines: DataFrame, rules: DataFrame, model: PipelineModel, paths: StreamPaths) -> DataStreamWriter:
+    """Landed posts scored by a fitted model and counted per topic and class, one folder per micro-batch.
+
+    ``rules`` holds term, created_at and deleted_at; a topic is a
+    lower-cased term in force when the post was created.  The rules are
+    read again for each micro-batch, so later changes to them take effect.
+    """
+    topics = rules.withColumn("topic", F.lower("term"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        posts = with_rule_ids(
+            event_posts(batch), topics, at_col="tweet_created_at", out="topics", id_col="topic", start_col="created_at", end_col="deleted_at"
+        )
+        scored = predictions(model, posts, keep=["topics"]).select(F.explode("topics").alias("topic"), "predicted_sentiment")
+        counts = scored.groupBy("topic").agg(
+            F.count(F.lit(1)).alias("posts"),
+            *[F.count_if(F.col("predicted_sentiment") == k).cast("long").alias(k) for k in SENTIMENT_CLASSES],
+        )
+        write_batch_folder(counts, paths.table(), batch_id)
+
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint).queryName("topic_sentiment")
+
+
 def score_posts_to_memory(posts: DataFrame, model: PipelineModel, name: str, every: str | None = "5 seconds") -> DataStreamWriter:
     """Scored posts appended to the in-memory table ``name``, one trigger every ``every``.
 
