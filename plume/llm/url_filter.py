@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from plume.tables import materialize
 
-#: Letters are read as themselves, all digits as 0, and characters that aren't listed as one more symbol.
-SYMBOLS = "^0/.-_?=&%:" + "etaoinsrhldcumfpgwybv"
+#: Letters and digits are read as themselves, since paths can differ in one of them, and characters that aren't listed as one more symbol.
+SYMBOLS = "^/.-_?=&%:" + string.digits + string.ascii_lowercase
 UNLISTED = len(SYMBOLS)
-N_SYMBOLS = 33
+N_SYMBOLS = UNLISTED + 1
 #: Characters that a model looks back at most.
 ORDER = 3
 
@@ -45,7 +45,6 @@ def _codes(urls: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     table = np.full(256, UNLISTED, np.int64)
     for symbol, letter in enumerate(SYMBOLS):
         table[ord(letter)] = symbol
-    table[list(range(ord("0"), ord("9") + 1))] = SYMBOLS.index("0")
     start = "^" * ORDER
     rows = [(start + u).lower().encode("latin-1", "replace") for u in urls]
     sizes = np.fromiter(map(len, rows), np.int64, len(rows))
@@ -107,9 +106,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
         yield pd.DataFrame({"kind": kind, "code": code, "n": totals[kind, code]})
 
     taught = ruled.where("ruled is not null").select("host", "path", "ruled")
-    counted = taught.mapInPandas(count, "kind long, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n")).toPandas()
+    counted = taught.mapInPandas(count, "kind int, code int, n long").groupBy("kind", "code").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((2, N_SYMBOLS ** (ORDER + 1)))
-    counts[counted["kind"], counted["code"]] = counted["n"]
+    counts[counted["kind"].to_numpy(), counted["code"].to_numpy()] = counted["n"].to_numpy()
     both = counts.sum(axis=1).all()
     ratio = log_probabilities(counts[0]) - log_probabilities(counts[1]) if both else np.zeros(counts.shape[1])
     model = spark.sparkContext.broadcast(ratio.astype(np.float32))
