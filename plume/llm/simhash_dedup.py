@@ -201,7 +201,16 @@ def hexadecimal(number: Column) -> Column:
 def drop_near_duplicates(
     documents: DataFrame, shingle: int = 3, most: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``documents`` whose id is the smallest of their component."""
-    found = near_duplicates(documents, shingle, most, id_col, text_col)
-    stays = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__id")).distinct()
-    return documents.join(stays, F.col(id_col).eqNullSafe(F.col("__id")), "left_semi")
+    """One row of ``documents`` for each component, that with the smallest id.
+
+    Rows are told apart by a number of their own, so that of rows that
+    repeat an id and a text one stays, and rows that share an id but not a
+    component don't decide about each other.  A null id stays only where no
+    row of its component has another.
+    """
+    rows = materialize(documents.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(rows, shingle, most, "__row", text_col).select(F.col("doc_id").alias("__row"), "component_id")
+    ids = rows.select("__row", F.col(id_col).alias("__id"))
+    order = F.struct(F.col("__id").isNull(), "__id", "__row")
+    stays = found.join(ids, "__row").groupBy("component_id").agg(F.min(order)["__row"].alias("__row")).select("__row")
+    return rows.join(stays, "__row", "left_semi").drop("__row")

@@ -80,3 +80,12 @@ def test_documents_with_odd_rows(spark):
     kept = drop_near_duplicates(documents(spark, rows))
     assert {r.doc_id for r in kept.collect()} >= {3, 2, 8} and 7 not in {r.doc_id for r in kept.collect()}
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_one_row_of_each_component_stays(spark):
+    rng = random.Random(4)
+    one, two, three = (prose(rng, 300) for _ in range(3))
+    rows = [(5, one)] * 4 + [(3, two), (5, two), (None, two)] + [(None, three)] * 2
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert kept.columns == documents(spark, rows).columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(one, 5), (two, 3), (three, None)])
