@@ -10,16 +10,14 @@ from plume.llm.best_fit_packing import pack_documents
 from plume.llm.line_dedup import drop_repeated_lines
 from plume.llm.mixing import mix_sources
 from plume.llm.simhash_dedup import drop_near_duplicates
-from plume.llm.toxicity import fit_toxicity, score_toxicity
+from plume.llm.toxicity import drop_toxic_documents, fit_toxicity
 from plume.tables import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model fitted on the labelled ones scores below one half."""
     labels = jobs.table(spark, sf_dir, "labels")
-    scores = score_toxicity(docs, fit_toxicity(docs, labels)).where("score >= 0.5")
-    rejected = scores.select(F.col("doc_id").alias("rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected"), "left_anti")
+    return drop_toxic_documents(docs, fit_toxicity(docs, labels))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

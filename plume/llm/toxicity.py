@@ -7,12 +7,13 @@ import re
 import string
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -189,16 +190,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     return fit(rows[text_col].tolist(), (rows["__toxic"] == 1).tolist())
 
 
-def score_toxicity(documents: DataFrame, model: Chain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, score, spans`` for every whole text.
-
-    ``score`` is between 0 and 1 and rises with the number of words that are
-    likely toxic.  ``spans`` lists ``start, end, text`` of the runs of words that
-    are more likely toxic than not, in characters from 0.  Null and empty
-    texts get the score of a text without toxic words and no spans.  Repeated
-    rows score alike, other columns are ignored and no rows give none.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def _scorer(shared: Broadcast, text_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray, list]]]:
+    """Cuts batches into parts of few words and gives each with its rows' scores and spans."""
     known: dict[bytes, float] = {}
 
     def spans(text: bytes, marked: set[int]) -> list[dict]:
@@ -215,7 +208,7 @@ def score_toxicity(documents: DataFrame, model: Chain, id_col: str = "doc_id", t
             places.append({"start": start, "end": start + len(part), "text": part})
         return places
 
-    def scored(batch: pa.RecordBatch, texts: list[bytes], found: list[list[bytes]]) -> pa.RecordBatch:
+    def scored(texts: list[bytes], found: list[list[bytes]]) -> tuple[np.ndarray, list]:
         model, lengths = shared.value, np.fromiter(map(len, found), np.int64, len(found))
         place, rows = chains(lengths)
         scores, there = np.zeros(rows * CHAIN), np.zeros(rows * CHAIN, bool)
@@ -238,20 +231,48 @@ def score_toxicity(documents: DataFrame, model: Chain, id_col: str = "doc_id", t
         first, marked = np.cumsum(lengths) - lengths, {}
         for k in np.flatnonzero(chance > 0.5).tolist():
             marked.setdefault(int(row[k]), set()).add(k - int(first[row[k]]))
-        places = [spans(texts[k], marked[k]) if k in marked else [] for k in range(len(found))]
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("text", pa.string())]))
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.array(places, kind)], ["doc_id", "score", "spans"])
+        return score, [spans(texts[k], marked[k]) if k in marked else [] for k in range(len(found))]
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list]]:
         for batch in batches:
-            texts = pc.fill_null(batch.column("text"), "").cast(pa.binary()).to_pylist()
+            texts = pc.fill_null(batch.column(text_col), "").cast(pa.binary()).to_pylist()
             begin, held, found = 0, 0, []
             for k, text in enumerate(texts):
                 found.append(words(text))
                 held += len(found[-1])
                 if held >= SCORED or k == len(texts) - 1:
-                    yield scored(batch.slice(begin, len(found)), texts[begin : k + 1], found)
+                    yield batch.slice(begin, len(found)), *scored(texts[begin : k + 1], found)
                     begin, held, found = k + 1, 0, []
 
+    return read
+
+
+def score_toxicity(documents: DataFrame, model: Chain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, score, spans`` for every whole text.
+
+    ``score`` is between 0 and 1 and rises with the number of words that are
+    likely toxic.  ``spans`` lists ``start, end, text`` of the runs of words that
+    are more likely toxic than not, in characters from 0.  Null and empty
+    texts get the score of a text without toxic words and no spans.  Repeated
+    rows score alike, other columns are ignored and no rows give none.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("text", pa.string())]))
+        for part, score, places in _scorer(shared, "text")(batches):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(score), pa.array(places, kind)], ["doc_id", "score", "spans"])
+
     narrow = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return narrow.mapInArrow(read, "doc_id long, score double, spans array<struct<start:int,end:int,text:string>>")
+
+
+def drop_toxic_documents(documents: DataFrame, model: Chain, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``documents`` whose own text scores below ``least``, whatever their ids."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, score, _ in _scorer(shared, text_col)(batches):
+            yield part.filter(pa.array(score < least))
+
+    return documents.mapInArrow(read, documents.schema)

@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_toxic
 from plume.llm.toxicity import CHAIN, Chain, fit_toxicity, score_toxicity, words
 from tests.llm.helpers import documents, prose
 
@@ -63,3 +64,15 @@ def test_labels_of_one_kind_or_none(spark):
     for rows in ([], [(1, 0)], [(1, 1)]):
         model = fit_toxicity(table, spark.createDataFrame(rows, "doc_id long, toxic int"))
         assert {r.score >= 0.5 for r in score_toxicity(table, model).collect()} == {rows == [(1, 1)]}
+
+
+def test_toxic_rows_go_whatever_their_ids(spark, tmp_path):
+    rows = corpus(400, 15)
+    labels = spark.createDataFrame([(i, 1 if i % 4 == 0 else 0) for i in range(400)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    toxic, clean = " ".join(INSULTS * 3), "abc de fag"
+    table = documents(spark, [*rows, (None, toxic), (None, clean), (900, toxic), (900, clean), (901, None)])
+    kept = drop_toxic(spark, table, str(tmp_path))
+    assert kept.schema == table.schema
+    added = [(r.doc_id, r.text) for r in kept.collect() if r.doc_id is None or r.doc_id >= 900]
+    assert sorted(added, key=str) == sorted([(None, clean), (900, clean), (901, None)], key=str)
