@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 SAMPLE_TOXIC, SAMPLE_CLEAN, SAMPLE_CHARS = 800, 2400, 30_000
 #: Hashed weights, words of one chain, and word scores kept by a worker.
 WEIGHTS, CHAIN, KNOWN_WORDS = 1 << 18, 64, 1_000_000
+#: Chains whose chances are computed together while fitting.
+FITTED = 1 << 12
 #: Tokens scored at a time.
 SCORED = 1 << 20
 
@@ -112,33 +114,31 @@ def toxic_words(documents: list[list[bytes]], toxic: list[bool]) -> set[bytes]:
     return {word for word in bad if evidence(word) > needed}
 
 
-def fit(texts: list[str], toxic: list[bool], steps: int = 60, seed: int = 5) -> Chain:
+def fit(texts: list[str], toxic: list[bool], steps: int = 60) -> Chain:
     """A chain fitted to labelled documents by gradient steps on its log-likelihood, then calibrated on their labels."""
     documents = [words(t.encode()) for t in texts]
     marked = toxic_words(documents, toxic)
-    rng, rows, gold = np.random.default_rng(seed), [], []
-    for found in documents:
-        labels = [w in marked for w in found]
-        for at in range(0, len(found), CHAIN):
-            if any(labels[at : at + CHAIN]) or rng.random() < 0.05:
-                rows.append(found[at : at + CHAIN])
-                gold.append(labels[at : at + CHAIN])
     model = Chain(np.zeros(WEIGHTS), -4.0, np.zeros((2, 2)))
     if marked:
-        lengths = np.array([len(r) for r in rows])
-        there = np.arange(CHAIN) < lengths[:, None]
-        index = np.array([features(w) for r in rows for w in r])
-        truth = np.array([x for labels in gold for x in labels], float)
-        full = np.zeros(there.shape)
-        full[there] = truth
+        number = {word: k for k, word in enumerate(sorted(set().union(*documents)))}
+        index = np.array([features(w) for w in number])
+        place, n_rows = chains(np.array([len(d) for d in documents]))
+        word, there = np.zeros(n_rows * CHAIN, np.int32), np.zeros(n_rows * CHAIN, bool)
+        word[place] = np.fromiter((number[w] for d in documents for w in d), np.int32, len(place))
+        there[place] = True
+        word, there = word.reshape(-1, CHAIN), there.reshape(-1, CHAIN)
+        full = np.array([w in marked for w in number])[word] & there
         pairs = there[:, 1:]
         known = np.array([[((full[:, :-1] == i) & (full[:, 1:] == j) & pairs).sum() for j in (0, 1)] for i in (0, 1)])
-        size, speed, squares = np.maximum(truth.sum(), 1), 0.5, np.full(WEIGHTS, 1e-8)
+        size, speed, squares = full.sum(), 0.5, np.full(WEIGHTS, 1e-8)
         for _ in range(steps):
-            scores = np.zeros(there.shape)
-            scores[there] = model.bias + model.weights[index].sum(axis=1)
-            chance, moved = model.marginals(scores, there)
-            wrong = truth - chance[there]
+            by_word = model.bias + model.weights[index].sum(axis=1)
+            wrong, moved = np.zeros(len(number)), np.zeros((2, 2))
+            for at in range(0, n_rows, FITTED):
+                part = slice(at, at + FITTED)
+                chance, moves = model.marginals(np.where(there[part], by_word[word[part]], 0.0), there[part])
+                wrong += np.bincount(word[part].ravel(), (full[part] - chance).ravel(), len(number))
+                moved += moves
             slope = np.bincount(index.ravel(), np.repeat(wrong, index.shape[1]), WEIGHTS) / size - 1e-4 * model.weights
             squares += slope**2
             model.weights += speed * slope / np.sqrt(squares)
@@ -177,15 +177,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     """Fit on a sample of labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (0, 1, or null for unknown).
 
     The sample holds at most ``SAMPLE_TOXIC`` and ``SAMPLE_CLEAN``
-    documents, chosen by a hash of their ids, without texts of over
-    ``SAMPLE_CHARS`` characters.
+    documents, chosen by a hash of their ids among those with texts of up to
+    ``SAMPLE_CHARS`` characters.  The model is fitted on all their words.
     """
+    short = documents.where(F.length(text_col) <= SAMPLE_CHARS)
+    labels = labels.join(short.select(F.col(id_col).alias("__short")), F.col("doc_id") == F.col("__short"), "left_semi")
     chosen = None
     for value, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN)):
         part = labels.where(F.col("toxic") == value).select(F.col("doc_id").alias("__id"), F.lit(value).alias("__toxic"))
         part = part.orderBy(F.xxhash64("__id"), "__id").limit(most)
         chosen = part if chosen is None else chosen.union(part)
-    sample = documents.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).where(F.length(text_col) <= SAMPLE_CHARS)
+    sample = short.join(F.broadcast(chosen), F.col(id_col) == F.col("__id"))
     rows = sample.select(text_col, "__toxic", "__id").toPandas().sort_values("__id")
     return fit(rows[text_col].tolist(), (rows["__toxic"] == 1).tolist())
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import drop_toxic
-from plume.llm.toxicity import CHAIN, Chain, fit_toxicity, score_toxicity, words
+from plume.llm.toxicity import CHAIN, Chain, fit, fit_toxicity, score_toxicity, words
 from tests.llm.helpers import documents, prose
 
 INSULTS = ["zonker", "plimbo", "krazzle"]
@@ -76,3 +76,21 @@ def test_toxic_rows_go_whatever_their_ids(spark, tmp_path):
     assert kept.schema == table.schema
     added = [(r.doc_id, r.text) for r in kept.collect() if r.doc_id is None or r.doc_id >= 900]
     assert sorted(added, key=str) == sorted([(None, clean), (900, clean), (901, None)], key=str)
+
+
+def test_sample_is_filled_and_read_whole(spark, monkeypatch):
+    """Long texts leave their places in the sample to others, and every word of the sample is fitted on."""
+    monkeypatch.setattr("plume.llm.toxicity.SAMPLE_TOXIC", 5)
+    monkeypatch.setattr("plume.llm.toxicity.SAMPLE_CLEAN", 5)
+    monkeypatch.setattr("plume.llm.toxicity.SAMPLE_CHARS", 100)
+    sizes, chains = [], []
+    monkeypatch.setattr("plume.llm.toxicity.fit", lambda texts, toxic: sizes.append((len(texts), sum(toxic))))
+    table = documents(spark, [(i, "a" * (200 if i % 4 < 2 else 50)) for i in range(80)])
+    fit_toxicity(table, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int"))
+    assert sizes == [(10, 5)]
+
+    marginals = Chain.marginals
+    monkeypatch.setattr(Chain, "marginals", lambda self, scores, there: chains.append(int(there.sum())) or marginals(self, scores, there))
+    rows = corpus(100, 16)
+    fit([text for _, text in rows], [i % 4 == 0 for i, _ in rows], steps=1)
+    assert chains[0] == sum(len(words(text.encode())) for _, text in rows)
