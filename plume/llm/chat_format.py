@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,12 +30,16 @@ LAYOUTS: dict[tuple[str, ...], list[tuple[str, str]]] = {
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
-def field_paths(value: object, at: str = "") -> set[str]:
-    """Paths of all leaves; the elements of a list share one path."""
-    if isinstance(value, dict) and value:
-        return {p for key, inner in value.items() for p in field_paths(inner, f"{at}.{key}" if at else key)}
+def field_paths(value: object, at: str = "", known: dict[str, set[str]] | None = None) -> set[str]:
+    """Paths of all leaves; the elements of a list share one path.
+
+    In objects whose path is in ``known``, only the keys listed there count.
+    """
+    if isinstance(value, dict):
+        keys = value.keys() & known[at] if known and at in known else value.keys()
+        return {p for key in keys for p in field_paths(value[key], f"{at}.{key}" if at else key, known)} or {at}
     if isinstance(value, list) and value:
-        return {p for inner in value for p in field_paths(inner, f"{at}[]")}
+        return {p for inner in value for p in field_paths(inner, f"{at}[]", known)}
     return {at}
 
 
@@ -47,6 +51,29 @@ def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
 MAPPINGS = {fingerprint(paths): turns for paths, turns in LAYOUTS.items()}
 
 
+def known_keys(layouts: Iterable[tuple[str, ...]]) -> dict[str, set[str]]:
+    """The keys that any layout has, by the path of the object that holds them."""
+    keys: dict[str, set[str]] = {}
+    for path in (p for paths in layouts for p in paths):
+        at = ""
+        for step in path.split("."):
+            keys.setdefault(at, set()).add(step.removesuffix("[]"))
+            at = f"{at}.{step}" if at else step
+    return keys
+
+
+KNOWN_KEYS = known_keys(LAYOUTS)
+
+
+def layout_of(record: dict, mappings: dict[str, list[tuple[str, str]]] = MAPPINGS) -> str:
+    """The hash of the record's fields, without those that no layout has if the others make up a known layout."""
+    whole = fingerprint(field_paths(record))
+    if whole in mappings:
+        return whole
+    part = fingerprint(field_paths(record, known=KNOWN_KEYS))
+    return part if part in mappings else whole
+
+
 def _values(record: object, path: str) -> list[object]:
     found = [record]
     for step in re.findall(r"\[\]|[^.\[\]]+", path):
@@ -59,7 +86,7 @@ def _values(record: object, path: str) -> list[object]:
 
 def turns_of(record: dict, mappings: dict[str, list[tuple[str, str]]] = MAPPINGS) -> list[tuple[str, str]] | None:
     """The record's turns as role and text, or None for a layout without a mapping.  A null text or role is empty."""
-    mapping = mappings.get(fingerprint(field_paths(record)))
+    mapping = mappings.get(layout_of(record, mappings))
     if mapping is None:
         return None
     turns = []
@@ -105,7 +132,8 @@ def format_records(records: DataFrame, id_col: str = "conv_id", record_col: str
     """``conv_id, layout, chat, loss_spans`` for records given as JSON objects of any known layout.
 
     A record's field paths are hashed, and the hash picks the mapping that
-    turns it into roles and texts.  ``loss_spans`` are ``[start, end)`` in
+    turns it into roles and texts.  Fields that no layout has, such as an id
+    or a source, don't hide a known layout.  ``loss_spans`` are ``[start, end)`` in
     characters of ``chat``.  Records that are null, no JSON objects or of an
     unknown layout keep their row with a null ``chat`` and no spans;
     ``layout`` is then the unknown hash, or null where there is no object.
@@ -126,7 +154,7 @@ def format_records(records: DataFrame, id_col: str = "conv_id", record_col: str
                     continue
                 turns = turns_of(record)
                 chat, spans = (None, []) if turns is None else render([(" ".join(r.splitlines()), t) for r, t in turns])
-                rows.append((key, fingerprint(field_paths(record)), chat, spans))
+                rows.append((key, layout_of(record), chat, spans))
             yield pd.DataFrame(rows, columns=["conv_id", "layout", "chat", "loss_spans"])
 
     narrow = records.select(F.col(id_col).alias("conv_id"), F.col(record_col).alias("record"))
