@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.llm.best_fit_packing import pack_documents
@@ -12,7 +12,10 @@ from plume.llm.exact_dedup import exact_duplicates
 from plume.llm.line_dedup import drop_repeated_lines
 from plume.llm.mixing import mix_sources
 from plume.llm.packed_output import pack_token_ids
+from plume.llm.periodic_runs import collapse_runs
+from plume.llm.personal_data import KINDS, find_personal_data, listed
 from plume.llm.simhash_dedup import near_duplicates
+from plume.llm.token_alignment import COUNTS, align_tokens, rate_links
 from plume.llm.topk_search import top_k, usable
 from plume.llm.toxicity import fit_toxicity, score_toxicity
 from plume.llm.url_filter import judge_urls
@@ -23,6 +26,8 @@ SEQUENCE_LENGTH = 4096
 #: Closes every document; the tokenizer below never gives it to running text.
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
+#: The two tokenizers whose tokens are aligned.
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 
@@ -42,8 +47,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +109,42 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many identifiers of each kind every document holds, disguised ones included, and where."""
+    spans = F.col("found")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = listed(F.filter(spans, lambda s: ~s["disguised"]))
+    found = find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), out="found")
+    return found.select("doc_id", *map(number, KINDS), F.sha2(plain, 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual its pairings are in the corpus."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(documents, *map(tokenizer_path, ALIGNED))
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rated = rate_links(aligned.select("doc_id", *COUNTS, digest, "links"))
+    return rated.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Each document's runs, the longest one in full, and digests of all runs and of the text without repeats."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("minus"), r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(documents.select("doc_id", "text")).withColumn("longest", longest)
+    length, period = -F.col("longest.minus"), F.col("longest.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        length.alias("length"),
+        "longest.period",
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
