@@ -188,7 +188,7 @@ def text_stages(lex: Lexicons, stop_words: list[str] | None = None, num_features
     return [cleaner, lemmatizer, HashingTF(inputCol="lemmas", outputCol="raw_features", numFeatures=num_features), scorer]
 
 
-def _fit_estimators(prepared: DataFrame, smoothing: float) -> tuple[PipelineModel, IndexToString]:
+def fit_estimators(prepared: DataFrame, smoothing: float) -> tuple[PipelineModel, IndexToString]:
     """IDF, label index and Naive Bayes fitted on a prepared table, plus the class-name decoder."""
     estimators = Pipeline(
         stages=[
@@ -219,7 +219,7 @@ def fit_sentiment_model(
     prepared = PipelineModel(stages=stages).transform(train_posts).select("raw_features", "sentiment")
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        estimators, decoder = _fit_estimators(prepared, smoothing)
+        estimators, decoder = fit_estimators(prepared, smoothing)
     finally:
         prepared.unpersist()
     return PipelineModel(stages=stages + list(estimators.stages) + [decoder])
@@ -247,7 +247,7 @@ def fit_and_score(
     prepared = PipelineModel(stages=stages).transform(posts).select(*keep, "raw_features", "sentiment")
     prepared = materialize(prepared, "prepared-posts")
     fit_rows = prepared if train is None else prepared.where(train)
-    estimators, decoder = _fit_estimators(fit_rows.select("raw_features", "sentiment"), smoothing)
+    estimators, decoder = fit_estimators(fit_rows.select("raw_features", "sentiment"), smoothing)
     tail = [estimators.stages[0], estimators.stages[2], decoder]
     scored = PipelineModel(stages=tail).transform(prepared).select(
         *keep,

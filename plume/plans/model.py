@@ -26,8 +26,9 @@ from plume.operators.model import (
     predictions,
     prepared_posts,
 )
-from plume.operators.sampling import sample_by_key, split_by_key
+from plume.operators.sampling import key_hash, sample_by_key, split_by_key
 from plume.operators.sentiment import drop_missing
+from plume.operators.tuning import tune_sentiment_model as tune
 from plume.plans.common import labelled, lexicons, tweets
 from plume.schema import POST_COLUMNS
 from plume.session import new_work_path
@@ -194,6 +195,19 @@ def compare_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tune_sentiment_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Width and smoothing of the sentiment model chosen by three-fold cross-validation, and tested on held-out posts."""
+    return tune(
+        train_test_split(spark, data_dir),
+        lexicons(spark, data_dir),
+        train=F.col("split") == "train",
+        fold=key_hash("7", "tweet_id") % 3,
+        widths=[20, 1000, 10_000],
+        smoothings=[0.1, 1.0, 10.0],
+        model_path=model_path or new_work_path(spark, "tuned-sentiment-model"),
+    )
+
+
 def backtest_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's posts scored by the model of all earlier days, beside always guessing their commonest class.
 
