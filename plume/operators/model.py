@@ -279,23 +279,28 @@ def compare_classifiers(prepared: DataFrame, train: Column, by: str, classifiers
             StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="frequencyDesc", handleInvalid="keep"),
         ]
     ).fit(fit_rows)
-    labels = F.array(*[F.lit(name) for name in shared.stages[1].labels])
+    labels = shared.stages[1].labels
     # Class metadata would count the place that the index keeps for unseen classes.
     rows = materialize(shared.transform(prepared).withColumn("label", F.col("label") + F.lit(0.0)), "class-features")
     reports = []
     for name, classifier in classifiers.items():
         scored = classifier.fit(rows.where(train)).transform(rows)
-        place = F.array_position(labels, F.col("sentiment")).cast("int")
-        given = F.when(place > 0, F.get(vector_to_array("probability"), place - 1)).otherwise(0.0)
-        report = scored.groupBy(by).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-            F.avg(-F.log(F.greatest(given, F.lit(1e-15)))).alias("log_loss"),
-        )
+        report = scored.groupBy(by).agg(*prediction_quality(labels))
         reports.append(report.select(F.lit(name).alias("model"), "*"))
     return reduce(DataFrame.union, reports)
 
 
+def prediction_quality(labels: list[str]) -> list[Column]:
+    """Rows, accuracy and log loss of ``prediction`` and ``probability`` against ``label`` and ``sentiment``."""
+    place = F.array_position(F.array(*map(F.lit, labels)), F.col("sentiment")).cast("int")
+    given = F.when(place > 0, F.get(vector_to_array("probability"), place - 1)).otherwise(0.0)
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(-F.log(F.greatest(given, F.lit(1e-15)))).alias("log_loss"),
+    ]
+
+
 def daily_class_statistics(prepared: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """Per day and class: rows, and for each bucket the summed term counts (tf) and rows that hold it (df)."""
     counts = vector_to_array("raw_features")

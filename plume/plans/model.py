@@ -23,12 +23,14 @@ from plume.operators.model import (
     fit_sentiment_model,
     models_of_earlier_days,
     most_probable_class,
+    prediction_quality,
     predictions,
     prepared_posts,
 )
 from plume.operators.sampling import key_hash, sample_by_key, split_by_key
 from plume.operators.sentiment import drop_missing
 from plume.operators.tuning import tune_sentiment_model as tune
+from plume.operators.word_vectors import WordVectorModel
 from plume.plans.common import labelled, lexicons, tweets
 from plume.schema import POST_COLUMNS
 from plume.session import new_work_path
@@ -179,14 +181,18 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_save(spark, data_dir, new_work_path(spark, "sentiment-model"))
 
 
+def logistic_regression() -> LogisticRegression:
+    return LogisticRegression(
+        family="multinomial", regParam=0.01, elasticNetParam=0.0, standardization=False, maxIter=300, tol=1e-9
+    )
+
+
 def compare_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes beside logistic regression on the same features, labels and 70/30 split."""
     posts = prepared_posts(train_test_split(spark, data_dir), lexicons(spark, data_dir), keep=["split"])
     classifiers = {
         "naive_bayes": NaiveBayes(smoothing=DEFAULT_SMOOTHING, modelType="multinomial"),
-        "logistic_regression": LogisticRegression(
-            family="multinomial", regParam=0.01, elasticNetParam=0.0, standardization=False, maxIter=300, tol=1e-9
-        ),
+        "logistic_regression": logistic_regression(),
     }
     found = compare_classifiers(posts, F.col("split") == "train", "split", classifiers)
     every = _both_splits(spark).select(F.explode(F.array(*[F.lit(m) for m in classifiers])).alias("model"), "split")
@@ -208,6 +214,24 @@ def tune_sentiment_model(spark: SparkSession, data_dir: str, model_path: str | N
     )
 
 
+def word_vector_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Word vectors learned from the training posts, and how well their means predict sentiment on both splits."""
+    rows = labelled(spark, data_dir, train_test_split(spark, data_dir)).select("split", "lemmas", "sentiment")
+    rows = materialize(rows, "split-lemmas")
+    model = WordVectorModel.fit(rows.where("split = 'train'"), logistic_regression())
+    model.save(model_path or new_work_path(spark, "word-vector-model"))
+    covered = F.count_if(F.col("covered") > 0).alias("covered_rows")
+    found = model.score(rows).groupBy("split").agg(*prediction_quality(model.labels), covered)
+    return _both_splits(spark).join(found, "split", "left").select(
+        "split",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.lit(model.vectors.count()).cast("long").alias("vocabulary"),
+        F.coalesce("covered_rows", F.lit(0)).cast("long").alias("covered_rows"),
+        "accuracy",
+        "log_loss",
+    )
+
+
 def backtest_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's posts scored by the model of all earlier days, beside always guessing their commonest class.
 
