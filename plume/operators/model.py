@@ -356,11 +356,6 @@ def most_probable_class(counts: Column, classes: Column) -> Column:
     return F.array_min(F.transform(classes, score))["name"]
 
 
-def joins_dictionaries(model: PipelineModel) -> bool:
-    """Whether a stage joins a dictionary table, which a stream can only do within a micro-batch."""
-    return any(isinstance(s, DictionaryStage) and s.isSet(s.table) for s in model.stages)
-
-
 def model_parts(model: PipelineModel) -> tuple[StringIndexerModel, NaiveBayesModel]:
     """The fitted label index and classifier of a sentiment model."""
     indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))

@@ -8,6 +8,8 @@ post table, so it pipelines in a single stage with the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +60,8 @@ def label_posts(
     return scored.withColumn("sentiment", sentiment_label("polarity"))
 
 
-def sentiment_counts(labelled: DataFrame, *group_cols: str | Column) -> DataFrame:
-    """Posts and class counts (and mean polarity) per group; partial aggregation before the shuffle."""
+def sentiment_counts(labelled: DataFrame, *group_cols: str | Column, more: Sequence[Column] = ()) -> DataFrame:
+    """Posts, class counts, mean polarity and ``more`` aggregates per group; partial aggregation before the shuffle."""
     s = F.col("sentiment")
     return labelled.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("posts"),
@@ -67,6 +69,7 @@ def sentiment_counts(labelled: DataFrame, *group_cols: str | Column) -> DataFram
         F.count_if(s == "neutral").cast("long").alias("neutral"),
         F.count_if(s == "negative").cast("long").alias("negative"),
         F.avg("polarity").alias("mean_polarity"),
+        *more,
     )
 
 

@@ -11,21 +11,21 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from plume.functions.expr import with_computed
 from plume.functions.time import hour_start
 from plume.operators.lexicon import Lexicons
-from plume.operators.model import joins_dictionaries, predictions
+from plume.operators.model import predictions
 from plume.operators.sentiment import label_posts, sentiment_counts
-from plume.operators.topics import MAX_INLINE_RULES, PhraseRules, hashtag_posts, ranked, rule_table, with_matched_rules, with_rule_ids
+from plume.operators.topics import hashtag_posts, ranked, with_matched_rules, with_rule_ids
 from plume.schema import POST_COLUMNS, SENTIMENT_CLASSES
 from plume.sources.events import classify_events, event_posts
-from plume.streaming.runner import StreamPaths, run_available
+from plume.streaming.runner import StreamPaths
 
 BATCH = "batch"
 
@@ -42,13 +42,27 @@ def read_batch_folders(spark: SparkSession, path: str, schema: str) -> DataFrame
     return spark.read.schema(f"{schema}, {BATCH} long").parquet(path).drop(BATCH)
 
 
-def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of the newest batch folder: the current state of a complete-mode result."""
+def read_latest_batch(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows of the newest batch folder, or of the newest one older than ``before``: the state of a running result."""
     df = spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
+    df = df if before is None else df.where(F.col(BATCH) < before)
     newest = df.agg(F.max(BATCH)).first()[0]
     return df.where(F.col(BATCH) == newest).drop(BATCH)
 
 
+def _each_batch(stream: DataFrame, paths: StreamPaths, name: str, result: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """A stream that writes ``result`` of every micro-batch to a folder of its own.
+
+    Within a micro-batch a dictionary or rule table of any size can be
+    joined, so the stream and its output are the same whatever that size.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(result(batch), paths.table(), batch_id)
+
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint).queryName(name)
+
+
 class IngestProgress:
     """Running count of ingested posts, reported each time it passes a multiple of ``every``.
 
@@ -128,24 +142,16 @@ def _file_sink(df: DataFrame, paths: StreamPaths, name: str) -> DataStreamWriter
 
 
 def topic_filter(posts: DataFrame, rules: DataFrame, paths: StreamPaths) -> DataStreamWriter:
-    """Arriving posts matching a rule in force at their creation time, with matched_rules.
+    """Arriving posts matching a rule in force at their creation time, with matched_rules, one folder per micro-batch.
 
-    ``rules`` holds term, rule_id, created_at and deleted_at.  A rule table
-    within the inline bound is matched in-row (a stateless stream into a
-    file sink); a larger one is joined to each micro-batch in
-    ``foreachBatch``, writing each batch to its own folder.
+    ``rules`` holds term, rule_id, created_at and deleted_at, and may grow
+    between runs and while the stream runs.
     """
-    cols = {"start_col": "created_at", "end_col": "deleted_at"}
-    if rule_table(rules, **cols).limit(MAX_INLINE_RULES + 1).count() <= MAX_INLINE_RULES:
-        phrases = PhraseRules.from_table(rules, **cols)
-        matched = F.size(phrases.matched_ids("tweet_text", F.col("tweet_created_at"))).cast("int")
-        out = with_computed(posts, "matched_rules", matched).where(F.col("matched_rules") > 0)
-        return _file_sink(out, paths, "topic_filter")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(with_matched_rules(batch, rules, at_col="tweet_created_at", **cols), paths.table(), batch_id)
+    def matching(batch: DataFrame) -> DataFrame:
+        return with_matched_rules(batch, rules, at_col="tweet_created_at", start_col="created_at", end_col="deleted_at")
 
-    return posts.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint).queryName("topic_filter")
+    return _each_batch(posts, paths, "topic_filter", matching)
 
 
 def dedupe(posts: DataFrame, paths: StreamPaths) -> DataStreamWriter:
@@ -154,72 +160,90 @@ def dedupe(posts: DataFrame, paths: StreamPaths) -> DataStreamWriter:
     return _file_sink(out.select("tweet_id", "author_id", "tweet_created_at", "tweet_text"), paths, "dedupe_posts")
 
 
-def _complete_snapshots(result: DataFrame, paths: StreamPaths, name: str, finish=None) -> DataStreamWriter:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(finish(batch) if finish else batch, paths.table(), batch_id)
+def hourly_counts(posts: DataFrame, lex: Lexicons, paths: StreamPaths) -> DataStreamWriter:
+    """Arriving posts labelled and counted per creation hour, one folder of counts per micro-batch.
 
-    return (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", paths.checkpoint)
-        .queryName(name)
-    )
+    ``hourly_totals`` adds the counts up, and ``final_hours`` does so for
+    hours that are over.
+    """
 
+    def counts(batch: DataFrame) -> DataFrame:
+        labelled = label_posts(batch.where(F.col("tweet_created_at").isNotNull()), lex)
+        hourly = labelled.withColumn("window_start", hour_start("tweet_created_at"))
+        more = [F.sum("polarity").alias("total_polarity"), F.max("tweet_created_at").alias("latest")]
+        return sentiment_counts(hourly, "window_start", more=more).drop("mean_polarity")
 
-def _labelled(posts: DataFrame, lex: Lexicons, paths: StreamPaths) -> DataFrame:
-    """A stream of posts with their time, polarity and sentiment.
+    return _each_batch(posts, paths, "hourly_counts", counts)
 
-    Dictionaries too large for the plan are joined to each micro-batch.
-    The posts that are there now are labelled into a table that way first,
-    and the stream reads that table; a restart labels what has come since.
-    """
-    columns = ["tweet_created_at", "polarity", "sentiment"]
-    if lex.inline:
-        return label_posts(posts, lex)
-    stage = StreamPaths(os.path.join(paths.root, "labelling"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(label_posts(batch, lex).select(*columns), stage.table(), batch_id)
+HOURLY_DDL = "window_start timestamp, posts long, positive long, neutral long, negative long, total_polarity double, latest timestamp"
 
-    run_available(posts.writeStream.foreachBatch(write).option("checkpointLocation", stage.checkpoint).queryName("labelling"))
-    schema = f"tweet_created_at timestamp, polarity double, sentiment string, {BATCH} long"
-    return posts.sparkSession.readStream.schema(schema).parquet(stage.table()).drop(BATCH)
 
+def _read_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return spark.read.schema(f"{HOURLY_DDL}, {BATCH} long").parquet(paths.table())
 
-def hourly_sentiment(posts: DataFrame, lex: Lexicons, paths: StreamPaths) -> DataStreamWriter:
-    """Running sentiment counts per creation hour, late posts included (state per hour)."""
-    labelled = _labelled(posts, lex, paths).where(F.col("tweet_created_at").isNotNull())
-    counts = sentiment_counts(labelled.withColumn("window_start", hour_start("tweet_created_at")), "window_start")
-    return _complete_snapshots(counts, paths, "hourly_sentiment")
 
+def _added_up(counts: DataFrame) -> DataFrame:
+    whole = [F.sum(c).alias(c) for c in ("posts", *SENTIMENT_CLASSES)]
+    return counts.groupBy("window_start").agg(*whole, (F.sum("total_polarity") / F.sum("posts")).alias("mean_polarity"))
 
-def watermarked_counts(posts: DataFrame, lex: Lexicons, paths: StreamPaths, lateness: str = "2 hours") -> DataStreamWriter:
-    """Hourly sentiment counts emitted once per hour after ``lateness``; later posts are dropped."""
-    labelled = _labelled(posts, lex, paths).withWatermark("tweet_created_at", lateness)
-    counts = sentiment_counts(labelled, F.window("tweet_created_at", "1 hour"))
-    out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*").drop("window")
-    return _file_sink(out, paths, "watermarked_counts")
 
+def hourly_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Sentiment counts per creation hour over all that ``hourly_counts`` has stored, late posts included."""
+    return _added_up(_read_hourly(spark, paths))
 
-def trending_topics(posts: DataFrame, paths: StreamPaths, k: int = 50) -> DataStreamWriter:
-    """A running top-``k`` hashtag ranking; the per-tag counts are the stream's state."""
-    counts = hashtag_posts(posts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"))
-    return _complete_snapshots(counts, paths, "trending_topics", lambda batch: ranked(batch, "hashtag", "posts", k))
 
+def final_hours(spark: SparkSession, paths: StreamPaths, lateness: str = "2 hours") -> DataFrame:
+    """Counts of the hours that ended at least ``lateness`` before the latest post; these never change again.
 
-def score_posts(posts: DataFrame, model: PipelineModel, paths: StreamPaths, name: str = "scored_posts") -> DataStreamWriter:
-    """Arriving raw posts scored by a fitted sentiment model into a Parquet table.
+    A post counts unless its hour was final before its micro-batch arrived.
+    The windows below run over one row per micro-batch.
+    """
+    counts = _read_hourly(spark, paths).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+    batches = counts.groupBy(BATCH).agg(F.max("latest").alias("latest"))
+    earlier = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    allowed = F.expr(f"INTERVAL {lateness}")
+    marks = batches.select(
+        BATCH, (F.max("latest").over(earlier) - allowed).alias("before"), (F.max("latest").over(Window.partitionBy()) - allowed).alias("now")
+    )
+    known = counts.join(marks, BATCH)
+    in_time = known.where((F.col("before").isNull() | (F.col("window_end") > F.col("before"))) & (F.col("window_end") <= F.col("now")))
+    return _added_up(in_time).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+
+
+RANKING_DDL = "rank int, hashtag string, posts long"
+
+
+def trending_topics(posts: DataFrame, paths: StreamPaths, k: int = 50) -> DataStreamWriter:
+    """A running top-``k`` hashtag ranking, one folder per micro-batch; ``read_latest_batch`` gives the current one.
 
-    A model that joins its dictionaries scores each micro-batch by itself.
+    The counts of all hashtags are the stream's state.  A micro-batch hands
+    on only those that it changed.  As counts never fall, the new ranking
+    needs just these and the ranking before.  Runs over the same ``paths``
+    keep their ``k``.
     """
-    keep = ["tweet_id", "hour"]
-    if not joins_dictionaries(model):
-        return _file_sink(predictions(model, posts, keep), paths, name)
+    counts = hashtag_posts(posts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(predictions(model, batch, keep), paths.table(), batch_id)
+    def write(changed: DataFrame, batch_id: int) -> None:
+        known = changed.select("hashtag", "posts")
+        if batch_id:
+            before = read_latest_batch(changed.sparkSession, paths.table(), f"{RANKING_DDL}, k int", before=batch_id)
+            if not before.where(F.col("k") != k).isEmpty():
+                raise ValueError(f"the stream at {paths.root} ranks another number of hashtags than {k}")
+            known = known.union(before.select("hashtag", "posts")).groupBy("hashtag").agg(F.max("posts").alias("posts"))
+        write_batch_folder(ranked(known, "hashtag", "posts", k).withColumn("k", F.lit(k)), paths.table(), batch_id)
 
-    return posts.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint).queryName(name)
+    return (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", paths.checkpoint)
+        .queryName("trending_topics")
+    )
+
+
+def score_posts(posts: DataFrame, model: PipelineModel, paths: StreamPaths, name: str = "scored_posts") -> DataStreamWriter:
+    """Arriving raw posts scored by a fitted sentiment model, one folder per micro-batch."""
+    return _each_batch(posts, paths, name, lambda batch: predictions(model, batch, ["tweet_id", "hour"]))
 
 
 def topic_sentiment(lines: DataFrame, rules: DataFrame, model: PipelineModel, paths: StreamPaths) -> DataStreamWriter:

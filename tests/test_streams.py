@@ -2,15 +2,17 @@
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
+from plume.operators import topics as rule_matching
+from plume.operators.lexicon import Lexicons
 from plume.operators.sentiment import class_tally
 from plume.plans import ingest, posts, sentiment, streams, topics
-from plume.plans.common import lexicons
 from plume.session import new_work_path
 from plume.streaming import jobs
 from plume.streaming.runner import StreamPaths, configure_streaming, run_available
-from plume.streaming.sources import post_stream
+from plume.streaming.sources import hourly_csv_stream, post_stream
 from plume.tables import read_table
 
 
@@ -40,17 +42,6 @@ def test_ingest_stream_equals_batch_and_restarts_without_repeats(spark, sf001):
     assert first == again == bag(ingest.ingest_events_to_csv(spark, sf001))
 
 
-def test_hourly_stream_restart_does_not_double_count(spark, sf001):
-    configure_streaming(spark)
-    lex = lexicons(spark, sf001)
-    paths = StreamPaths.fresh(spark, "t-hourly-restart")
-    source = sf001 + "/tweets.parquet"
-    for _ in range(2):
-        run_available(jobs.hourly_sentiment(post_stream(spark, source), lex, paths))
-    out = jobs.read_latest_batch(spark, paths.table(), "window_start timestamp, posts bigint, positive bigint, neutral bigint, negative bigint, mean_polarity double")
-    assert out.agg(F.sum("posts")).first()[0] == sentiment.hourly_sentiment_series(spark, sf001).agg(F.sum("posts")).first()[0]
-
-
 def test_topic_stream_equals_batch(spark, sf001):
     assert bag(streams.stream_topic_filter(spark, sf001)) == bag(ingest.collect_topic_posts(spark, sf001))
 
@@ -85,23 +76,100 @@ def test_limit_holds_across_runs_and_can_be_raised(spark, sf001):
     assert everything == bag(ingest.ingest_events_to_csv(spark, sf001))
 
 
-def test_streams_continue_with_new_files(spark, sf001):
+DICTIONARIES = ["lemma_bases", "lemma_exceptions", "polarity_lexicon"]
+HOURLY = ["window_start", "posts", "positive", "neutral", "negative"]
+
+
+def grow(spark, table, source, target, parts=3):
+    """Yields after each further part of a table has landed in a folder of its own."""
+    stored = read_table(spark, source, table)
+    for part in range(parts):
+        rows = stored.where(F.pmod(F.xxhash64(stored.columns[-1]), F.lit(parts)) == part)
+        rows.coalesce(1).write.mode("append").parquet(f"{target}/{table}.parquet")
+        yield part
+
+
+def test_streams_resume_with_new_files(spark, sf001):
+    folder = new_work_path(spark, "t-growing")
+    for name in DICTIONARIES:
+        read_table(spark, sf001, name).write.parquet(f"{folder}/{name}.parquet")
+    plans = {
+        streams.stream_hourly_sentiment: (sentiment.hourly_sentiment_series, HOURLY),
+        streams.stream_trending_topics: (topics.trending_topics, None),
+        streams.stream_dedupe_posts: (posts.dedupe_posts, ["tweet_id"]),
+    }
+    for _ in grow(spark, "tweets", sf001, folder):
+        for plan, (batch, columns) in plans.items():
+            for _ in range(2):  # a run without new files changes nothing
+                found = plan(spark, folder, root=f"{folder}/{plan.__name__}")
+            assert bag(found, columns) == bag(batch(spark, folder), columns)
+
+
+def test_topic_filter_loses_nothing_as_rules_grow(spark, sf001, monkeypatch):
+    folder = new_work_path(spark, "t-rules")
+    read_table(spark, sf001, "stream_rules").write.parquet(f"{folder}/stream_rules.parquet")
+    for part in grow(spark, "tweet_events", sf001, folder):
+        if part == 1:
+            monkeypatch.setattr(rule_matching.with_rule_ids, "__defaults__", (*rule_matching.with_rule_ids.__defaults__[:-1], 1))
+        found = streams.stream_topic_filter(spark, folder, root=f"{folder}/stream")
+        assert bag(found) == bag(ingest.collect_topic_posts(spark, folder))
+
+
+def test_hourly_counts_go_on_with_a_larger_dictionary_and_while_running(spark, sf001):
     configure_streaming(spark)
-    lex = lexicons(spark, sf001)
-    source, hourly, trending, deduped = (new_work_path(spark, f"t-{name}") for name in ["growing", "hourly", "trending", "deduped"])
-    stored = read_table(spark, sf001, "tweets")
-    for part in range(2):
-        stored.where(F.pmod(F.xxhash64("tweet_text"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(source)
-        run_available(jobs.hourly_sentiment(post_stream(spark, source), lex, StreamPaths(hourly)))
-        run_available(jobs.trending_topics(post_stream(spark, source), StreamPaths(trending)))
-        run_available(jobs.dedupe(post_stream(spark, source), StreamPaths(deduped)))
-    counts = "window_start timestamp, posts bigint, positive bigint, neutral bigint, negative bigint"
-    assert bag(jobs.read_latest_batch(spark, hourly + "/output", counts)) == bag(
-        sentiment.hourly_sentiment_series(spark, sf001), ["window_start", "posts", "positive", "neutral", "negative"]
-    )
-    ranking = jobs.read_latest_batch(spark, trending + "/output", "rank int, hashtag string, posts bigint")
-    assert bag(ranking) == bag(topics.trending_topics(spark, sf001))
-    assert bag(spark.read.parquet(deduped + "/output"), ["tweet_id"]) == bag(posts.dedupe_posts(spark, sf001), ["tweet_id"])
+    folder = new_work_path(spark, "t-hours")
+    tables = [read_table(spark, sf001, name) for name in DICTIONARIES]
+    for name, table in zip(DICTIONARIES, tables, strict=True):
+        table.write.parquet(f"{folder}/{name}.parquet")
+    small, large = Lexicons.build(*tables), Lexicons.build(*tables, max_inline_entries=0)
+    paths, source = StreamPaths(f"{folder}/stream"), f"{folder}/tweets.parquet"
+    landing = grow(spark, "tweets", sf001, folder)
+    next(landing)
+    run_available(jobs.hourly_counts(post_stream(spark, source), small, paths))
+    next(landing)
+    running = jobs.hourly_counts(post_stream(spark, source), large, paths).start()
+    running.processAllAvailable()
+    next(landing)  # while the stream runs
+    running.processAllAvailable()
+    running.stop()
+    assert bag(jobs.hourly_totals(spark, paths), HOURLY) == bag(sentiment.hourly_sentiment_series(spark, folder), HOURLY)
+
+
+def test_final_hours_drop_late_posts_alone(spark):
+    hour = "2026-03-02 {}:00".format
+    # Micro-batch, hour, latest post; each stands for one post.  The posts are made up.
+    rows = [(0, "10:10"), (0, "11:50"), (1, "10:20"), (1, "13:30"), (2, "10:30"), (2, "11:40"), (2, "14:05")]
+    paths = StreamPaths.fresh(spark, "t-final")
+    for batch in range(3):
+        times = [(hour(at),) for b, at in rows if b == batch]
+        posted = spark.createDataFrame(times, "at string").select(F.to_timestamp("at").alias("latest"))
+        counts = posted.withColumn("window_start", F.date_trunc("hour", "latest")).groupBy("window_start").agg(F.max("latest").alias("latest"), F.count("*").alias("posts"))
+        whole = counts.select("window_start", "posts", *[F.lit(0).cast("long").alias(c) for c in ("positive", "neutral", "negative")], F.lit(0.0).alias("total_polarity"), "latest")
+        jobs.write_batch_folder(whole, paths.table(), batch)
+    found = {r.window_start.hour: r.posts for r in jobs.final_hours(spark, paths, "2 hours").collect()}
+    # Before the last micro-batch it was 13:30, so the hour of ten was over since 11:30 and its post at 10:30 came too late.
+    assert found == {10: 2, 11: 2}
+
+
+def test_scoring_stream_starts_again_after_a_stop_while_preparing(spark, sf001, monkeypatch):
+    root = new_work_path(spark, "t-stopped")
+
+    class Stopped(Exception):
+        pass
+
+    for step in ["train_on_split", "run_available"]:
+        original = getattr(streams, step)
+
+        def then_stop(*args, original=original, **options):
+            original(*args, **options)
+            raise Stopped
+
+        with monkeypatch.context() as patch:
+            patch.setattr(streams, step, then_stop)
+            with pytest.raises(Stopped):
+                streams.stream_score_posts(spark, sf001, root=root)
+    resumed = streams.stream_score_posts(spark, sf001, root=root)
+    assert bag(resumed, ["tweet_id", "prediction"]) == bag(streams.stream_score_posts(spark, sf001), ["tweet_id", "prediction"])
 
 
 def test_scoring_stream_resumes(spark, sf001):
@@ -118,14 +186,10 @@ def test_ingest_progress_marks():
 
 
 def test_memory_sink_tally(spark, sf001):
-    from pyspark.ml import PipelineModel
-
-    from plume.streaming.sources import hourly_csv_stream
-
     root = new_work_path(spark, "t-memory")
     streams.score_held_out_stream(spark, sf001, root)
-    model = PipelineModel.load(root + "/model")
-    stream = hourly_csv_stream(spark, root + "/held-out-by-hour", files_per_trigger=1)
+    model, source = streams.held_out_stream(spark, sf001, root)
+    stream = hourly_csv_stream(spark, source, files_per_trigger=1)
     run_available(jobs.score_posts_to_memory(stream, model, "scored_in_memory", every=None))
     memory = spark.table("scored_in_memory")
     files = spark.read.parquet(root + "/stream/output")
