@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plume.functions.time import hour_start
 from plume.operators.lexicon import Lexicons
-from plume.operators.model import predictions
+from plume.operators.model import joins_dictionaries, predictions
 from plume.operators.sentiment import label_posts, sentiment_counts
 from plume.operators.topics import hashtag_posts, ranked, with_matched_rules, with_rule_ids
 from plume.schema import POST_COLUMNS, SENTIMENT_CLASSES
@@ -242,8 +242,17 @@ def trending_topics(posts: DataFrame, paths: StreamPaths, k: int = 50) -> DataSt
 
 
 def score_posts(posts: DataFrame, model: PipelineModel, paths: StreamPaths, name: str = "scored_posts") -> DataStreamWriter:
-    """Arriving raw posts scored by a fitted sentiment model, one folder per micro-batch."""
-    return _each_batch(posts, paths, name, lambda batch: predictions(model, batch, ["tweet_id", "hour"]))
+    """Arriving raw posts scored by a fitted sentiment model, one folder per micro-batch.
+
+    Unless the model joins its dictionaries, its plan is made once for the whole stream.
+    """
+
+    def scored(df: DataFrame) -> DataFrame:
+        return predictions(model, df, ["tweet_id", "hour"])
+
+    if joins_dictionaries(model):
+        return _each_batch(posts, paths, name, scored)
+    return _each_batch(scored(posts), paths, name, lambda batch: batch)
 
 
 def topic_sentiment(lines: DataFrame, rules: DataFrame, model: PipelineModel, paths: StreamPaths) -> DataStreamWriter:
