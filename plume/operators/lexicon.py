@@ -4,9 +4,9 @@ Both steps look every token up in a dictionary.  Small dictionaries are
 embedded in the plan (``InlineLookup``) and applied with ``transform``:
 a narrow, stateless projection that needs no shuffle and also runs on
 streams.  A dictionary too large to embed is applied by exploding the
-token lists with their positions, joining to the dictionary (broadcast
-when its measured size allows, otherwise a shuffle join) and regrouping
-the tokens by a row key.
+token lists with their positions, joining to the dictionary (Spark
+broadcasts it or shuffles both sides, by its size) and regrouping the
+tokens by a row key.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ from plume.operators.dictionaries import (
 
 POLARITY_DECIMALS = 9
 
-# Dictionaries with at most this many rows are broadcast on the join path.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -93,12 +90,6 @@ class Lexicons:
         return self.forms_inline is not None and self.weights_inline is not None
 
 
-def dictionary_side(table: DataFrame) -> DataFrame:
-    """Broadcast the dictionary when a bounded count proves it small."""
-    small = table.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    return F.broadcast(table) if small else table
-
-
 def with_lemmas(df: DataFrame, tokens: str, out: str, lex: Lexicons) -> DataFrame:
     """Add ``out``: the lemmatized ``tokens``."""
     if lex.forms_inline is not None:
@@ -141,7 +132,7 @@ def map_tokens_by_join(
     exploded = keyed.select(
         *others, row_key, F.col(tokens).isNull().alias("__plume_null"), F.posexplode_outer(tokens).alias(pos, tok)
     )
-    side = dictionary_side(table.select(F.col(key).alias("__plume_key"), F.col(value).alias(mapped)))
+    side = table.select(F.col(key).alias("__plume_key"), F.col(value).alias(mapped))
     joined = exploded.join(side, exploded[tok] == side["__plume_key"], "left")
     element = F.coalesce(F.col(mapped), F.col(tok)) if keep_unmatched else F.col(mapped)
     pieces = F.collect_list(F.when(F.col(pos).isNotNull(), F.struct(F.col(pos).alias("p"), element.alias("v"))))

@@ -11,6 +11,8 @@ matched by joining the candidate phrases to the terms instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,8 +98,12 @@ def active_at(created: Column | str, deleted: Column | str, t: Column) -> Column
     return (_col(created) <= t) & (_col(deleted).isNull() | (t < _col(deleted)))
 
 
-def candidate_phrases(text: Column | str, max_words: int) -> Column:
-    """Every run of 1..``max_words`` consecutive words of the lower-cased text, exactly as written.
+def candidate_phrases(text: Column | str, lengths: Callable[[Column], Column]) -> Column:
+    """Runs of consecutive words of the lower-cased text, exactly as written.
+
+    ``lengths`` gives, for a word, how many words the phrases that begin with
+    it may have (an array, or null for none).  So one long rule costs time
+    only where a text has its first word.
 
     The text is cut into alternating runs of white space and non-white
     space; a phrase of k words starting at a word is the concatenation of
@@ -108,26 +114,25 @@ def candidate_phrases(text: Column | str, max_words: int) -> Column:
     """
     ws = P.UNICODE_WS_CLASS
     runs = F.regexp_extract_all(F.lower(_col(text)), F.lit(f"[{ws}]+|[^{ws}]+"), 0)
+    none = F.array().cast("array<int>")
 
     def phrases(parts: Column) -> Column:
         n = F.size(parts)
         first_word = F.when(F.element_at(parts, 1).rlike(f"^[{ws}]"), F.lit(2)).otherwise(F.lit(1))
-        per_length = []
-        for k in range(1, max_words + 1):
-            span = 2 * k - 1
-            last_start = n - (span - 1)
-            starts = F.when(last_start >= first_word, F.sequence(first_word, last_start, F.lit(2))).otherwise(
-                F.array().cast("array<int>")
-            )
-            per_length.append(F.transform(starts, _joined_span(parts, span)))
-        return F.flatten(F.array(*per_length))
+        starts = F.when(n >= first_word, F.sequence(first_word, n, F.lit(2))).otherwise(none)
+
+        def beginning_at(i: Column) -> Column:
+            fitting = F.filter(F.coalesce(lengths(F.element_at(parts, i)), none), lambda k: i + 2 * k - 2 <= n)
+            return F.transform(fitting, lambda k: F.array_join(F.slice(parts, i, 2 * k - 1), ""))
+
+        return F.flatten(F.transform(starts, beginning_at))
 
     return F.when(F.size(runs) > 0, let(runs, phrases)).otherwise(F.array().cast("array<string>"))
 
 
-def _joined_span(parts: Column, span: int):
-    """Element function: the ``span`` parts starting at position ``i``, concatenated."""
-    return lambda i: F.array_join(F.slice(parts, i, span), "")
+def term_words(term: Column | str) -> Column:
+    """The words of a rule term."""
+    return F.regexp_extract_all(_col(term), F.lit(f"[^{P.UNICODE_WS_CLASS}]+"), 0)
 
 
 def rule_table(rules: DataFrame, term_col: str = "term", id_col: str = "rule_id", start_col: str | None = None, end_col: str | None = None) -> DataFrame:
@@ -144,17 +149,18 @@ class PhraseRules:
     """Rule terms prepared for in-row matching.
 
     ``lookup`` maps a lower-cased term to the positions of the rules that
-    use it; ``ids``, ``starts`` and ``ends`` give each rule's id and the
+    use it, ``lengths`` the first word of terms to their numbers of words;
+    ``ids``, ``starts`` and ``ends`` give each rule's id and the
     period it is in force, in epoch microseconds (null bounds mean always).
     """
 
-    def __init__(self, lookup: InlineLookup, ids: list, starts: list, ends: list, max_words: int, id_type: str):
+    def __init__(self, lookup: InlineLookup, lengths: InlineLookup, ids: list, starts: list, ends: list, id_type: str):
         self.lookup = lookup
+        self.lengths = lengths
         self.id_type = id_type
         self.ids = ids
         self.starts = starts
         self.ends = ends
-        self.max_words = max_words
 
     @classmethod
     def from_table(
@@ -168,19 +174,22 @@ class PhraseRules:
     ) -> "PhraseRules":
         """Bring a bounded rule table into the plan; raises when it exceeds ``max_rules``."""
         table = rule_table(rules, term_col, id_col, start_col, end_col)
-        rows = table.limit(max_rules + 1).collect()
+        rows = table.withColumn("words", term_words("term")).limit(max_rules + 1).collect()
         if len(rows) > max_rules:
             raise ValueError(f"more than {max_rules} rules; match them with a join instead")
         rows.sort(key=lambda r: (r["term"], str(r["id"]), str(r["start"])))
         spark = rules.sparkSession
         by_term: dict[str, list[int]] = {}
+        by_first: dict[str, set[int]] = {}
         for i, r in enumerate(rows):
             by_term.setdefault(r["term"], []).append(i)
+            by_first.setdefault(r["words"][0] if r["words"] else "", set()).add(len(r["words"]))
         pairs = spark.createDataFrame([(t, ix) for t, ix in by_term.items()], "k string, v array<int>")
         lookup = inline_lookup(pairs, "k", "v", max_rules)
-        max_words = max([len(t.split()) for t in by_term] or [1])
+        firsts = spark.createDataFrame([(w, sorted(n)) for w, n in by_first.items()], "k string, v array<int>")
+        lengths = inline_lookup(firsts, "k", "v", max_rules)
         id_type = table.schema["id"].dataType.simpleString()
-        return cls(lookup, [r["id"] for r in rows], [r["start"] for r in rows], [r["end"] for r in rows], max_words, id_type)
+        return cls(lookup, lengths, [r["id"] for r in rows], [r["start"] for r in rows], [r["end"] for r in rows], id_type)
 
     def matched_ids(self, text: Column | str, at: Column | None = None) -> Column:
         """Distinct ids of the rules whose term occurs in ``text`` and that are in force at ``at``.
@@ -194,7 +203,7 @@ class PhraseRules:
 
     def _matched(self, text: Column, at: Column | None) -> Column:
         empty = F.array().cast("array<int>")
-        hits = F.flatten(F.transform(candidate_phrases(text, self.max_words), lambda c: F.coalesce(self.lookup.get(c), empty)))
+        hits = F.flatten(F.transform(candidate_phrases(text, self.lengths.get), lambda c: F.coalesce(self.lookup.get(c), empty)))
         if at is not None:
             starts = literal_array(self.starts, "bigint")
             ends = literal_array(self.ends, "bigint")
@@ -233,12 +242,12 @@ def with_rule_ids(
     if table.limit(max_inline_rules + 1).count() <= max_inline_rules:
         phrases = PhraseRules.from_table(rules, max_rules=max_inline_rules, **rule_cols)
         return with_computed(posts, out, phrases.matched_ids(text_col, at)).where(F.size(out) > 0)
-    words = F.regexp_extract_all("term", F.lit(f"[^{P.UNICODE_WS_CLASS}]+"), 0)
-    max_words = table.agg(F.max(F.size(words))).first()[0] or 1
+    used = table.agg(F.sort_array(F.collect_set(F.size(term_words("term"))))).first()[0]
+    lengths = literal_array(used, "int")
     keyed = materialize(posts.withColumn("__row", F.monotonically_increasing_id()), "keyed-posts")
     at_micros = F.unix_micros(at_col) if timed else F.lit(None).cast("long")
     cands = keyed.where(F.col(text_col).isNotNull()).select(
-        "__row", at_micros.alias("__at"), F.explode(F.array_distinct(candidate_phrases(text_col, max_words))).alias("term")
+        "__row", at_micros.alias("__at"), F.explode(F.array_distinct(candidate_phrases(text_col, lambda word: lengths))).alias("term")
     )
     hits = cands.join(table, "term")
     if timed:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from plume.functions.time import hour_start
 from plume.operators.dictionaries import inline_lookup
-from plume.operators.lexicon import dictionary_side
 from plume.operators.posts import dedupe_posts, latest_profiles, merge_profiles, profile_updates
 from plume.operators.sentiment import label_posts
 from plume.operators.topics import split_rule_value, with_matched_rules
@@ -186,7 +185,7 @@ def sentiment_by_rule_language(spark: SparkSession, data_dir: str) -> DataFrame:
         per_lang = labelled.select(F.explode(langs).alias("lang"), "sentiment", "polarity")
     else:
         keyed = labelled.select(F.monotonically_increasing_id().alias("row"), F.explode(ids).alias("rid"), "sentiment", "polarity")
-        joined = keyed.join(dictionary_side(rules), F.col("rid") == F.col("rule_id"), "left")
+        joined = keyed.join(rules, F.col("rid") == F.col("rule_id"), "left")
         per_lang = joined.dropDuplicates(["row", "lang"]).select("lang", "sentiment", "polarity")
     return per_lang.groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"),

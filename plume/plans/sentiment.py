@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plume.functions.text import hashtags
 from plume.functions.time import hour_of_day, hour_start
-from plume.operators.lexicon import dictionary_side, lexicon_matches, map_tokens_by_join
+from plume.operators.lexicon import lexicon_matches, map_tokens_by_join
 from plume.operators.posts import latest_profiles
 from plume.operators.sampling import sample_by_key
 from plume.operators.sentiment import class_tally, sentiment_counts
@@ -73,7 +73,7 @@ def _country_of_place(places: DataFrame) -> DataFrame:
         if levels < 0:
             raise ValueError("places contain each other: parent_woeid has a cycle")
         levels -= 1
-        stepped = state.join(dictionary_side(kinds), state["next"] == kinds["a_woeid"], "left")
+        stepped = state.join(kinds, state["next"] == kinds["a_woeid"], "left")
         state = stepped.select(
             "woeid",
             F.coalesce("country_woeid", F.when(F.col("a_type") == "Country", F.col("a_woeid"))).alias("country_woeid"),
@@ -99,7 +99,7 @@ def sentiment_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
         places.select(F.col("woeid").alias("country_woeid"), F.col("name").alias("country_name")), "country_woeid", "left"
     )
     located = per_author.join(homes, "author_id", "left").join(
-        dictionary_side(countries), F.col("home_woeid") == countries["woeid"], "left"
+        countries, F.col("home_woeid") == countries["woeid"], "left"
     )
     return located.groupBy("country_woeid", "country_name").agg(
         F.sum("posts").cast("long").alias("posts"), *[F.sum(k).cast("long").alias(k) for k in SENTIMENT_CLASSES]
@@ -119,7 +119,7 @@ def top_terms_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 def _known_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicons(spark, data_dir)
-    return dictionary_side(lex.weights.select(F.col("term").alias("lemma"), F.lit(True).alias("known")))
+    return lex.weights.select(F.col("term").alias("lemma"), F.lit(True).alias("known"))
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

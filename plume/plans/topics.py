@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from plume.functions.text import hashtags, is_retweet
 from plume.functions.time import utc_date
-from plume.operators.lexicon import dictionary_side
 from plume.operators.topics import active_at, hashtag_posts, top_mentioned, trending_hashtags, with_matched_rules
 from plume.plans.common import table, tweets
 from plume.plans.ingest import stream_rule_terms
@@ -189,7 +188,7 @@ def trend_fetch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("name").alias("distinct_trends")
     )
     places = table(spark, data_dir, "places").select("woeid", F.col("name").alias("place_name"))
-    out = fetches.join(names, ["woeid", "day"], "left").join(dictionary_side(places), "woeid", "left")
+    out = fetches.join(names, ["woeid", "day"], "left").join(places, "woeid", "left")
     return out.select(
         "woeid", "day", "place_name", "fetches", "failed", F.coalesce("distinct_trends", F.lit(0)).alias("distinct_trends")
     )

@@ -67,16 +67,23 @@ class IngestProgress:
     """Running count of ingested posts, reported each time it passes a multiple of ``every``.
 
     Counts come from metrics observed while each micro-batch is written,
-    so reporting costs no extra pass over the data.
+    so reporting costs no extra pass over the data.  A stream that resumes
+    counts on from the posts it has stored.
     """
 
-    def __init__(self, every: int = 5_000, start: int = 0):
+    def __init__(self, every: int = 5_000):
         self.every = every
-        self.total = start
+        self.total: int | None = None
         self.reports: list[int] = []
 
+    def resume(self, stored: Callable[[], int]) -> None:
+        """Count on from what earlier runs ``stored``, unless this run has counted already."""
+        if self.total is None:
+            self.total = stored()
+
     def add(self, rows: int) -> None:
-        before, self.total = self.total, self.total + rows
+        before = self.total or 0
+        self.total = before + rows
         for mark in range((before // self.every + 1) * self.every, self.total + 1, self.every):
             self.reports.append(mark)
             log.info("ingested %d posts", mark)
@@ -118,6 +125,7 @@ def ingest_events(lines: DataFrame, paths: StreamPaths, progress: IngestProgress
             rows = observed.get["rows"]
             log.info("ingest batch %d: %d posts", batch_id, rows)
             if progress is not None:
+                progress.resume(lambda: stored_before(batch.sparkSession, batch_id))
                 progress.add(rows)
             rejects = classified.where(F.col("reason").isNotNull()).select("landed_at", "line", "reason")
             write_batch_folder(rejects, paths.table("quarantine"), batch_id)

@@ -12,7 +12,7 @@ from plume.plans import ingest, posts, sentiment, streams, topics
 from plume.session import new_work_path
 from plume.streaming import jobs
 from plume.streaming.runner import StreamPaths, configure_streaming, run_available
-from plume.streaming.sources import hourly_csv_stream, post_stream
+from plume.streaming.sources import hourly_csv_stream, line_stream, post_stream
 from plume.tables import read_table
 
 
@@ -185,6 +185,17 @@ def test_ingest_progress_marks():
     assert progress.reports == [5, 10, 15] and progress.total == 16
 
 
+def test_progress_counts_on_when_a_stream_resumes(spark, sf001):
+    folder = new_work_path(spark, "t-progress")
+    paths, totals = StreamPaths(f"{folder}/stream"), []
+    for _ in grow(spark, "tweet_events", sf001, folder, parts=2):
+        progress = jobs.IngestProgress(every=50)
+        run_available(jobs.ingest_events(line_stream(spark, f"{folder}/tweet_events.parquet"), paths, progress))
+        totals.append(progress.total)
+    assert 0 < totals[0] < totals[1] == ingest.ingest_events_to_csv(spark, sf001).count()
+    assert progress.reports[0] > totals[0]
+
+
 def test_memory_sink_tally(spark, sf001):
     root = new_work_path(spark, "t-memory")
     streams.score_held_out_stream(spark, sf001, root)

@@ -7,6 +7,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from plume.operators.topics import with_matched_rules
 from plume.plans import ingest, posts, topics
 from plume.sources.events import event_posts
 from plume.tables import read_table
@@ -156,7 +157,6 @@ def test_sentiment_by_rule_language(spark, sf01):
 
 
 def test_join_path_equals_inline_rule_matching(spark, sf001):
-    from plume.operators.topics import with_matched_rules
     from plume.plans.ingest import stream_rule_terms
 
     posts = event_posts(read_table(spark, sf001, "tweet_events"))
@@ -165,3 +165,19 @@ def test_join_path_equals_inline_rule_matching(spark, sf001):
     inline = with_matched_rules(posts, rules, **cols)
     joined = with_matched_rules(posts, rules, max_inline_rules=10, **cols)
     assert collections.Counter(tuple(r) for r in inline.collect()) == collections.Counter(tuple(r) for r in joined.collect())
+
+
+def test_long_and_short_rules_match_alike_inline_and_joined(spark):
+    long = " ".join(f"w{i}" for i in range(30))
+    terms = ["w0", "w0 w1", long, "#a", "b  c", "w29 #a"]
+    rules = spark.createDataFrame(list(enumerate(terms)), "rule_id int, term string")
+    texts = [f"X {long} #A", long, long[:-1], " b  c", "b c", "w0", "", None, "  ", "w0 w1 w0 w1"]
+    posts = spark.createDataFrame([(t,) for t in texts], "tweet_text string")
+
+    def words(text):
+        return f" {text.lower()} "
+
+    want = {t: sum(words(term) in words(t) for term in terms) for t in texts if t}
+    for most in (100, 0):
+        found = {r.tweet_text: r.matched_rules for r in with_matched_rules(posts, rules, max_inline_rules=most).collect()}
+        assert found == {t: n for t, n in want.items() if n}
