@@ -73,17 +73,17 @@ class IngestProgress:
 
     def __init__(self, every: int = 5_000):
         self.every = every
-        self.total: int | None = None
+        self.total = 0
+        self.counting = False
         self.reports: list[int] = []
 
     def resume(self, stored: Callable[[], int]) -> None:
         """Count on from what earlier runs ``stored``, unless this run has counted already."""
-        if self.total is None:
-            self.total = stored()
+        if not self.counting:
+            self.total, self.counting = stored(), True
 
     def add(self, rows: int) -> None:
-        before = self.total or 0
-        self.total = before + rows
+        before, self.total = self.total, self.total + rows
         for mark in range((before // self.every + 1) * self.every, self.total + 1, self.every):
             self.reports.append(mark)
             log.info("ingested %d posts", mark)
