@@ -87,7 +87,7 @@ def mixing_plan(
     )
     running = running.select("source", "size", "place", "rest", (F.col("before") + F.col("within") + F.col("size")).alias("sum"))
     running = materialize(running, "mixing-order")
-    fits = F.col("sum") <= F.col("rest")
+    fits = (F.col("rest") > 0) & (F.col("sum") <= F.col("rest"))  # else empty documents fit a source at its cap
     taken = running.groupBy(F.col("source").alias("named")).agg(
         F.max(F.when(fits, F.col("place"))).alias("last"), F.coalesce(F.max(F.when(fits, F.col("sum"))), F.lit(0)).alias("taken")
     )
@@ -122,7 +122,7 @@ def mix_sources(
     more or less allows.
 
     Null texts have size 0.  A null source is a source of its own.  Rows
-    that repeat an id are taken equally often.  Columns that already have
+    that repeat an id are taken equally often, null ids included.  Columns that already have
     one of the new names are replaced.
     """
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
