@@ -1,10 +1,8 @@
 """SQL functions, streamed scoring and the remaining model summaries."""
 
 import collections
-import os
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from plume.functions import text as T
@@ -35,7 +33,7 @@ def test_sql_functions_equal_column_functions(spark, sf01):
 def test_streamed_scores_equal_batch_scores(spark, sf001):
     root = new_work_path(spark, "t-score-eq")
     sink = streams.score_held_out_stream(spark, sf001, root)
-    model = PipelineModel.load(os.path.join(root, "model"))
+    model, _ = streams.held_out_stream(spark, sf001, root)
     held_out = split_by_key(drop_missing(sample_by_key(read_table(spark, sf001, "tweets")))).where("split = 'test'")
     batch = predictions(model, held_out)
 
