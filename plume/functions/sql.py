@@ -8,11 +8,11 @@ worker.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from plume.functions import patterns as P
 from plume.functions.text import DEFAULT_MAX_MATCHES, default_stop_words
-from plume.operators.dictionaries import InlineLookup, inline_lookup
+from plume.operators.dictionaries import InlineLookup, base_forms, inline_lookup, irregular_forms
 
 
 def sql_string(value: str) -> str:
@@ -35,11 +35,41 @@ def lookup_sql(lookup: InlineLookup, key: str) -> str:
     return f"try_element_at(try_element_at(array({', '.join(maps)}), pmod(hash({key}), {len(maps)}) + 1), {key})"
 
 
-def register_text_functions(spark: SparkSession, lex=None, max_matches: int = DEFAULT_MAX_MATCHES) -> list[str]:
-    """Register strip_markup, clean_text, tokenize, remove_stop_words and, given lexicons, lemmatize.
+#: What the regular endings of a verb form leave as possible base forms: an ending, and what takes its place.
+ENDINGS = {"": [""], "s": [""], "es": [""], "ed": ["", "e"], "ing": ["", "e"], "ies": ["y"]}
 
-    ``lemmatize`` holds the whole dictionary of verb forms, since a function
-    cannot join.  Returns the registered names.
+
+def base_form_sql(bases: list[str], irregular: InlineLookup, token: str) -> str:
+    """SQL for the base form of ``token``, null when unknown.
+
+    An irregular form gives its own base.  Otherwise every regular ending
+    is taken off, and the shortest, then alphabetically first result that
+    is a known base form wins.  Only base forms and irregular forms are
+    stored, not the regular forms.
+    """
+    candidates = []
+    for ending, replacements in ENDINGS.items():
+        stem = f"left({token}, char_length({token}) - {len(ending)})"
+        for new in replacements:
+            base = f"concat({stem}, '{new}')" if new else stem
+            candidates.append(f"if(endswith({token}, '{ending}'), {base}, null)" if ending else token)
+    known = ", ".join(sql_string(b) for b in bases) or "null"
+    found = f"filter(array({', '.join(candidates)}), b -> b IN ({known}))"
+    regular = f"array_min(transform({found}, b -> struct(char_length(b) AS len, b AS base))).base"
+    return f"coalesce({lookup_sql(irregular, token)}, {regular})" if len(irregular) else regular
+
+
+def register_text_functions(
+    spark: SparkSession,
+    lemma_bases: DataFrame | None = None,
+    lemma_exceptions: DataFrame | None = None,
+    max_matches: int = DEFAULT_MAX_MATCHES,
+) -> list[str]:
+    """Register strip_markup, clean_text, tokenize, remove_stop_words and, given the dictionary tables, lemmatize.
+
+    A function cannot join, so ``lemmatize`` holds the base forms and the
+    irregular forms of verbs; regular endings are taken off by rule.
+    Returns the registered names.
     """
     strip = f"array_join(split(s, {_raw(P.NOISE)}, {max_matches + 1}), '')"
     ws = P.ASCII_WS_CLASS
@@ -51,12 +81,14 @@ def register_text_functions(spark: SparkSession, lex=None, max_matches: int = DE
         "tokenize": ("s STRING", "ARRAY<STRING>", f"regexp_extract_all(lower(s), {_raw(f'[^{ws}]+')}, 0)"),
         "remove_stop_words": ("a ARRAY<STRING>", "ARRAY<STRING>", f"filter(a, t -> NOT lower(t) IN ({stops}))"),
     }
-    if lex is not None:
-        forms = lex.forms_inline or inline_lookup(lex.forms, "form", "lemma", max_entries=lex.forms.count())
+    if lemma_bases is not None and lemma_exceptions is not None:
+        bases = sorted(r["base"] for r in base_forms(lemma_bases).collect())
+        forms = irregular_forms(lemma_exceptions)
+        irregular = inline_lookup(forms, "form", "lemma", max_entries=forms.count())
         bodies["lemmatize"] = (
             "a ARRAY<STRING>",
             "ARRAY<STRING>",
-            f"transform(a, t -> coalesce({lookup_sql(forms, 't')}, t))",
+            f"transform(a, t -> coalesce({base_form_sql(bases, irregular, 't')}, t))",
         )
     for name, (params, returns, body) in bodies.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")

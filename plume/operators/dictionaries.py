@@ -56,6 +56,30 @@ def _norm(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(col, f"^[{ws}]+|[{ws}]+$", ""))
 
 
+def base_forms(lemma_bases: DataFrame, pos: str = "v") -> DataFrame:
+    """The distinct base forms of a word class, trimmed and lower-cased: ``(base)``."""
+    return (
+        lemma_bases.where(F.col("pos") == pos)
+        .select(_norm("base").alias("base"))
+        .where(F.col("base") != "")
+        .distinct()
+    )
+
+
+def _irregular_candidates(lemma_exceptions: DataFrame, pos: str) -> DataFrame:
+    return (
+        lemma_exceptions.where(F.col("pos") == pos)
+        .select(_norm("form").alias("form"), _norm("base").alias("lemma"))
+        .where((F.col("form") != "") & (F.col("lemma") != ""))
+    )
+
+
+def irregular_forms(lemma_exceptions: DataFrame, pos: str = "v") -> DataFrame:
+    """One base form per irregular form, the shortest, then the alphabetically first: ``(form, lemma)``."""
+    best = F.min(F.struct(F.char_length("lemma").alias("len"), "lemma"))
+    return _irregular_candidates(lemma_exceptions, pos).groupBy("form").agg(best["lemma"].alias("lemma"))
+
+
 def verb_forms(lemma_bases: DataFrame, lemma_exceptions: DataFrame, pos: str = "v") -> DataFrame:
     """Resolve every known inflected form to one base form: ``(form, lemma)``.
 
@@ -67,12 +91,6 @@ def verb_forms(lemma_bases: DataFrame, lemma_exceptions: DataFrame, pos: str = "
     first.  Form, base and the word class are compared after trimming and
     lower-casing form and base.
     """
-    bases = (
-        lemma_bases.where(F.col("pos") == pos)
-        .select(_norm("base").alias("base"))
-        .where(F.col("base") != "")
-        .distinct()
-    )
     b = F.col("base")
     stem = F.expr("substr(base, 1, char_length(base) - 1)")
     generated = F.concat(
@@ -80,13 +98,10 @@ def verb_forms(lemma_bases: DataFrame, lemma_exceptions: DataFrame, pos: str = "
         F.when(b.endswith("e"), F.array(F.concat(b, F.lit("d")), F.concat(stem, F.lit("ing")))).otherwise(F.array()),
         F.when(b.endswith("y"), F.array(F.concat(stem, F.lit("ies")))).otherwise(F.array()),
     )
-    regular = bases.select(F.explode(generated).alias("form"), b.alias("lemma"), F.lit(1).alias("priority"))
-    irregular = lemma_exceptions.where(F.col("pos") == pos).select(
-        _norm("form").alias("form"), _norm("base").alias("lemma"), F.lit(0).alias("priority")
-    )
-    candidates = irregular.unionByName(regular).where((F.col("form") != "") & (F.col("lemma") != ""))
+    regular = base_forms(lemma_bases, pos).select(F.explode(generated).alias("form"), b.alias("lemma"), F.lit(1).alias("priority"))
+    irregular = _irregular_candidates(lemma_exceptions, pos).withColumn("priority", F.lit(0))
     best = F.min(F.struct("priority", F.char_length("lemma").alias("len"), "lemma"))
-    return candidates.groupBy("form").agg(best["lemma"].alias("lemma"))
+    return irregular.unionByName(regular).groupBy("form").agg(best["lemma"].alias("lemma"))
 
 
 def term_weights(polarity_lexicon: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from plume.operators.sampling import key_hash, sample_by_key, split_by_key
 from plume.operators.sentiment import drop_missing
 from plume.operators.tuning import tune_sentiment_model as tune
 from plume.operators.word_vectors import WordVectorModel
-from plume.plans.common import labelled, lexicons, tweets
+from plume.plans.common import labelled, lexicons, table, tweets
 from plume.schema import POST_COLUMNS
 from plume.session import new_work_path
 from plume.tables import materialize
@@ -267,14 +267,14 @@ def bucket_collisions(spark: SparkSession, data_dir: str, width: int = DEFAULT_N
 
 def sql_stage(spark: SparkSession, data_dir: str, statement: str | None = None) -> DataFrame:
     """Apply a SQL statement over ``__THIS__`` as a model stage; defaults to adding the cleaned text."""
-    register_text_functions(spark, lexicons(spark, data_dir))
+    register_text_functions(spark, table(spark, data_dir, "lemma_bases"), table(spark, data_dir, "lemma_exceptions"))
     stage = SQLTransformer(statement=statement or "SELECT *, clean_text(tweet_text) AS cleansed FROM __THIS__")
     return stage.transform(tweets(spark, data_dir))
 
 
 def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning, tokenizing and lemmatizing called by name from SQL over the post table."""
-    register_text_functions(spark, lexicons(spark, data_dir))
+    register_text_functions(spark, table(spark, data_dir, "lemma_bases"), table(spark, data_dir, "lemma_exceptions"))
     tweets(spark, data_dir).createOrReplaceTempView("plume_posts")
     return spark.sql(
         "SELECT tweet_id, clean_text(tweet_text) AS cleansed, "

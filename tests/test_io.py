@@ -13,7 +13,7 @@ from plume.plans import ingest
 from plume.plans.streams import csv_write_by_hour, write_posts_by_hour
 from plume.schema import POST_SCHEMA
 from plume.session import new_work_path
-from plume.sources.csv import read_posts_csv, write_posts_csv
+from plume.sources.csv import csv_records, read_large_posts_csv, read_posts_csv, write_posts_csv
 from plume.sources.events import classify_events, event_posts, rejected_lines, scan_events
 from plume.tables import read_table
 
@@ -53,6 +53,36 @@ def test_csv_malformed_rows_dropped_and_count_agrees(spark):
     assert sorted(r["author_id"] for r in df.collect()) == [1, 4]
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, sf001):
+    path = new_work_path(spark, "t-large-csv")
+    write_posts_csv(spark.read.parquet(os.path.join(sf001, "tweets.parquet")).coalesce(1), path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        # blocks of a few posts, so that many begin inside a quoted field
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        assert spark.read.text(path).rdd.getNumPartitions() > 50
+        split = read_large_posts_csv(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    assert collections.Counter(map(tuple, split)) == collections.Counter(map(tuple, read_posts_csv(spark, path).collect()))
+
+
+def test_large_csv_with_other_line_ends_and_bad_rows(spark):
+    path = new_work_path(spark, "t-large-bad-csv")
+    os.makedirs(path)
+    # made up for the test: Windows line ends, a blank line, a quoted blank line and an id that is no number
+    rows = ["author_id,tweet_created_at,tweet_id,tweet_text", '1,,2,"a\n\n""b"""', "", "x,,3,bad", "4,,5,plain"]
+    with open(os.path.join(path, "part.csv"), "w", newline="") as f:
+        f.write("\r\n".join(rows) + "\r\n")
+    assert csv_records(spark, path).count() == 3
+    kept = read_large_posts_csv(spark, path, drop_malformed=True)
+    assert sorted((r.author_id, r.tweet_id, r.tweet_text) for r in kept.collect()) == [(1, 2, 'a\n\n"b"'), (4, 5, "plain")]
+    assert kept.count() == 2
+
+
 def test_write_by_hour_refuses_existing_target(spark, sf001):
     posts = read_table(spark, sf001, "tweets")
     path = new_work_path(spark, "t-hourly")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plume.functions import text as T
 from plume.functions.sql import register_text_functions
+from plume.operators.dictionaries import verb_forms
 from plume.operators.lexicon import Lexicons, lemmatize
 from plume.operators.model import predictions
 from plume.operators.sampling import sample_by_key, split_by_key
@@ -19,7 +20,7 @@ from plume.tables import read_table
 
 def test_sql_functions_equal_column_functions(spark, sf01):
     lex = Lexicons.build(read_table(spark, sf01, "lemma_bases"), read_table(spark, sf01, "lemma_exceptions"), read_table(spark, sf01, "polarity_lexicon"))
-    register_text_functions(spark, lex)
+    register_text_functions(spark, read_table(spark, sf01, "lemma_bases"), read_table(spark, sf01, "lemma_exceptions"))
     posts = read_table(spark, sf01, "tweets")
     both = posts.select(
         T.clean_text("tweet_text").alias("c1"),
@@ -30,6 +31,18 @@ def test_sql_functions_equal_column_functions(spark, sf01):
     assert both.where(~F.col("c1").eqNullSafe(F.col("c2")) | ~F.col("l1").eqNullSafe(F.col("l2"))).count() == 0
 
 
+def test_sql_lemmatize_knows_every_form(spark, sf01):
+    bases, exceptions = read_table(spark, sf01, "lemma_bases"), read_table(spark, sf01, "lemma_exceptions")
+    register_text_functions(spark, bases, exceptions)
+    more = ["d", "s", "ing", "ies", "es", "", "unknownd", "xyzing"]
+    forms = verb_forms(bases, exceptions)
+    assert forms.where(F.expr("lemmatize(array(form))[0] != lemma")).count() == 0
+    # endings on top of every form, most of which are no forms themselves
+    longer = forms.select(F.explode(F.transform(F.array(*map(F.lit, more)), lambda e: F.concat("form", e))).alias("token"))
+    both = longer.join(forms, longer["token"] == forms["form"], "left")
+    assert both.where(F.expr("lemmatize(array(token))[0] != coalesce(lemma, token)")).count() == 0
+
+
 def test_streamed_scores_equal_batch_scores(spark, sf001):
     root = new_work_path(spark, "t-score-eq")
     sink = streams.score_held_out_stream(spark, sf001, root)
