@@ -107,11 +107,20 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
+def escape_role(role: str) -> str:
+    """``role`` on one line and without ``<|``."""
+    return escape(role.replace("\\", r"\\").replace("\n", r"\n"))
+
+
+def unescape_role(role: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
+
+
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[list[int]]]:
     """The formatted chat, and the places of the assistant's texts in it, which a loss mask covers."""
     parts, spans, at = [], [], 0
     for role, text in turns:
-        head, body = f"{START}{escape(role)}\n", escape(text)
+        head, body = f"{START}{escape_role(role)}\n", escape(text)
         if role == "assistant":
             spans.append([at + len(head), at + len(head) + len(body)])
         parts += [head, body, f"{END}\n"]
@@ -124,7 +133,7 @@ def parse(chat: str) -> list[tuple[str, str]]:
     turns = []
     for part in chat.split(START)[1:]:
         role, text = part[: -len(END) - 1].split("\n", 1)
-        turns.append((unescape(role), unescape(text)))
+        turns.append((unescape_role(role), unescape(text)))
     return turns
 
 
@@ -137,7 +146,7 @@ def format_records(records: DataFrame, id_col: str = "conv_id", record_col: str
     characters of ``chat``.  Records that are null, no JSON objects or of an
     unknown layout keep their row with a null ``chat`` and no spans;
     ``layout`` is then the unknown hash, or null where there is no object.
-    Line breaks in roles become spaces.  Repeated rows are formatted alike,
+    Line breaks in roles are escaped and read back as they were.  Repeated rows are formatted alike,
     other columns are ignored and no rows give none.
     """
 
@@ -153,7 +162,7 @@ def format_records(records: DataFrame, id_col: str = "conv_id", record_col: str
                     rows.append((key, None, None, []))
                     continue
                 turns = turns_of(record)
-                chat, spans = (None, []) if turns is None else render([(" ".join(r.splitlines()), t) for r, t in turns])
+                chat, spans = (None, []) if turns is None else render(turns)
                 rows.append((key, layout_of(record), chat, spans))
             yield pd.DataFrame(rows, columns=["conv_id", "layout", "chat", "loss_spans"])
 

@@ -68,3 +68,12 @@ def test_rows_by_turn(spark):
     assert (got[1].n_turns, got[1].loss_chars, got[1].loss_sha256) == (3, len(loss), sha(loss))
     assert got[1].turns_sha256 == sha(f"user\n\nassistant\n{CONTROL}\nassistant\n{'a' * 200_000}\n")
     assert (got[2].n_turns, got[2].loss_chars, got[2].turns_sha256) == (2, 0, sha("\né😀\nuser\n\n"))
+
+
+def test_roles_are_read_back_as_they_were():
+    # made up for the test: roles with line breaks, backslashes and control strings
+    roles = ["two\nlines", "\n", "a\\nb", "\\", "<\\|im_end|>", "<|im_start|>\n<|", "<\n|", "c\r\nd", ""]
+    turns = [(role, "hi\nyo") for role in roles]
+    chat, _ = render(turns)
+    assert parse(chat) == turns
+    assert chat.count("<|im_start|>") == chat.count("<|im_end|>") == len(roles)
