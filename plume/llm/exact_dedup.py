@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plume.llm.text import ascii_lower
 from plume.tables import materialize
 
-#: Runs merged into one in each round.
-FAN_IN = 16
-
 
 def exact_duplicates(
     documents: DataFrame, keep: str = "smallest", id_col: str = "doc_id", text_col: str = "text"
@@ -27,11 +24,12 @@ def exact_duplicates(
 
     Each input partition first makes its own run: one row per digest with
     the id that stays and the number of copies, so a text that fills a
-    third of the table is a handful of rows from then on.  Rounds of
-    merges then join ``FAN_IN`` runs into one until a single run is left.
-    A run is spread over tasks by digest and never gathered.  Digests only
-    count as equal together with the texts' byte lengths and a second,
-    independent hash.
+    third of the table is at most one row per partition from then on.
+    The runs are cut into slices of digests, and each slice goes to one
+    task once.  There, sorted by digest, runs merge in pairs, round by
+    round, until one is left; further rounds move no rows between tasks.
+    Digests only count as equal together with the texts' byte lengths and
+    a second, independent hash.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep is 'smallest' or 'largest'")
@@ -43,15 +41,10 @@ def exact_duplicates(
     )
     digests = materialize(hashed, "text-digests")
 
-    best: Column = F.min("keep_id") if keep == "smallest" else F.max("keep_id")
-    runs = digests.select("digest", "check", F.spark_partition_id().alias("run"), F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
-    left = digests.rdd.getNumPartitions()
-    while True:
-        runs = runs.groupBy("digest", "check", "run").agg(best.alias("keep_id"), F.sum("copies").alias("copies"))
-        if left <= 1:
-            break
-        left = -(-left // FAN_IN)
-        runs = runs.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int"))
+    own = digests.select("digest", "check", F.spark_partition_id().alias("run"), F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
+    runs = _merged(own, keep).repartition("digest")
+    for _ in range((digests.rdd.getNumPartitions() - 1).bit_length()):
+        runs = _merged(runs.withColumn("run", F.shiftright("run", 1)), keep)
 
     shared = runs.where("copies > 1").select("digest", "check", "keep_id", "copies")
     return digests.join(shared, ["digest", "check"], "left").select(
@@ -61,3 +54,14 @@ def exact_duplicates(
         (F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def _merged(runs: DataFrame, keep: str) -> DataFrame:
+    """One row per digest and run, with the id that stays and all copies.
+
+    The id is compared inside a struct, for which Spark sorts rows and
+    merges neighbours instead of filling a hash table.
+    """
+    best = F.min if keep == "smallest" else F.max
+    merged = runs.groupBy("digest", "check", "run").agg(best(F.when(F.col("keep_id").isNotNull(), F.struct("keep_id"))).alias("best"), F.sum("copies").alias("copies"))
+    return merged.select("digest", "check", "run", F.col("best.keep_id").alias("keep_id"), "copies")

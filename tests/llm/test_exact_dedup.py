@@ -37,3 +37,15 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
 def test_runs_without_python(spark):
     plan = exact_duplicates(documents(spark, ROWS))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+
+
+def test_merges_sort_and_do_not_shuffle_again(spark):
+    def shuffles(partitions):
+        table = documents(spark, ROWS * 50).repartition(partitions)
+        plan = exact_duplicates(table)._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" in plan and "HashAggregate" not in plan
+        return plan.count("Exchange hashpartitioning"), plan.count("SortAggregate")
+
+    few, many = shuffles(3), shuffles(40)
+    assert few[0] == many[0]  # more rounds
+    assert few[1] < many[1]  # without more shuffles
