@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
-from bisect import bisect_left, insort
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -53,111 +54,147 @@ def tokenized_pieces(
 
 
 def first_packing(sizes: np.ndarray, length: int) -> list[list[int]]:
-    """Each size, largest first, in the fullest bin that still has room for it."""
+    """The sizes in reading order: each joins the last bin, or opens the next one if it has no room."""
     bins: list[list[int]] = []
-    free: dict[int, list[int]] = {}
-    spaces: list[int] = []  # the keys of free, in order
-    for k in np.argsort(-sizes, kind="stable").tolist():
-        size = int(sizes[k])
-        i = bisect_left(spaces, size)
-        if i < len(spaces):
-            space = spaces[i]
-            where = free[space].pop()
-            if not free[space]:
-                del free[space], spaces[i]
-        else:
-            space, where = length, len(bins)
+    space = 0
+    for k, size in enumerate(sizes.tolist()):
+        if size > space:
             bins.append([])
-        bins[where].append(k)
-        if space > size:
-            if space - size not in free:
-                free[space - size] = []
-                insort(spaces, space - size)
-            free[space - size].append(where)
+            space = length
+        bins[-1].append(k)
+        space -= size
     return bins
 
 
+class _Receivers:
+    """Bins that can take documents, found by their free space and by what they could give back.
+
+    ``reach[r]`` is the largest document that some bin takes in exchange for
+    one document of length ``r``, or for two of ``r`` together.  The different
+    lengths in a bin add up to at most ``length``, so they are few.
+    """
+
+    def __init__(self, length: int):
+        self.length = length
+        self.held: dict[int, dict[int, list[int]]] = {}
+        self.free: dict[int, int] = {}
+        self.bins_with = [{} for _ in range(length + 1)]  # free space -> its bins
+        self.count = np.zeros(length + 1, np.int64)
+        self.reach = np.full(length + 1, -1)
+        self.giving = [[] for _ in range(length + 1)]  # length given back -> heap of (-free, stamp, bin)
+        self.stamp: dict[int, int] = {}
+        self.stamps = itertools.count()
+
+    def _returns(self, held: dict[int, list[int]]) -> set[int]:
+        own = sorted(held)
+        pairs = (x + y for i, x in enumerate(own) for y in own[i:] if x != y or len(held[x]) > 1)
+        return {*own, *(r for r in pairs if r < self.length)}
+
+    def add(self, b: int, held: dict[int, list[int]]) -> None:
+        free = self.length - sum(size * len(docs) for size, docs in held.items())
+        self.held[b], self.free[b], self.stamp[b] = held, free, next(self.stamps)
+        self.bins_with[free][b] = None
+        self.count[free] += 1
+        if free:
+            for r in self._returns(held):
+                heappush(self.giving[r], (-free, self.stamp[b], b))
+                self.reach[r] = max(self.reach[r], free + r)
+
+    def remove(self, b: int) -> dict[int, list[int]]:
+        held, free = self.held.pop(b), self.free.pop(b)
+        del self.stamp[b], self.bins_with[free][b]
+        self.count[free] -= 1
+        if free:
+            for r in self._returns(held):
+                if self.reach[r] == free + r:
+                    heap = self.giving[r]
+                    while heap and self.stamp.get(heap[0][2]) != heap[0][1]:
+                        heappop(heap)
+                    self.reach[r] = r - heap[0][0] if heap else -1
+        return held
+
+    def emptiest(self) -> int | None:
+        """The emptiest bin, or none if all are full."""
+        free = int(np.flatnonzero(self.count)[-1]) if self.free else 0
+        return next(iter(self.bins_with[free])) if free else None
+
+    def fullest_with_room(self, size: int) -> int | None:
+        spaces = self.count[size:] > 0
+        at = int(spaces.argmax())
+        return next(iter(self.bins_with[size + at])) if spaces[at] else None
+
+    def least_return(self, size: int) -> int | None:
+        """The least length that some bin gives back for a document of ``size``."""
+        possible = self.reach[1:size] >= size
+        at = int(possible.argmax()) if size > 1 else 0
+        return at + 1 if size > 1 and possible[at] else None
+
+
 def local_search(sizes: np.ndarray, bins: list[list[int]], length: int) -> list[list[int]]:
-    """Empty underfull bins into the others by exchanges that each increase the sum of squared fills.
+    """Empty underfull bins into fuller ones by exchanges that each increase the sum of squared fills.
 
-    The emptiest bin gives: a document moves to the bin it fills best, or
-    takes the place of one or of two smaller documents of a fuller bin,
-    which come back in exchange.  Every exchange makes the giving bin
-    emptier and the other one fuller, so the search ends.  It stops once
-    no fewer bins are possible or nothing more can be exchanged.
+    The emptiest bin gives: a document moves to the fullest bin with room
+    for it, or takes the place of one or of two documents that are smaller
+    together, which come back in exchange.  A bin that cannot be emptied is
+    set aside and the next one gives.  The search ends once no fewer bins
+    are possible, or once no bin can exchange anything.
     """
     fewest = math.ceil(int(sizes.sum()) / length)
-    loads = [int(sizes[b].sum()) for b in bins]
-    under = sorted((k for k, load in enumerate(loads) if load < length), key=loads.__getitem__)
-    count = len(bins)
-    while count > fewest and len(under) > 1:
-        giver = under.pop(0)
-        others = np.array(under)
-        items = np.array([(k, b) for b in under for k in bins[b]])
-        if not _emptied(sizes, bins, loads, length, giver, others, items):
-            break
-        count -= 1
-        under = sorted((k for k in under if loads[k] < length), key=loads.__getitem__)
-    return [b for b in bins if b]
-
-
-def _emptied(sizes, bins, loads, length, giver, others, items) -> bool:
-    """Whether exchanges with the ``others`` bins, whose documents are ``items``, could empty the giving bin."""
-    item, home = items[:, 0].copy(), items[:, 1].copy()
-
-    def put(k: int, into: int, out: list[int]) -> None:
-        nonlocal item, home
-        bins[giver].remove(k)
-        bins[into].append(k)
-        for x in out:
-            bins[into].remove(x)
-            bins[giver].append(x)
-        change = int(sizes[k]) - sum(int(sizes[x]) for x in out)
-        loads[into] += change
-        loads[giver] -= change
-        keep = ~np.isin(item, out)
-        item, home = np.append(item[keep], k), np.append(home[keep], into)
-
-    load = np.array(loads)
-    while bins[giver]:
-        load = np.array(loads)
-        space = length - load[others]
-        best = None  # (increase, document, bin, what comes back)
-        for k in sorted(bins[giver], key=lambda k: -sizes[k]):
-            size = int(sizes[k])
-            fits = np.flatnonzero(space >= size)
-            if len(fits):
-                best = (size, k, int(others[fits[np.argmin(space[fits])]]), [])
+    receivers = _Receivers(length)
+    for b, members in enumerate(bins):
+        held: dict[int, list[int]] = {}
+        for k in members:
+            held.setdefault(int(sizes[k]), []).append(k)
+        receivers.add(b, held)
+    count, exchanged = len(bins), True
+    while exchanged and count > fewest:
+        exchanged, aside = False, []
+        while count > fewest and (giver := receivers.emptiest()) is not None:
+            held = receivers.remove(giver)
+            exchanged |= _give(receivers, held)
+            if held:
+                aside.append((giver, held))
+            else:
+                count -= 1
+        for b, held in aside:
+            receivers.add(b, held)
+    return [[k for docs in held.values() for k in docs] for held in receivers.held.values()]
+
+
+def _give(receivers: _Receivers, held: dict[int, list[int]]) -> bool:
+    """Exchange the documents ``held`` for smaller ones or nothing for as long as possible; whether any was."""
+
+    def take(source: dict[int, list[int]], size: int) -> int:
+        k = source[size].pop()
+        if not source[size]:
+            del source[size]
+        return k
+
+    exchanged = False
+    while held:
+        best = (0, 0, 0)  # how much fuller the other bin gets, the document's size, what comes back
+        for size in sorted(held, reverse=True):
+            if size <= best[0]:
                 break
-            gain = size - sizes[item]
-            fuller = load[home] + gain
-            allowed = np.flatnonzero((gain > 0) & (fuller <= length) & (fuller > load[giver]))
-            if len(allowed):
-                x = allowed[np.argmax(gain[allowed])]
-                if best is None or gain[x] > best[0]:
-                    best = (int(gain[x]), k, int(home[x]), [int(item[x])])
-        if best is None:
-            best = _two_for_one(sizes, bins, load, length, giver, others)
-        if best is None:
-            return False
-        put(*best[1:])
-    return True
-
-
-def _two_for_one(sizes, bins, load, length, giver, others):
-    """The exchange of one document for two of another bin that fills that bin most, if there is any."""
-    best = None
-    for b in others.tolist():
-        members = sorted(bins[b], key=lambda k: sizes[k])[:64]
-        for k in bins[giver]:
-            for i, x in enumerate(members):
-                for y in members[i + 1 :]:
-                    gain = int(sizes[k] - sizes[x] - sizes[y])
-                    if gain <= 0:
-                        break
-                    if load[b] + gain <= length and load[b] + gain > load[giver] and (best is None or gain > best[0]):
-                        best = (gain, k, b, [x, y])
-    return best
+            if receivers.fullest_with_room(size) is not None:
+                best = (size, size, 0)
+            elif (back := receivers.least_return(size)) is not None:
+                best = max(best, (size - back, size, back))
+        gain, size, back = best
+        if not gain:
+            break
+        b = receivers.giving[back][0][2] if back else receivers.fullest_with_room(size)
+        other = receivers.remove(b)
+        returned = []
+        if back:
+            first = back if back in other else next(x for x in other if back - x in other and (2 * x != back or len(other[x]) > 1))
+            returned = [(x, take(other, x)) for x in (first, back - first) if x]
+        other.setdefault(size, []).append(take(held, size))
+        for x, k in returned:
+            held.setdefault(x, []).append(k)
+        receivers.add(b, other)
+        exchanged = True
+    return exchanged
 
 
 def pack_pieces(pieces: DataFrame, length: int, group_pieces: int = GROUP_PIECES) -> DataFrame:

@@ -111,6 +111,16 @@ def test_local_search_empties_bins():
         assert sorted(k for b in found for k in b) == list(range(120))
 
 
+def test_exchanges_reach_the_fewest_bins_from_reading_order():
+    sizes = np.minimum(np.random.default_rng(9).lognormal(5, 1.2, 5000).astype(int) + 1, 4096)
+    start = first_packing(sizes, 4096)
+    found = local_search(sizes, start, 4096)
+    assert len(found) == -(-sizes.sum() // 4096) < 0.95 * len(start)
+    assert sorted(k for b in found for k in b) == list(range(5000))
+    # where nothing can be exchanged, the search ends with the bins as they were
+    assert len(local_search(np.full(3000, 60), [[k] for k in range(3000)], 100)) == 3000
+
+
 def test_documents_are_placed_without_gaps(spark, path):
     rows = [(i, prose(random.Random(i), random.Random(i).choice([1, 5, 40, 900]))) for i in range(80)]
     rows += [(100 + i, t) for i, t in enumerate(TEXTS)] + [(3, rows[3][1])]
