@@ -49,7 +49,7 @@ def literal_array(values, element_type: str) -> Column:
     return F.expr(f"array({items})") if values else F.array().cast(f"array<{element_type}>")
 
 
-def _norm(c: Column | str) -> Column:
+def normalised(c: Column | str) -> Column:
     """Lower-cased, with leading and trailing white space (any Unicode space) removed."""
     col = F.col(c) if isinstance(c, str) else c
     ws = P.UNICODE_WS_CLASS
@@ -60,7 +60,7 @@ def base_forms(lemma_bases: DataFrame, pos: str = "v") -> DataFrame:
     """The distinct base forms of a word class, trimmed and lower-cased: ``(base)``."""
     return (
         lemma_bases.where(F.col("pos") == pos)
-        .select(_norm("base").alias("base"))
+        .select(normalised("base").alias("base"))
         .where(F.col("base") != "")
         .distinct()
     )
@@ -69,7 +69,7 @@ def base_forms(lemma_bases: DataFrame, pos: str = "v") -> DataFrame:
 def _irregular_candidates(lemma_exceptions: DataFrame, pos: str) -> DataFrame:
     return (
         lemma_exceptions.where(F.col("pos") == pos)
-        .select(_norm("form").alias("form"), _norm("base").alias("lemma"))
+        .select(normalised("form").alias("form"), normalised("base").alias("lemma"))
         .where((F.col("form") != "") & (F.col("lemma") != ""))
     )
 
@@ -111,8 +111,8 @@ def term_weights(polarity_lexicon: DataFrame) -> DataFrame:
     that count once; a term's weight is the mean polarity of its rows,
     whatever their word class.
     """
-    normalised = polarity_lexicon.withColumn("term", _norm("term")).dropDuplicates()
-    return normalised.groupBy("term").agg(F.avg("polarity").alias("weight"))
+    distinct = polarity_lexicon.withColumn("term", normalised("term")).dropDuplicates()
+    return distinct.groupBy("term").agg(F.avg("polarity").alias("weight"))
 
 
 # Target number of keys per hash bucket of an inline dictionary.  Spark

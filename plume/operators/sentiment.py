@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plume.functions.expr import with_computed
@@ -77,3 +77,42 @@ def class_tally(df: DataFrame, class_col: str = "sentiment") -> DataFrame:
     """One row of positive, neutral and negative counts; zeros (never null) when empty."""
     c = F.col(class_col)
     return df.agg(*[F.count_if(c == k).cast("long").alias(k) for k in SENTIMENT_CLASSES])
+
+
+def sentiment_shifts(scored: DataFrame, group: str, hours: int = 24, least_before: int = 30, alert_at: float = 3.0) -> DataFrame:
+    """Each group's polarity per hour against its ``hours`` hours before: score and alert.
+
+    ``scored`` has ``group``, ``window_start`` (an hour's start) and
+    ``polarity``.  Posts are added up per hour first, so a busy group is a
+    row per hour when its hours are compared.  Sums are exact decimals and
+    don't depend on the order of rows.
+    """
+    p = F.col("polarity").cast("decimal(10,9)")
+    hourly = scored.groupBy(group, "window_start").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum(p).alias("total"), F.sum((p * p).cast("decimal(20,18)")).alias("squares")
+    )
+    hour = F.floor(F.unix_seconds("window_start") / 3600)
+    before = Window.partitionBy(group).orderBy(hour).rangeBetween(-hours, -1)
+    compared = hourly.select(
+        group,
+        "window_start",
+        "posts",
+        (F.col("total").cast("double") / F.col("posts")).alias("mean_polarity"),
+        F.sum("posts").over(before).alias("posts_before"),
+        F.sum("total").over(before).cast("double").alias("total"),
+        F.sum("squares").over(before).cast("double").alias("squares"),
+    ).where(F.col("posts_before") >= least_before)
+    n = F.col("posts_before")
+    variance = F.greatest(F.lit(0.0), F.col("squares") - F.col("total") * F.col("total") / n) / (n - 1)
+    spread = F.round(F.sqrt(variance), 6)
+    error = F.nullif(spread, F.lit(0.0)) * F.sqrt(1 / F.col("posts") + 1 / n)
+    mean_before = F.col("total") / n
+    return compared.select(
+        group,
+        "window_start",
+        "posts",
+        "mean_polarity",
+        "posts_before",
+        mean_before.alias("mean_before"),
+        F.round((F.col("mean_polarity") - mean_before) / error, 6).alias("score"),
+    ).withColumn("alert", F.coalesce(F.abs("score") >= alert_at, F.lit(False)))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from plume.functions.text import hashtags
 from plume.functions.time import hour_of_day, hour_start
 from plume.operators.lexicon import lexicon_matches, map_tokens_by_join
-from plume.operators.posts import latest_profiles
+from plume.operators.context import score_in_context
+from plume.operators.posts import dedupe_posts, latest_profiles, with_followers
 from plume.operators.sampling import sample_by_key
-from plume.operators.sentiment import class_tally, sentiment_counts
+from plume.operators.sentiment import class_tally, drop_missing, sentiment_counts, sentiment_shifts
 from plume.operators.topics import ranked, top_k_per_group
 from plume.plans.common import labelled, lexicons, table, tweets
 from plume.schema import SENTIMENT_CLASSES
@@ -49,6 +50,50 @@ def sentiment_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_counts(rows, "hashtag")
 
 
+def _tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post once, labelled, with its distinct ``hashtags``; posts without any are left out."""
+    posts = labelled(spark, data_dir, dedupe_posts(tweets(spark, data_dir)))
+    kept = posts.select("author_id", "tweet_created_at", "polarity", "sentiment", hashtags("tweet_text").alias("hashtags"))
+    return kept.where(F.size("hashtags") > 0)
+
+
+def detect_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which feeling about a hashtag turned, compared with the 24 hours before."""
+    posts = _tagged_posts(spark, data_dir).where(F.col("tweet_created_at").isNotNull())
+    hours = posts.select("polarity", hour_start("tweet_created_at").alias("window_start"), F.explode("hashtags").alias("hashtag"))
+    return sentiment_shifts(hours, "hashtag")
+
+
+def topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followers whom each hashtag's posts could reach, by the counts at posting time, and with which sentiment.
+
+    Added up per hashtag and author first, so that an author's greatest
+    count enters the audience once.
+    """
+    posts = with_followers(_tagged_posts(spark, data_dir), table(spark, data_dir, "authors"))
+    n = F.coalesce("followers", F.lit(0))
+    classes = [f"{c}_impressions" for c in SENTIMENT_CLASSES]
+    per_author = (
+        posts.withColumn("hashtag", F.explode("hashtags"))
+        .groupBy("hashtag", "author_id")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count_if(F.col("followers").isNull()).alias("unknown_posts"),
+            F.max(n).alias("audience"),
+            F.sum(n).alias("impressions"),
+            *[F.sum(F.when(F.col("sentiment") == c, n).otherwise(0)).alias(name) for c, name in zip(SENTIMENT_CLASSES, classes, strict=True)],
+        )
+    )
+    measures = ["posts", "unknown_posts", "audience", "impressions", *classes]
+    return per_author.groupBy("hashtag").agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+
+
+def score_posts_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw post text scored with negation, intensifiers, capitals and exclamation marks."""
+    posts = drop_missing(tweets(spark, data_dir)).select("tweet_id", "tweet_text")
+    return score_in_context(posts, table(spark, data_dir, "polarity_lexicon")).select("tweet_id", "compound", "sentiment")
+
+
 def sentiment_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment counts per author."""
     return sentiment_counts(labelled(spark, data_dir), "author_id")
@@ -179,4 +224,3 @@ def approx_distinct_lemmas(spark: SparkSession, data_dir: str, rsd: float = 0.01
     rows = materialize(labelled(spark, data_dir).select("lemmas"), "lemmas")
     estimate = rows.select(F.explode("lemmas").alias("lemma")).agg(F.approx_count_distinct("lemma", rsd)).first()[0]
     return rows.agg(F.lit(float(estimate)).alias("lemmas_estimate"), F.count(F.lit(1)).alias("posts"))
-
