@@ -18,6 +18,8 @@ UNLISTED = len(SYMBOLS)
 N_SYMBOLS = UNLISTED + 1
 #: Characters that a model looks back at most.
 ORDER = 3
+#: One in this many URLs with a rule is kept from the models and sets the threshold.
+HELD_OUT = 5
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -76,12 +78,13 @@ def log_probabilities(counts: np.ndarray) -> np.ndarray:
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """A verdict for every URL: ``page_id, host, path, rule, verdict, score``.
 
-    The longest fitting rule decides.  All URLs that a rule accepts or
+    The longest fitting rule decides.  Most URLs that a rule accepts or
     blocks also teach two character models of variable order, one of
-    accepted and one of blocked URLs.  ``score`` is the mean difference of
+    accepted and one of blocked URLs; a fifth of them, by a hash, doesn't.  ``score`` is the mean difference of
     the models' log probabilities per character of ``host`` and ``path``.
     URLs without a rule are accepted from the score up that makes the two
-    error rates on the URLs with rules smallest together.
+    error rates on that fifth smallest together, or from 0 up where it
+    lacks one of the two kinds.
 
     The models are tables of ``N_SYMBOLS ** (ORDER + 1)`` numbers whatever
     the number of pages, so they may be broadcast.  Null and empty URLs
@@ -105,7 +108,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
         kind, code = np.nonzero(totals)
         yield pd.DataFrame({"kind": kind, "code": code, "n": totals[kind, code]})
 
-    taught = ruled.where("ruled is not null").select("host", "path", "ruled")
+    unseen = F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT)) == 0
+    taught = ruled.where(F.col("ruled").isNotNull() & ~unseen).select("host", "path", "ruled")
     counted = taught.mapInPandas(count, "kind int, code int, n long").groupBy("kind", "code").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((2, N_SYMBOLS ** (ORDER + 1)))
     counts[counted["kind"].to_numpy(), counted["code"].to_numpy()] = counted["n"].to_numpy()
@@ -121,8 +125,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
 
     scored = materialize(ruled.withColumn("score", score("host", "path")), "scored-urls")
     step = F.round(F.col("score") * 100).cast("int")
-    histogram = scored.where("ruled is not null").groupBy(step.alias("step"), (F.col("ruled") == "allow").alias("allowed")).count()
-    threshold = calibrated([tuple(r) for r in histogram.collect()]) if both else 0.0
+    histogram = scored.where(F.col("ruled").isNotNull() & unseen).groupBy(step.alias("step"), (F.col("ruled") == "allow").alias("allowed")).count()
+    threshold = calibrated([tuple(r) for r in histogram.collect()])
     by_score = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", by_score).alias("verdict"), "score")
 
@@ -130,10 +134,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
 def calibrated(histogram: list[tuple[int, bool, int]]) -> float:
     """The score from which on URLs are accepted, given counts of accepted and blocked ones by hundredths.
 
-    Of equally good scores it is the one nearest to 0, where both models are equally sure.
+    0 where one of the two kinds is missing.  Of equally good scores it is the one nearest to 0, where both models are equally sure.
     """
     allowed = sum(n for _, a, n in histogram if a)
     blocked = sum(n for _, a, n in histogram if not a)
+    if not allowed or not blocked:
+        return 0.0
     change = {step: 0.0 for step, _, _ in histogram}
     for step, accepted, n in histogram:
         change[step] += n / allowed if accepted else -n / blocked
