@@ -13,7 +13,7 @@ from plume.plans import ingest
 from plume.plans.streams import csv_write_by_hour, write_posts_by_hour
 from plume.schema import POST_SCHEMA
 from plume.session import new_work_path
-from plume.sources.csv import csv_records, read_large_posts_csv, read_posts_csv, write_posts_csv
+from plume.sources.csv import csv_records, read_hourly_posts_csv, read_large_posts_csv, read_posts_csv, write_posts_csv
 from plume.sources.events import classify_events, event_posts, rejected_lines, scan_events
 from plume.tables import read_table
 
@@ -93,6 +93,16 @@ def test_write_by_hour_refuses_existing_target(spark, sf001):
     assert hours <= {f"hour={h}" for h in range(24)} | {"hour=__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_busy_hours_get_more_files(spark):
+    """Posts made up for the test: 900 in one hour, 90 in another, 10 without a time."""
+    at = "timestamp_seconds(CASE WHEN id < 900 THEN 0 WHEN id < 990 THEN 3600 END)"
+    posts = spark.range(0, 1000, 1, 1).selectExpr("1L author_id", f"{at} tweet_created_at", "id tweet_id", "'text' tweet_text")
+    path = write_posts_by_hour(posts, new_work_path(spark, "t-busy"), posts_per_file=100)
+    files = read_hourly_posts_csv(spark, path).groupBy("hour", F.input_file_name()).count().collect()
+    assert collections.Counter(r["hour"] for r in files) == {0: 9, 1: 1, None: 1}
+    assert max(r["count"] for r in files) < 200 and sum(r["count"] for r in files) == 1000
+
+
 def test_csv_write_by_hour_round_trip(spark, sf001):
     original = read_table(spark, sf001, "tweets")
     back = csv_write_by_hour(spark, sf001)
