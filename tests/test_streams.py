@@ -50,6 +50,16 @@ def test_csv_stream_equals_written_rows(spark, sf001):
     assert bag(streams.stream_csv_source(spark, sf001)) == bag(streams.csv_write_by_hour(spark, sf001))
 
 
+def test_triggers_of_the_csv_stream_stay_small(spark):
+    """Posts made up for the test, all of one hour."""
+    made_up = spark.range(0, 1000, 1, 1).selectExpr("1L author_id", "timestamp_seconds(0) tweet_created_at", "id tweet_id", "'text' tweet_text")
+    source = streams.write_posts_by_hour(made_up, new_work_path(spark, "t-replay"), posts_per_file=250)
+    paths = StreamPaths.fresh(spark, "t-replay")
+    sink = hourly_csv_stream(spark, source).writeStream.format("parquet").option("path", paths.table())
+    rows = [p["numInputRows"] for p in run_available(sink.option("checkpointLocation", paths.checkpoint)).recentProgress]
+    assert sum(rows) == 1000 and max(rows) < 500
+
+
 def test_scored_stream_tally_decodes_names(spark, sf001):
     root = new_work_path(spark, "t-score")
     sink = streams.score_held_out_stream(spark, sf001, root)
