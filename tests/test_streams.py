@@ -42,6 +42,14 @@ def test_ingest_stream_equals_batch_and_restarts_without_repeats(spark, sf001):
     assert first == again == bag(ingest.ingest_events_to_csv(spark, sf001))
 
 
+def test_ingest_takes_many_files_in_several_batches(spark, sf001):
+    folder = new_work_path(spark, "t-many-landed")
+    read_table(spark, sf001, "tweet_events").repartition(6).write.parquet(folder + "/tweet_events.parquet")
+    paths = StreamPaths.fresh(spark, "t-ingest-many")
+    assert bag(streams.ingest_event_stream(spark, folder, paths, bytes_per_core=1)) == bag(ingest.ingest_events_to_csv(spark, sf001))
+    assert spark.read.parquet(paths.table("posts")).select("batch").distinct().count() == 6
+
+
 def test_topic_stream_equals_batch(spark, sf001):
     assert bag(streams.stream_topic_filter(spark, sf001)) == bag(ingest.collect_topic_posts(spark, sf001))
 
