@@ -103,6 +103,16 @@ def test_busy_hours_get_more_files(spark):
     assert max(r["count"] for r in files) < 200 and sum(r["count"] for r in files) == 1000
 
 
+def test_long_posts_get_more_files(spark):
+    """Posts made up for the test: all alike but for their times, without ids, in one hour."""
+    posts = spark.range(0, 1000, 1, 1).selectExpr(
+        "1L author_id", "timestamp_seconds(id) tweet_created_at", "CAST(NULL AS BIGINT) tweet_id", "repeat('long ', 100) tweet_text"
+    )
+    path = write_posts_by_hour(posts, new_work_path(spark, "t-long"), text_bytes_per_file=100_000)
+    files = [r["count"] for r in read_hourly_posts_csv(spark, path).groupBy(F.input_file_name()).count().collect()]
+    assert len(files) == 5 and max(files) < 400 and sum(files) == 1000
+
+
 def test_csv_write_by_hour_round_trip(spark, sf001):
     original = read_table(spark, sf001, "tweets")
     back = csv_write_by_hour(spark, sf001)
